@@ -188,11 +188,16 @@ def assemble_features(windows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Dat
     return windows.select(spec.entity, spec.anchor, F.col(spec.label).alias("label"), F.col("metrics").alias("features"))
 
 
+def sequence_of(flat: str | Column, spec: PanelSpec = DEFAULT_SPEC) -> Column:
+    """A day-major ``W*M`` array as a ``W x M`` nested array, oldest day first."""
+    arr = F.col(flat) if isinstance(flat, str) else flat
+    m = len(spec.metrics)
+    return F.transform(F.sequence(F.lit(0), F.lit(spec.window - 1)), lambda k: _day_slice(arr, k, m))
+
+
 def stack_sequences(windows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Keys, label and a ``W x M`` nested array, oldest day first."""
-    m = len(spec.metrics)
-    seq = F.transform(F.sequence(F.lit(0), F.lit(spec.window - 1)), lambda k: _day_slice(F.col("metrics"), k, m))
-    return windows.select(spec.entity, spec.anchor, F.col(spec.label).alias("label"), seq.alias("sequence"))
+    return windows.select(spec.entity, spec.anchor, F.col(spec.label).alias("label"), sequence_of("metrics", spec).alias("sequence"))
 
 
 def panel_conflicts(windows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -130,3 +130,38 @@ def merge_uploads(existing: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAU
         if c not in keys
     ]
     return joined.select(*keys, *picked, take_new.alias("was_updated")).select(*CLEAN_COLUMNS, "was_updated")
+
+
+def current_version(spark, table_root: str) -> int | None:
+    """Greatest snapshot number of a clean table stored as ``<root>/version=<n>``, or None."""
+    try:
+        row = spark.read.parquet(table_root).agg(F.max("version")).first()
+    except Exception:
+        return None
+    return None if row is None else row[0]
+
+
+def read_clean_table(spark, table_root: str) -> DataFrame:
+    """The newest snapshot of a versioned clean table."""
+    v = current_version(spark, table_root)
+    return spark.read.parquet(f"{table_root.rstrip('/')}/version={v}")
+
+
+def write_snapshot(df: DataFrame, table_root: str, version: int) -> None:
+    cols = [*CLEAN_COLUMNS, *(["was_updated"] if "was_updated" in df.columns else [])]
+    df.select(*cols).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/version={version}")
+
+
+def upsert_clean_table(spark, table_root: str, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Merge a batch of raw uploads into the stored clean table as a new snapshot.
+
+    The merged rows are written as snapshot ``n+1`` next to snapshot ``n``
+    they were computed from, so the job never overwrites files it reads and
+    a failed run leaves the table as it was.  The snapshot keeps
+    ``was_updated``; merging the same batch again yields the same rows with
+    nothing updated.
+    """
+    v = current_version(spark, table_root)
+    merged = merge_uploads(read_clean_table(spark, table_root), batch, spec)
+    write_snapshot(merged, table_root, v + 1)
+    return spark.read.parquet(f"{table_root.rstrip('/')}/version={v + 1}").select(*CLEAN_COLUMNS, "was_updated")

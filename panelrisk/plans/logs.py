@@ -11,7 +11,7 @@ from panelrisk.operators import history as H
 from panelrisk.operators import importance as I
 from panelrisk.operators import regression as R
 from panelrisk.operators import reports as RP
-from panelrisk.session import checkpoint_dir
+from panelrisk.session import output_root
 from panelrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def loss_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 def cv_report_export(spark: SparkSession, base: str) -> DataFrame:
     """CV summaries keyed by configuration text; with a shared folder configured, also written as reports."""
     entries = RP.cv_report_entries(cv_summary(spark, base), read_table(spark, base, "model_configs"))
-    folder = checkpoint_dir(spark)
+    folder = output_root(spark)
     if folder is not None:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
         RP.write_cv_reports(entries, f"{folder.rstrip('/')}/reports/{stamp}", stamp)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.operators import splits as SP
 from panelrisk.plans import windows as W
-from panelrisk.session import checkpoint_dir
+from panelrisk.session import folder_key, output_root
 
 SEED = 42
 HOLDOUT = 10
@@ -29,10 +29,10 @@ def write_prepared(df: DataFrame, path: str) -> DataFrame:
 def prepare_training_data(spark: SparkSession, base: str) -> DataFrame:
     """Prepared windows; with a shared folder configured they are also stored, partitioned by split."""
     df = prepared(spark, base)
-    folder = checkpoint_dir(spark)
+    folder = output_root(spark)
     if folder is None:
         return df
-    return write_prepared(df, f"{folder.rstrip('/')}/prepared/{abs(hash(base))}")
+    return write_prepared(df, f"{folder.rstrip('/')}/prepared/{folder_key(base)}")
 
 
 def holdout_entities(spark: SparkSession, base: str) -> DataFrame:

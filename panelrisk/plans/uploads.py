@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.columns import day_start_micros, utc_date, whole_days_between
 from panelrisk.operators import uploads as U
 from panelrisk.plans import windows as W
-from panelrisk.session import checkpoint_dir
+from panelrisk.session import folder_key, output_root
 from panelrisk.sources.tables import read_table
 from panelrisk.spec import METRICS, MICROS_PER_DAY
 
@@ -18,10 +18,10 @@ LATE_DAYS = 30
 def ingest_window_uploads(spark: SparkSession, base: str) -> DataFrame:
     """The clean window table; with a shared folder configured it is written there with its quarantine."""
     raw = W.raw_windows(spark, base)
-    folder = checkpoint_dir(spark)
+    folder = output_root(spark)
     if folder is None:
         return U.ingest_uploads(raw)
-    root = f"{folder.rstrip('/')}/uploads/{abs(hash(base))}"
+    root = f"{folder.rstrip('/')}/uploads/{folder_key(base)}"
     return U.write_clean_table(raw, f"{root}/clean", f"{root}/quarantine")
 
 

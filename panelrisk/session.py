@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -46,9 +48,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write the tables, reports and models they produce.
+
+    The shared checkpoint folder when the session names one, otherwise the
+    session's warehouse folder (``spark.sql.warehouse.dir``), which a
+    cluster points at shared storage.
+    """
+    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for tables a job writes for itself."""
     base = checkpoint_dir(spark)
     if base is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return "/".join([base.rstrip("/"), *parts])
+
+
+def folder_key(text: str) -> str:
+    """A short stable name for outputs derived from ``text`` (an input folder, settings)."""
+    return hashlib.md5(text.encode()).hexdigest()[:12]
