@@ -32,6 +32,7 @@ class EnsembleSettings:
     depths: tuple[int, ...] = (2, 3)
     trees: tuple[int, ...] = (256, 512)
     max_bins: int = 32
+    checkpoint_interval: int = 50
     seed: int = 42
     parallelism: int = 8
 
@@ -63,7 +64,10 @@ def fit_bagged_trees(bag_rows: DataFrame, exp: int, settings: EnsembleSettings =
 
     ``bag_rows`` holds ``bag, features, label`` for every bag of one experiment.
     """
-    data = to_training_frame(bag_rows.where(F.col("bag") >= 1)).persist()
+    data = to_training_frame(bag_rows.where(F.col("bag") >= 1))
+    # A bag is a few thousand rows: one cached partition per bag keeps each
+    # boosting step a single small task, and the bags fit side by side.
+    bags = {b: data.where(F.col("bag") == b).drop("bag").coalesce(1).persist() for b in range(1, settings.n_bags + 1)}
     try:
         def fit(bag: int) -> tuple[int, GBTClassificationModel]:
             depth, trees = bag_params(exp, bag, settings)
@@ -73,14 +77,16 @@ def fit_bagged_trees(bag_rows: DataFrame, exp: int, settings: EnsembleSettings =
                 maxIter=trees,
                 maxBins=settings.max_bins,
                 cacheNodeIds=True,
+                checkpointInterval=settings.checkpoint_interval,
                 seed=settings.seed + 1000 * exp + bag,
             )
-            return bag, est.fit(data.where(F.col("bag") == bag).drop("bag"))
+            return bag, est.fit(bags[bag])
 
         with ThreadPoolExecutor(settings.parallelism) as pool:
             return dict(pool.map(fit, range(1, settings.n_bags + 1)))
     finally:
-        data.unpersist()
+        for df in bags.values():
+            df.unpersist()
 
 
 def _positive_probability(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:

@@ -20,6 +20,7 @@ REASON_METRIC = "bad_metric_cell"
 REASON_LABEL = "bad_label"
 
 CLEAN_COLUMNS = ["athlete_id", "team_id", "anchor", "injury", "metrics", "loaded_at"]
+CLEAN_SCHEMA = "athlete_id bigint, team_id bigint, anchor bigint, injury int, metrics array<double>, loaded_at timestamp"
 
 
 def to_window_rows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -100,10 +101,11 @@ def write_clean_table(raw: DataFrame, clean_path: str, quarantine_path: str, spe
     """
     spark = raw.sparkSession
     picked = pick_latest_uploads(raw, spec)
-    picked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "n_copies").write.mode("overwrite").parquet(clean_path)
+    clean = picked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "n_copies")
+    clean.write.mode("overwrite").parquet(clean_path)
     rejected = picked.where(F.col("reason").isNotNull()).select(spec.entity, spec.anchor, "reason")
     raw.join(rejected, [spec.entity, spec.anchor]).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path)
+    return spark.read.schema(clean.schema).parquet(clean_path)
 
 
 def merge_uploads(existing: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -135,7 +137,7 @@ def merge_uploads(existing: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAU
 def current_version(spark, table_root: str) -> int | None:
     """Greatest snapshot number of a clean table stored as ``<root>/version=<n>``, or None."""
     try:
-        row = spark.read.parquet(table_root).agg(F.max("version")).first()
+        row = spark.read.schema(f"{CLEAN_SCHEMA}, version int").parquet(table_root).agg(F.max("version")).first()
     except Exception:
         return None
     return None if row is None else row[0]
@@ -144,7 +146,7 @@ def current_version(spark, table_root: str) -> int | None:
 def read_clean_table(spark, table_root: str) -> DataFrame:
     """The newest snapshot of a versioned clean table."""
     v = current_version(spark, table_root)
-    return spark.read.parquet(f"{table_root.rstrip('/')}/version={v}")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{table_root.rstrip('/')}/version={v}")
 
 
 def write_snapshot(df: DataFrame, table_root: str, version: int) -> None:
@@ -164,4 +166,5 @@ def upsert_clean_table(spark, table_root: str, batch: DataFrame, spec: PanelSpec
     v = current_version(spark, table_root)
     merged = merge_uploads(read_clean_table(spark, table_root), batch, spec)
     write_snapshot(merged, table_root, v + 1)
-    return spark.read.parquet(f"{table_root.rstrip('/')}/version={v + 1}").select(*CLEAN_COLUMNS, "was_updated")
+    schema = f"{CLEAN_SCHEMA}, was_updated boolean"
+    return spark.read.schema(schema).parquet(f"{table_root.rstrip('/')}/version={v + 1}").select(*CLEAN_COLUMNS, "was_updated")

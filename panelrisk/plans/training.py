@@ -23,7 +23,7 @@ def prepared(spark: SparkSession, base: str) -> DataFrame:
 def write_prepared(df: DataFrame, path: str) -> DataFrame:
     """Store the prepared table partitioned by split and return it as stored."""
     df.write.mode("overwrite").partitionBy("split").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def prepare_training_data(spark: SparkSession, base: str) -> DataFrame:
