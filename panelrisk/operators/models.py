@@ -65,9 +65,11 @@ def fit_bagged_trees(bag_rows: DataFrame, exp: int, settings: EnsembleSettings =
     ``bag_rows`` holds ``bag, features, label`` for every bag of one experiment.
     """
     data = to_training_frame(bag_rows.where(F.col("bag") >= 1))
-    # A bag is a few thousand rows: one cached partition per bag keeps each
-    # boosting step a single small task, and the bags fit side by side.
-    bags = {b: data.where(F.col("bag") == b).drop("bag").coalesce(1).persist() for b in range(1, settings.n_bags + 1)}
+    # A bag is a few thousand rows: a couple of cached partitions per bag
+    # keep each boosting step small, and the bags fit side by side.
+    bags = {b: data.where(F.col("bag") == b).drop("bag").repartition(2).persist() for b in range(1, settings.n_bags + 1)}
+    for df in bags.values():
+        df.count()
     try:
         def fit(bag: int) -> tuple[int, GBTClassificationModel]:
             depth, trees = bag_params(exp, bag, settings)
@@ -129,14 +131,6 @@ def score_with_bags(
     return df.drop("_fv").withColumn("p", mean).withColumn("n_bags", F.lit(len(names)))
 
 
-def bag_scores_long(scored: DataFrame, keys: Sequence[str], exp: int, bags: Sequence[int]) -> DataFrame:
-    """Per-bag calibrated scores in long form: ``exp_id, bag, <keys>, label, p``."""
-    entries = F.array(*[F.struct(F.lit(b).alias("bag"), F.col(f"p_{b}").alias("p")) for b in bags])
-    return scored.select(F.lit(exp).cast("long").alias("exp_id"), *keys, "label", F.inline(entries)).select(
-        "exp_id", "bag", *keys, "label", "p"
-    )
-
-
 def feature_gains(models: dict[int, GBTClassificationModel], exp: int, spark: SparkSession) -> DataFrame:
     """Normalised total-gain importance per bag model and feature: ``exp_id, bag, feature_index, gain``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.panel import build_windows
@@ -79,16 +79,43 @@ def _zscore(panel: DataFrame, stats: DataFrame, spec: PanelSpec, on_missing: str
     return joined.select(spec.entity, "t", "label", *zs)
 
 
+def _zscore_in_place(panel: DataFrame, spec: PanelSpec, on_missing: str) -> DataFrame:
+    """Z-scores from baselines computed over each athlete's partition, without a join.
+
+    The panel is already hash-partitioned by athlete, so the per-athlete
+    window aggregates need no shuffle and the panel is read once.
+    """
+    if on_missing not in ("drop", "error"):
+        raise ValueError("on_missing must be 'drop' or 'error'")
+    w = Window.partitionBy(spec.entity)
+    healthy = F.col("label") == 0
+    n_h = F.count_if(healthy).over(w)
+    cols = []
+    for m in spec.metrics:
+        x = F.when(healthy, F.col(m))
+        lo, hi = F.min(x).over(w), F.max(x).over(w)
+        mean = F.when(lo == hi, lo).otherwise(F.avg(x).over(w))
+        std = F.when(n_h < 2, F.lit(None).cast("double")).when(lo == hi, F.lit(CONSTANT_STD)).otherwise(F.stddev_samp(x).over(w))
+        cols.append(((F.col(m) - mean) / std).alias(m))
+    out = panel.select(spec.entity, "t", "label", n_h.alias("_n_healthy"), *cols)
+    if on_missing == "error":
+        missing = F.raise_error(F.concat(F.lit("no healthy day for athlete "), F.col(spec.entity).cast("string")))
+        out = out.withColumn("_n_healthy", F.when(F.col("_n_healthy") == 0, missing).otherwise(F.col("_n_healthy")))
+    return out.where(F.col("_n_healthy") > 0).drop("_n_healthy")
+
+
 def zscore_by_entity(
     panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, stats: DataFrame | None = None, on_missing: str = "drop"
 ) -> DataFrame:
     """Each panel day as ``(x - mean) / std`` against its athlete's baseline.
 
     ``stats`` may be a baseline fitted elsewhere (e.g. on training athletes
-    only).  Athletes without a healthy day are dropped, or raise with
-    ``on_missing='error'``.
+    only) and is then joined on the athlete.  Without it the baseline is
+    computed in place over each athlete's partition.  Athletes without a
+    healthy day are dropped, or raise with ``on_missing='error'``.
     """
-    stats = baseline_stats(panel, spec) if stats is None else stats
+    if stats is None:
+        return _zscore_in_place(panel, spec, on_missing)
     return _zscore(panel, stats, spec, on_missing)
 
 
@@ -125,10 +152,11 @@ def normalise_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, on_missing
     """Z-score each athlete against its healthy days, then min-max every metric globally.
 
     The global bounds of the z-scores come from the per-athlete baseline
-    table, not from a second pass over the panel: ``(x - mean) / std`` is
-    monotone in ``x``, so an athlete's extreme z-scores are those of its
-    extreme raw values.  The panel is read once for the baselines (a
-    table of one row per athlete) and once for the output.
+    table (one row per athlete), not from the z-scored rows: ``(x - mean) / std``
+    is monotone in ``x``, so an athlete's extreme z-scores are those of its
+    extreme raw values.  The output pass computes its z-scores in place
+    over the athlete partitions, so the panel is derived twice (bounds,
+    output) from one shared shuffle and is never joined to itself.
     """
     agg = panel.groupBy(spec.entity).agg(*_baseline_aggs(spec, with_range=True))
     keep = [F.col(f"{m}__all_{e}") for m in spec.metrics for e in ("lo", "hi")]
@@ -143,7 +171,7 @@ def normalise_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, on_missing
             for m in spec.metrics
         ],
     )
-    z = _zscore(panel, stats, spec, on_missing)
+    z = _zscore_in_place(panel, spec, on_missing)
     return apply_minmax(z, bounds, spec)
 
 
