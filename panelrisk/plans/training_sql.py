@@ -32,7 +32,7 @@ PREPARE_TRAINING_DATA_SQL = f"WITH {_PREPARED} SELECT * FROM prep"
 ELIGIBLE_ENTITIES_SQL = f"WITH {_PREPARED} SELECT * FROM elig"
 
 BALANCED_BOOTSTRAP_SQL = f"""WITH {_PREPARED},
-quota AS (SELECT greatest(floor(2048 / count(*)), 1)::INT AS q FROM elig),
+quota AS (SELECT greatest(floor(2048 / nullif(count(*), 0)), 1)::INT AS q FROM elig),
 strata AS (
   SELECT e.athlete_id, l.label, CASE WHEN l.label = 1 THEN e.n_pos ELSE e.n_neg END AS n, b.bag,
          unnest(range(quota.q)) AS draw
