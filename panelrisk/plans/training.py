@@ -15,7 +15,7 @@ HOLDOUT = 10
 
 def prepared(spark: SparkSession, base: str) -> DataFrame:
     """Normalised windows with the hold-out split and the 70-long feature array."""
-    win = W.normalised(spark, base)
+    win = W.normalised_table(spark, base)
     held = SP.holdout_entities(win, HOLDOUT)
     return held.select("athlete_id", "anchor", F.col("injury").alias("label"), "split", F.col("metrics").alias("features"))
 
@@ -58,15 +58,15 @@ def balanced_bootstrap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, base: str) -> DataFrame:
-    win = W.normalised(spark, base).select("athlete_id", "anchor")
+    win = W.normalised_table(spark, base).select("athlete_id", "anchor")
     return SP.random_split(win, ["athlete_id", "anchor"], SEED)
 
 
 def kfold_assign(spark: SparkSession, base: str) -> DataFrame:
-    win = W.normalised(spark, base).select("athlete_id", "anchor")
+    win = W.normalised_table(spark, base).select("athlete_id", "anchor")
     return SP.kfold_assign(win, ["athlete_id", "anchor"], 5, SEED)
 
 
 def grouped_random_split(spark: SparkSession, base: str) -> DataFrame:
-    win = W.normalised(spark, base).select("athlete_id", "anchor")
+    win = W.normalised_table(spark, base).select("athlete_id", "anchor")
     return SP.grouped_random_split(win, "athlete_id", SEED).select("athlete_id", "anchor", "split")

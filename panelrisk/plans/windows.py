@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelrisk.operators import panel as P
 from panelrisk.operators import scaling as S
 from panelrisk.operators import uploads as U
+from panelrisk.session import cut_lineage
 from panelrisk.sources.tables import read_table
 from panelrisk.spec import DEFAULT_SPEC as SPEC
 
@@ -86,6 +87,17 @@ def normalised(spark: SparkSession, base: str) -> DataFrame:
     return S.normalise_windows(core_panel(spark, base))
 
 
+def normalised_table(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised windows checkpointed once, for jobs that read them more than once.
+
+    Hold-outs, exact splits and bootstraps each consume their input two or
+    three times (a count or top-n, then the rows).  Cutting the lineage here
+    runs the normalisation chain and its shuffle once instead of once per
+    consumer, and a lost executor recomputes from the checkpoint.
+    """
+    return cut_lineage(normalised(spark, base))
+
+
 def normalise_windows(spark: SparkSession, base: str) -> DataFrame:
     return normalised(spark, base)
 
