@@ -55,9 +55,8 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     file is reported under ``<folder>/<file>``.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.option("recursiveFileLookup", True)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
         .where(~file_name("file").startswith("_") & ~file_name("file").startswith("."))
     )

@@ -12,6 +12,7 @@ from panelrisk.operators import importance as I
 from panelrisk.operators import regression as R
 from panelrisk.operators import reports as RP
 from panelrisk.session import output_root
+from panelrisk.sources.files import report_stamp
 from panelrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,9 @@ def cv_report_export(spark: SparkSession, base: str) -> DataFrame:
     entries = RP.cv_report_entries(cv_summary(spark, base), read_table(spark, base, "model_configs"))
     folder = output_root(spark)
     if folder is not None:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
-        RP.write_cv_reports(entries, f"{folder.rstrip('/')}/reports/{stamp}", stamp)
+        now = datetime.now(timezone.utc)
+        run = now.strftime("%Y%m%d%H%M%S")
+        RP.write_cv_reports(entries, f"{folder.rstrip('/')}/reports/{run}", report_stamp(now))
     return entries
 
 

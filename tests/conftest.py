@@ -44,3 +44,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf01():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
