@@ -125,21 +125,31 @@ def calibration_bins(scored: DataFrame, by: Sequence[str], bins: int = 10) -> Da
     )
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", buckets: int = 256) -> DataFrame:
+def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", buckets: int = 256, rows_per_bucket: int = 4096) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties half.
 
     Null for a group lacking either label.  Distinct scores are counted
-    first, then cut into ``buckets`` quantile buckets per group, so the
-    running count of lower-scored negatives is computed bucket by bucket
-    (offsets from a small per-bucket table) and no group is ever sorted in
-    a single task, even when one group holds most of the rows.
+    first, then cut into quantile buckets per group, so the running count
+    of lower-scored negatives is computed bucket by bucket (offsets from a
+    small per-bucket table) and no group is ever sorted in a single task,
+    even when one group holds most of the rows.  A group uses a power of
+    two of buckets, up to ``buckets``, enough for about ``rows_per_bucket``
+    distinct scores each; a small group keeps one bucket and skips the cut
+    search entirely.
     """
+    if buckets & (buckets - 1):
+        raise ValueError("buckets must be a power of two")
     by = list(by)
     pts = scored.groupBy(*by, score).agg(
         F.count_if(F.col("label") == 1).alias("npos"), F.count_if(F.col("label") == 0).alias("nneg")
     )
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = pts.groupBy(*by).agg(F.percentile_approx(score, probs, 10 * buckets).alias("cuts"))
+    fine = pts.groupBy(*by).agg(
+        F.percentile_approx(score, probs, 10 * buckets).alias("fine"), F.count(F.lit(1)).alias("n_pts")
+    )
+    wanted = F.ceil(F.log2(F.greatest(F.col("n_pts") / rows_per_bucket, F.lit(1.0))))
+    stride = F.lit(buckets) / F.least(F.pow(F.lit(2.0), wanted), F.lit(float(buckets)))
+    cuts = fine.select(*by, F.filter("fine", lambda c, i: (i + 1) % stride == 0).alias("cuts"))
     s = F.col(score)
     pts_b = pts.join(cuts, by).select(*by, score, "npos", "nneg", F.size(F.filter("cuts", lambda c: c < s)).alias("b"))
     bucket_neg = pts_b.groupBy(*by, "b").agg(F.sum("nneg").alias("bneg"))
