@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,11 +221,75 @@ def _softplus(x: Column) -> Column:
     return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))
 
 
+WARM_START_BINS = 4096
+
+
+def _newton_on_histogram(s: np.ndarray, n: np.ndarray, ysum: np.ndarray, a: float, b: float, iters: int = 200) -> tuple[float, float]:
+    """Damped Newton for the Platt loss with every row of a bin placed at the bin's mean score."""
+
+    def loss(a_, b_):
+        z = a_ * s + b_
+        return float((ysum * np.logaddexp(0.0, -z) + (n - ysum) * np.logaddexp(0.0, z)).sum())
+
+    lam, cur = 1e-6, loss(a, b)
+    for _ in range(iters):
+        q = 0.5 * (1.0 + np.tanh(0.5 * (a * s + b)))
+        r, w = n * q - ysum, n * q * (1.0 - q)
+        ga, gb = float((r * s).sum()), float(r.sum())
+        haa, hab, hbb = float((w * s * s).sum()) + lam, float((w * s).sum()), float(w.sum()) + lam
+        det = haa * hbb - hab * hab
+        if not det > 0:
+            break
+        na, nb = a - (hbb * ga - hab * gb) / det, b - (haa * gb - hab * ga) / det
+        new = loss(na, nb)
+        if new <= cur:
+            done = cur - new <= 1e-12 * max(1.0, abs(new))
+            a, b, cur, lam = na, nb, new, max(lam / 10.0, 1e-12)
+            if done:
+                break
+        else:
+            lam *= 10.0
+            if lam > 1e12:
+                break
+    return a, b
+
+
+def _warm_starts(data: DataFrame, by: list[str], default: dict, bins: int = WARM_START_BINS) -> dict:
+    """Near-optimal starting coefficients per group from a bounded score histogram.
+
+    Each group's scores are cut into ``bins`` equal-width bins between its
+    minimum and maximum; the histogram (at most ``bins`` rows per group,
+    whatever the data size) is fitted on the driver.  The exact fit then
+    starts from there and needs only a few distributed iterations.  Groups
+    whose histogram fit is not finite keep ``default``.
+    """
+    span = data.groupBy(*by).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
+    width = F.col("hi") - F.col("lo")
+    b = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * bins), F.lit(bins - 1))).otherwise(F.lit(0))
+    hist = (
+        data.join(F.broadcast(span), by)
+        .groupBy(*by, b.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("s").alias("s"), F.sum("y").alias("ysum"))
+        .collect()
+    )
+    per_group: dict = {}
+    for r in hist:
+        per_group.setdefault(tuple(r[k] for k in by), []).append((r["s"], r["n"], r["ysum"]))
+    starts = dict(default)
+    for key, rows in per_group.items():
+        arr = np.array(rows, dtype=float)
+        a, b0 = _newton_on_histogram(arr[:, 0], arr[:, 1], arr[:, 2], *default[key])
+        if np.isfinite(a) and np.isfinite(b0):
+            starts[key] = (a, b0)
+    return starts
+
+
 def fit_platt(scored: DataFrame, by: Sequence[str], score: str = "p", max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
     """Fit ``q = 1 / (1 + exp(-(a s + b)))`` per group by Newton's method on Platt's smoothed targets.
 
     Targets are ``(N+ + 1)/(N+ + 2)`` for positives and ``1/(N- + 2)`` for
-    negatives.  Each iteration is one distributed aggregate of the
+    negatives.  Iterations start from a fit to a bounded histogram of the
+    scores, so few are needed.  Each iteration is one distributed aggregate of the
     gradient and Hessian per group; the driver holds only those few
     numbers per group and the current coefficients.  Steps are damped
     (Levenberg-Marquardt) and rejected when the loss rises, so the fit
@@ -243,7 +308,8 @@ def fit_platt(scored: DataFrame, by: Sequence[str], score: str = "p", max_iter:
         init = counts.select(
             *by, F.lit(0.0).alias("a"), F.log((F.col("n_neg") + 1.0) / (F.col("n_pos") + 1.0)).alias("b")
         ).collect()
-        state = {tuple(r[k] for k in by): {"a": r["a"], "b": r["b"], "lam": 1e-6, "loss": None, "done": False} for r in init}
+        starts = _warm_starts(data, by, {tuple(r[k] for k in by): (r["a"], r["b"]) for r in init})
+        state = {key: {"a": a, "b": b, "lam": 1e-6, "loss": None, "done": False} for key, (a, b) in starts.items()}
 
         def evaluate(coefs: dict) -> dict:
             rows = [(*key, v[0], v[1]) for key, v in coefs.items()]
