@@ -145,3 +145,19 @@ def test_exported_cv_reports_are_recognised(spark, sf001):
     found = {(r["kind"], len(r["stamp"])) for r in files.where(F.col("kind").isNotNull()).collect()}
     modes = {r["mode"] for r in entries.select("mode").distinct().collect()}
     assert {(f"cv_{m}", 8) for m in modes} <= found
+
+
+def test_csv_export_normalises_like_the_table(spark, sf001):
+    from panelrisk.operators import panel as P
+    from panelrisk.operators import scaling as S
+    from panelrisk.plans import windows
+
+    clean = U.resolve_windows(read_table(spark, sf001, "training_windows"))
+    wide = clean.select("athlete_id", "anchor", "injury", *[F.col("metrics")[i].alias(c) for i, c in enumerate(CELLS)])
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-norm-"), "exports")
+    FL.write_windows_csv(wide, out)
+    panel = P.daily_panel(U.resolve_windows(FL.read_windows_csv(spark, f"{out}/*.csv")))
+    via_csv = S.normalise_windows(panel.select("athlete_id", "t", "label", *SPEC.metrics)).select("athlete_id", "anchor", "injury", "metrics")
+    direct = windows.normalise_windows(spark, sf001).select("athlete_id", "anchor", "injury", "metrics")
+    assert via_csv.count() == direct.count() > 0
+    assert via_csv.exceptAll(direct).count() == 0 and direct.exceptAll(via_csv).count() == 0
