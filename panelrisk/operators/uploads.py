@@ -39,13 +39,15 @@ def to_window_rows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
 def pick_latest_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, partition: bool = True) -> DataFrame:
     """One row per (athlete, anchor): the newest upload, its copy count and a rejection reason.
 
-    ``reason`` is null for rows that pass.  The input is hash-partitioned by
-    athlete once, so the per-pair aggregate and every later per-athlete step
-    (daily panel, windows, scaling) run without another shuffle.
+    ``reason`` is null for rows that pass.  Copies are combined map-side
+    (partial aggregation) before the shuffle on (athlete, anchor), so even a
+    group of copies holding a large share of all rows never reaches one task
+    whole.  The resolved rows, at most one per athlete and anchor day, are
+    then hash-partitioned by athlete once (``partition=True``), so every
+    later per-athlete step (daily panel, windows, scaling) runs without
+    another shuffle.
     """
     rows = to_window_rows(raw, spec)
-    if partition:
-        rows = rows.repartition(spec.entity)
     content = F.struct("team_id", spec.label, "metrics", "source_file")
     newest = F.max(F.struct(F.col("loaded_at").alias("ts"), content.alias("row")))
     # Ordering by minus the time picks the same newest rows; among them it
@@ -64,7 +66,7 @@ def pick_latest_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, partitio
         .when(bad_metric, F.lit(REASON_METRIC))
         .when(bad_label, F.lit(REASON_LABEL))
     )
-    return agg.select(
+    out = agg.select(
         spec.entity,
         F.col("hi.row.team_id").alias("team_id"),
         spec.anchor,
@@ -75,6 +77,7 @@ def pick_latest_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, partitio
         "n_copies",
         reason.alias("reason"),
     )
+    return out.repartition(spec.entity) if partition else out
 
 
 def resolve_windows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

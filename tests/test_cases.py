@@ -122,6 +122,29 @@ def test_upload_resolution_rules(spark):
     assert sorted(r["anchor"] for r in U.ingest_uploads(raw).collect()) == [10, 11]
 
 
+def test_hot_copy_group_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+
+    cols = PanelSpec().wide_columns()
+    schema = "athlete_id long, team_id long, anchor long, injury int, " + ", ".join(f"{c} double" for c in cols)
+    schema += ", loaded_at timestamp, source_file string"
+    base = dt.datetime(2022, 1, 1)
+    hot = [(9, 1, 50, 0, *([2.0] * 70), base, "hot") for _ in range(3000)]
+    newest = [(9, 1, 50, 1, *([3.0] * 70), base + dt.timedelta(days=1), "late")]
+    others = [(e, 1, a, 0, *([1.0] * 70), base, "cold") for e in range(1, 4) for a in range(10, 16)]
+    raw = spark.createDataFrame(hot + newest + others, schema).repartition(8)
+    picked = U.pick_latest_uploads(raw)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.index("Exchange hashpartitioning(athlete_id#")
+    pair_exchange = plan.index("Exchange hashpartitioning(athlete_id", first_exchange + 1)
+    assert "partial_max" in plan[pair_exchange:]
+    rows = {(r["athlete_id"], r["anchor"]): r for r in picked.collect()}
+    assert len(rows) == 1 + 3 * 6
+    hot_row = rows[(9, 50)]
+    assert hot_row["n_copies"] == 3001 and hot_row["injury"] == 1 and hot_row["reason"] is None
+    assert hot_row["source_file"] == "late"
+
+
 def _strata(spark, entities):
     rows = []
     for e, (npos, nneg) in entities.items():
