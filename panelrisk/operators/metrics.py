@@ -222,6 +222,8 @@ def _softplus(x: Column) -> Column:
 
 
 WARM_START_BINS = 4096
+# Upper bound on histogram rows brought to the driver for warm starts, over all groups.
+WARM_START_ROWS = 1 << 20
 
 
 def _newton_on_histogram(s: np.ndarray, n: np.ndarray, ysum: np.ndarray, a: float, b: float, iters: int = 200) -> tuple[float, float]:
@@ -257,12 +259,14 @@ def _newton_on_histogram(s: np.ndarray, n: np.ndarray, ysum: np.ndarray, a: floa
 def _warm_starts(data: DataFrame, by: list[str], default: dict, bins: int = WARM_START_BINS) -> dict:
     """Near-optimal starting coefficients per group from a bounded score histogram.
 
-    Each group's scores are cut into ``bins`` equal-width bins between its
-    minimum and maximum; the histogram (at most ``bins`` rows per group,
-    whatever the data size) is fitted on the driver.  The exact fit then
+    Each group's scores are cut into equal-width bins between its minimum
+    and maximum: ``bins`` of them, fewer (down to 16) when there are so many
+    groups that the histogram would pass ``WARM_START_ROWS`` rows.  The
+    histogram, bounded whatever the data size, is fitted on the driver.  The exact fit then
     starts from there and needs only a few distributed iterations.  Groups
     whose histogram fit is not finite keep ``default``.
     """
+    bins = max(16, min(bins, WARM_START_ROWS // max(1, len(default))))
     span = data.groupBy(*by).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
     width = F.col("hi") - F.col("lo")
     b = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * bins), F.lit(bins - 1))).otherwise(F.lit(0))
