@@ -26,31 +26,38 @@ def ingest_window_uploads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_upload_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Per upload file: rows, athletes, null/NaN/negative cells, exact repeats and conflicting pairs."""
+    """Per upload file: rows, athletes, null/NaN/negative cells, exact repeats and conflicting pairs.
+
+    Everything derives from one aggregate at the grain of a distinct upload
+    row (file, athlete, anchor, content, arrival) with its copy count.  That
+    aggregate combines copies map-side, so a file or a group of copies
+    holding a large share of all rows is spread over many tasks, and the
+    raw table is scanned and shuffled once; the per-file and per-pair
+    figures are computed from its output.
+    """
     rows = U.to_window_rows(W.raw_windows(spark, base))
-    cells = rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("athlete_id").alias("n_athletes"),
-        F.sum(F.size(F.filter("metrics", lambda x: x.isNull()))).alias("n_null_cells"),
-        F.sum(F.size(F.filter("metrics", lambda x: F.isnan(x)))).alias("n_nan_cells"),
-        F.sum(F.size(F.filter("metrics", lambda x: x < 0))).alias("n_negative_cells"),
+    grain = rows.groupBy("source_file", "athlete_id", "team_id", "anchor", "injury", "metrics", "loaded_at").agg(
+        F.count(F.lit(1)).alias("c")
     )
-    repeats = (
-        rows.groupBy("source_file", "athlete_id", "team_id", "anchor", "injury", "metrics", "loaded_at")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy("source_file")
-        .agg(F.sum(F.col("c") - 1).alias("n_exact_repeats"))
+    c = F.col("c")
+    cells = grain.groupBy("source_file").agg(
+        F.sum(c).alias("n_rows"),
+        F.count_distinct("athlete_id").alias("n_athletes"),
+        F.sum(c * F.size(F.filter("metrics", lambda x: x.isNull()))).alias("n_null_cells"),
+        F.sum(c * F.size(F.filter("metrics", lambda x: F.isnan(x)))).alias("n_nan_cells"),
+        F.sum(c * F.size(F.filter("metrics", lambda x: x < 0))).alias("n_negative_cells"),
+        F.sum(c - 1).alias("n_exact_repeats"),
     )
-    versions = rows.groupBy("athlete_id", "anchor").agg(F.count_distinct(F.struct("injury", "metrics")).alias("nv"))
+    versions = grain.groupBy("athlete_id", "anchor").agg(F.count_distinct(F.struct("injury", "metrics")).alias("nv"))
     conflicting = versions.where(F.col("nv") > 1).select("athlete_id", "anchor")
     pairs = (
-        rows.select("source_file", "athlete_id", "anchor")
+        grain.select("source_file", "athlete_id", "anchor")
         .distinct()
         .join(conflicting, ["athlete_id", "anchor"])
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("n_conflicting_pairs"))
     )
-    out = cells.join(repeats, "source_file", "left").join(pairs, "source_file", "left")
+    out = cells.join(pairs, "source_file", "left")
     return out.select(
         "source_file",
         "n_rows",
