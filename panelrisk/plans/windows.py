@@ -87,15 +87,24 @@ def normalised(spark: SparkSession, base: str) -> DataFrame:
     return S.normalise_windows(core_panel(spark, base))
 
 
+_checkpointed: dict[tuple[str, str], DataFrame] = {}
+
+
 def normalised_table(spark: SparkSession, base: str) -> DataFrame:
-    """Normalised windows checkpointed once, for jobs that read them more than once.
+    """Normalised windows checkpointed once per session and tables folder, for jobs that read them more than once.
 
     Hold-outs, exact splits and bootstraps each consume their input two or
-    three times (a count or top-n, then the rows).  Cutting the lineage here
-    runs the normalisation chain and its shuffle once instead of once per
-    consumer, and a lost executor recomputes from the checkpoint.
+    three times (a count or top-n, then the rows), and the training job
+    draws and scores five experiments from the same windows.  Cutting the
+    lineage here runs the normalisation chain and its shuffles once per
+    session instead of once per consumer, and a lost executor recomputes
+    from the checkpoint in the shared folder.  The tables of a folder are
+    taken as fixed for the life of a session.
     """
-    return cut_lineage(normalised(spark, base))
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _checkpointed:
+        _checkpointed[key] = cut_lineage(normalised(spark, base))
+    return _checkpointed[key]
 
 
 def normalise_windows(spark: SparkSession, base: str) -> DataFrame:
