@@ -22,16 +22,30 @@ SCORE_KEYS = ["exp_id", "split", "athlete_id", "anchor"]
 def clean_scores(scores: DataFrame, keys: Sequence[str] = SCORE_KEYS) -> DataFrame:
     """Exact repeats dropped; rows whose ``p`` is null or NaN removed.
 
-    Repartitioning on the window keys first lets the de-duplication and
-    the per-window aggregate that usually follows share one shuffle.
+    The de-duplication is an aggregate over whole rows, so copies are
+    combined map-side before its shuffle and a window scored many times
+    over never reaches one task whole.
     """
-    return scores.repartition(*keys).dropDuplicates().where(valid_number("p"))
+    return scores.where(valid_number("p")).dropDuplicates()
 
 
 def ensemble_mean(scores: DataFrame, keys: Sequence[str] = SCORE_KEYS) -> DataFrame:
-    """Unweighted mean of the bags' probabilities per window: ``label, p, n_bags``."""
-    return clean_scores(scores, keys).groupBy(*keys).agg(
-        F.max("label").alias("label"), F.avg("p").alias("p"), F.count(F.lit(1)).cast("int").alias("n_bags")
+    """Unweighted mean of the bags' probabilities per window: ``label, p, n_bags``.
+
+    One aggregate per window collects the set of its distinct valid
+    ``(bag, label, p)`` rows, which drops exact repeats the way a whole-row
+    de-duplication does.  The set is merged map-side, so repeats collapse
+    before the single shuffle, and it holds at most one entry per bag and
+    score version.
+    """
+    rows = F.collect_set(F.struct("bag", "label", "p"))
+    per_window = scores.where(valid_number("p")).groupBy(*keys).agg(rows.alias("_rows"))
+    total = F.aggregate("_rows", F.lit(0.0), lambda acc, r: acc + r["p"])
+    return per_window.select(
+        *keys,
+        F.array_max(F.transform("_rows", lambda r: r["label"])).alias("label"),
+        (total / F.size("_rows")).alias("p"),
+        F.size("_rows").cast("int").alias("n_bags"),
     )
 
 
@@ -202,7 +216,7 @@ def roc_auc_approx(scored: DataFrame, by: Sequence[str], score: str = "p", bins:
 
 def score_coverage(scores: DataFrame, keys: Sequence[str] = SCORE_KEYS, n_bags: int = 9) -> DataFrame:
     """Per experiment and split: windows with all, some or none of their bag scores valid."""
-    rows = scores.repartition(*keys).dropDuplicates()
+    rows = scores.dropDuplicates()
     ok = valid_number("p")
     per_window = rows.groupBy(*keys).agg(
         F.count_distinct(F.when(ok, F.col("bag"))).alias("valid_bags"), F.count_if(~ok).alias("invalid")

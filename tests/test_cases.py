@@ -277,3 +277,13 @@ def test_python_literals_become_json(spark):
     assert json.loads(row["a"]) == ast.literal_eval(arch)
     assert json.loads(row["p"]) == {**ast.literal_eval(params), "clipnorm": None}
     assert "0.00" in row["a"] and " " not in row["a"] and '"None"' in row["p"]
+
+
+def test_ensemble_mean_ignores_repeated_scores(spark):
+    rows = [(1, b, "test", 7, 100, 0, 0.1 * b) for b in range(1, 10)]
+    rows += [(1, 1, "test", 7, 100, 0, 0.1)] * 2000  # a window re-scored many times over
+    rows += [(1, b, "test", 8, 101, 1, float("nan") if b == 2 else 0.5) for b in range(1, 4)]
+    df = spark.createDataFrame(rows, "exp_id long, bag int, split string, athlete_id long, anchor long, label int, p double")
+    got = {r["athlete_id"]: r for r in M.ensemble_mean(df.repartition(8)).collect()}
+    assert got[7]["n_bags"] == 9 and got[7]["p"] == pytest.approx(sum(0.1 * b for b in range(1, 10)) / 9)
+    assert got[8]["n_bags"] == 2 and got[8]["p"] == pytest.approx(0.5) and got[8]["label"] == 1
