@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import seeded_hash
 
-RANK_BUCKET_BITS = 10
+RANK_BUCKET_BITS = 16
 
 
 def holdout_entities(windows: DataFrame, n: int = 10, entity: str = "athlete_id") -> DataFrame:
@@ -48,10 +48,11 @@ def eligible_entities(windows: DataFrame, label: str = "label", entity: str = "a
 def hash_rank(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Adds ``rank`` (0..N-1) and ``n_total``: a uniformly random global order for ``seed``.
 
-    Rows are ordered by a 60-bit hash of (seed, keys).  The top bits of the
-    hash cut the rows into 1,024 buckets of near-equal size; per-bucket
-    counts (a 1,024-row table) give each bucket's offset, and ranks are
-    numbered inside each bucket.  No task ever sees more than its bucket.
+    Rows are ordered by a 60-bit hash of (seed, keys).  The top 16 bits of
+    the hash cut the rows into 65,536 buckets of near-equal size (a few
+    million rows each even at 10^11 rows); per-bucket counts (at most
+    65,536 small rows) give each bucket's offset, and ranks are numbered
+    inside each bucket.  No task ever sees more than its bucket.
     """
     h = seeded_hash(seed, *keys)
     rows = df.select("*", h.alias("_h")).withColumn("_b", F.shiftright("_h", 60 - RANK_BUCKET_BITS))
