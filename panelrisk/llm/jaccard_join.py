@@ -7,12 +7,12 @@ with its transpose.  The product is formed only where it can matter, in four ste
 2. Two sets can only reach the threshold if they share one of their first ``n - ceil(0.8 n) + 1``
    shingles in a common order.  Shingles that many documents hold come last in that order.  Only
    these leading entries of the matrix are shuffled.
-3. In each shingle's column every class is first matched with the column's smallest class.  Overlap
-   counts are accumulated per pair, pairs below the bound that their sizes imply are discarded, and
-   the rest are verified on whole sets.  Links found are merged into components.
-4. Columns that still hold several components are multiplied in blocks of bounded size.  Pairs
-   within one component are skipped, and a 64-counter summary of each set proves most other pairs
-   dissimilar.  What remains is verified on whole sets.
+3. In each shingle's column every class is first matched with the column's smallest class.  Sizes
+   and a short summary of each set prove most dissimilar pairs dissimilar; the rest are verified on
+   whole sets.  Links found are merged into components.
+4. Columns that still hold several components are multiplied in blocks of bounded size, skipping
+   pairs within one component.  Overlap counts are accumulated per pair, pairs below the bound that
+   their sizes imply are discarded, and the rest are verified on whole sets.
 
 No pair that reaches the threshold is lost: every filter is a proven bound.
 """
@@ -38,8 +38,8 @@ RARITY = 1024
 COUNTED_DOCUMENTS, COUNTED_SHINGLES = 4096, 4_000_000
 #: Classes of one column multiplied in one block.
 BLOCK = 1024
-#: Counters in the summary of a set.
-COUNTERS = 64
+#: Counters in the summary of a set, each modulo 16 and two to a byte.
+COUNTERS = 128
 
 SUMMARY_COLUMNS = ["doc_id", "text_key", "n_shingles", "set_key", "counters", "shingle", "holders"]
 
@@ -50,6 +50,21 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _summary(shingles: np.ndarray) -> bytes:
+    """How many shingles fall to each counter.  Two sets differ in at least as many shingles as their counters do."""
+    counted = np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint8) & 15
+    return (counted[: COUNTERS // 2] | counted[COUNTERS // 2 :] << 4).tobytes()
+
+
+def _least_difference(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For rows of summaries, the least number of shingles that only one of two sets holds."""
+    total = np.zeros(len(x), np.int64)
+    for low in (0, 4):
+        apart = ((x >> low) - (y >> low)) & 15
+        total += np.minimum(apart, 16 - apart).sum(axis=1, dtype=np.int64)
+    return total
+
+
 def _frequent_here(sets: list[np.ndarray]) -> pa.RecordBatch:
     shingles, n = np.unique(np.concatenate(sets), return_counts=True)
     kept = n >= 3
@@ -70,7 +85,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             keys.append(_set_key(shingles) if len(shingles) else None)
-            counters.append(np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint8).tobytes())
+            counters.append(_summary(shingles))
             if len(shingles) and keys[-1] not in seen:
                 seen.add(keys[-1])
                 sets.append(shingles)
@@ -154,25 +169,25 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _blocks_multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different components, from rows sorted by block, that sizes and summaries can't rule out."""
     held = None
-    names = ["a", "b"]
+    names = ["a", "b", "n_a", "n_b"]
 
     def pairs(t: pa.Table) -> pa.RecordBatch:
         block, part, whole, key, component, n = (t.column(k).to_numpy() for k in ("block", "part", "within", "set_key", "component", "n_shingles"))
-        counters = np.frombuffer(b"".join(t.column("counters").to_pylist()), np.uint8).reshape(-1, COUNTERS)
+        counters = np.frombuffer(b"".join(t.column("counters").to_pylist()), np.uint8).reshape(-1, COUNTERS // 2)
         ends = np.searchsorted(block, block, "right")
-        a_out, b_out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        out = [np.zeros((4, 0), np.int64)]
         step, a = 1, np.arange(len(block))
         while len(a := a[ends[a] > a + step]):
             b = a + step
             ok = (component[a] != component[b]) & (whole[a] | (part[a] != part[b]))
             ok &= 5 * np.minimum(n[a], n[b]) >= 4 * np.maximum(n[a], n[b])
             x, y = a[ok], b[ok]
-            apart = counters[x] - counters[y]
-            ok = 9 * np.minimum(apart, -apart).sum(axis=1, dtype=np.int64) <= n[x] + n[y]
-            a_out.append(np.minimum(key[x[ok]], key[y[ok]]))
-            b_out.append(np.maximum(key[x[ok]], key[y[ok]]))
+            ok = 9 * _least_difference(counters[x], counters[y]) <= n[x] + n[y]
+            x, y = x[ok], y[ok]
+            x, y = np.where(key[x] < key[y], x, y), np.where(key[x] < key[y], y, x)
+            out.append(np.stack([key[x], key[y], n[x], n[y]]))
             step += 1
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a_out)), pa.array(np.concatenate(b_out))], names=names)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], names=names)
 
     for batch in batches:
         t = pa.Table.from_batches([batch])
@@ -188,6 +203,14 @@ def _blocks_multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pairs(held)
 
 
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of pairs (a, b) with sizes and summaries, those that these can't rule out."""
+    for batch in batches:
+        n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COUNTERS // 2) for c in ("of_a", "of_b"))
+        yield batch.select(["a", "b"]).filter(pa.array(9 * _least_difference(x, y) <= n))
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
@@ -216,12 +239,10 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= 80 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _passes_size_bound(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Drop pairs (a, b, shared) whose shared leading shingles leave too little room for the overlap they need."""
-    n = classes.select("set_key", "n_shingles")
-    sized_pairs = pairs.join(n.toDF("a", "n_a"), "a").join(n.toDF("b", "n_b"), "b")
+def _passes_size_bound(pairs: DataFrame) -> DataFrame:
+    """Drop pairs (a, b, n_a, n_b, shared) whose shared leading shingles leave too little room for the overlap they need."""
     room = F.greatest(F.floor(0.8 * F.col("n_a")), F.floor(0.8 * F.col("n_b")))
-    return sized_pairs.where(
+    return pairs.where(
         (5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")) & (9 * (F.col("shared") + room) >= 4 * (F.col("n_a") + F.col("n_b")))
     ).select("a", "b")
 
@@ -247,8 +268,8 @@ def _between_components(columns: DataFrame, classes: DataFrame, components: Data
             "counters",
         )
     )
-    found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_blocks_multiplied, "a long, b long")
-    return found.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_blocks_multiplied, "a long, b long, n_a long, n_b long")
+    return _passes_size_bound(found.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -279,11 +300,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     columns = cut_lineage(
         leading.repartition("shingle").sortWithinPartitions("shingle", "set_key").mapInArrow(_shared_columns, "shingle long, set_key long, centre long")
     )
-    centred = columns.where("set_key <> centre").groupBy(F.col("set_key").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("shared"))
-    links = cut_lineage(_linked(docs, classes, _passes_size_bound(centred, classes)))
+    centred = columns.where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b")).distinct()
+    about = classes.select("set_key", "n_shingles", "counters")
+    centred = centred.join(about.toDF("a", "n_a", "of_a"), "a").join(about.toDF("b", "n_b", "of_b"), "b")
+    links = cut_lineage(_linked(docs, classes, centred.mapInArrow(_plausible, "a long, b long")))
     components = connected_components(links)
-    rest = _passes_size_bound(_between_components(columns, classes, components), classes)
-    components = connected_components(links.union(_linked(docs, classes, rest)))
+    rest = _linked(docs, classes, _between_components(columns, classes, components))
+    components = connected_components(links.union(rest))
 
     placed = rows.join(sized(cut_lineage(components.toDF("set_key", "component"))), "set_key", "left").withColumn(
         "class_key", F.coalesce("component", "set_key")
