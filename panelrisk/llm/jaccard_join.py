@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm.components import connected_components
@@ -239,23 +239,22 @@ def _linked(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= 80 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _passes_size_bound(pairs: DataFrame) -> DataFrame:
-    """Drop pairs (a, b, n_a, n_b, shared) whose shared leading shingles leave too little room for the overlap they need."""
+def _has_room() -> Column:
+    """Whether sets of n_a and n_b shingles with ``shared`` leading ones in common can still reach the threshold."""
     room = F.greatest(F.floor(0.8 * F.col("n_a")), F.floor(0.8 * F.col("n_b")))
-    return pairs.where(
-        (5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")) & (9 * (F.col("shared") + room) >= 4 * (F.col("n_a") + F.col("n_b")))
-    ).select("a", "b")
+    return (5 * F.least("n_a", "n_b") >= 4 * F.greatest("n_a", "n_b")) & (9 * (F.col("shared") + room) >= 4 * (F.col("n_a") + F.col("n_b")))
 
 
 def _between_components(columns: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
     """Candidate pairs of classes that share a column but no component yet, found block by block."""
-    known = classes.join(components.toDF("set_key", "component"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    entries = cut_lineage(columns.select("shingle", "set_key").join(known, "set_key"))
+    entries = columns.select("shingle", "set_key").join(sized(cut_lineage(components.toDF("set_key", "component"))), "set_key", "left")
+    entries = entries.withColumn("component", F.coalesce("component", "set_key"))
     mixed = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.where("low < high").select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
     part = F.pmod(F.hash("set_key"), "parts")
     blocks = (
         entries.join(mixed, "shingle")
+        .join(classes.select("set_key", "n_shingles", "counters"), "set_key")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
@@ -269,7 +268,7 @@ def _between_components(columns: DataFrame, classes: DataFrame, components: Data
         )
     )
     found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_blocks_multiplied, "a long, b long, n_a long, n_b long")
-    return _passes_size_bound(found.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")))
+    return found.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")).where(_has_room()).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -300,10 +299,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     columns = cut_lineage(
         leading.repartition("shingle").sortWithinPartitions("shingle", "set_key").mapInArrow(_shared_columns, "shingle long, set_key long, centre long")
     )
-    centred = columns.where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b")).distinct()
+    centred = columns.where("set_key <> centre").groupBy(F.col("set_key").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("shared"))
     about = classes.select("set_key", "n_shingles", "counters")
     centred = centred.join(about.toDF("a", "n_a", "of_a"), "a").join(about.toDF("b", "n_b", "of_b"), "b")
-    links = cut_lineage(_linked(docs, classes, centred.mapInArrow(_plausible, "a long, b long")))
+    # Summaries judge small sets well.  Large ones must share half the leading shingles that the bound asks
+    # for: a pair meets here only where one of the two comes first.  What this misses is found between components.
+    small = F.col("n_a") + F.col("n_b") <= 8 * COUNTERS
+    near = centred.withColumn("shared", 2 * F.col("shared")).where(small | _has_room())
+    links = cut_lineage(_linked(docs, classes, near.mapInArrow(_plausible, "a long, b long")))
     components = connected_components(links)
     rest = _linked(docs, classes, _between_components(columns, classes, components))
     components = connected_components(links.union(rest))
