@@ -17,16 +17,17 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm import crf
 from panelrisk.llm.samples import held_out
-from panelrisk.llm.tables import read
+from panelrisk.llm.tables import read, sized
+from panelrisk.session import cut_lineage
 
 #: Words labelled together.
 STRETCH = 64
-#: Documents of each language that the field learns from at most.
+#: Documents of each language that the field learns from, about.
 TRAINING_ROWS = 400
 #: Buckets that features are hashed to.
 BUCKETS = 1 << 15
@@ -67,10 +68,12 @@ def spliced(sample: pd.DataFrame, languages: list[str], seed: int = 11) -> tuple
 
 
 def fit(labelled: DataFrame) -> tuple[list[str], crf.Model | None]:
-    """Learn from ``labelled`` (text, lang) documents; an equal number of each language at most."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    """Learn from ``labelled`` (text, lang) documents; about as many of each language."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sample = known.withColumn("place", place).where(F.col("place") <= TRAINING_ROWS).drop("place").toPandas().sort_values(["lang", "text"])
+    rates = known.groupBy("lang").agg((TRAINING_ROWS / F.count("*")).alias("rate"))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    sample = known.join(sized(cut_lineage(rates)), "lang").where(draw <= F.col("rate")).select("lang", "text")
+    sample = sample.toPandas().sort_values(["lang", "text"])
     languages = sorted(sample["lang"].unique())
     if len(languages) < 2:
         return languages, None

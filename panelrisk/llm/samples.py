@@ -7,6 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.llm.tables import sized
+from panelrisk.session import cut_lineage
+
 #: Labelled documents that a classifier learns from at most.
 TRAINING_ROWS = 4000
 
@@ -16,9 +19,24 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
-def training_sample(rows: DataFrame, text: str = "text", most: int = TRAINING_ROWS) -> pd.DataFrame:
-    """At most ``most`` rows with text, the same ones in every run: those whose text hashes lowest."""
-    return rows.where(F.length(text) > 0).orderBy(F.xxhash64(text), *rows.columns).limit(most).toPandas()
+def thinned(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """About ``most`` rows of a table keyed by doc_id, the same ones in every run: those whose id hashes low."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) <= int(share * (1 << 53)))
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """About ``most`` documents that have a row in ``labels``: doc_id, text, quality and toxic.
+
+    The labels are thinned before documents are looked up, so no text is shuffled.  Repeated labels count once.
+    """
+    marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").join(sized(cut_lineage(thinned(marks, most))), "doc_id")
+
+
+def training_sample(rows: DataFrame, most: int = 2 * TRAINING_ROWS) -> pd.DataFrame:
+    """The rows with text, on the driver; ``rows`` is already thinned, and ``most`` bounds it if ids repeat."""
+    return rows.where(F.length("text") > 0).limit(most).toPandas().sort_values(rows.columns, ignore_index=True)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, float]:

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.samples import fit_logistic, training_sample
+from panelrisk.llm.samples import fit_logistic, labelled_documents, training_sample
 from panelrisk.llm.tables import read, sized
 from panelrisk.session import cut_lineage
 
@@ -91,12 +91,6 @@ def score_quality(docs: DataFrame, labelled: DataFrame, host: str = "source", pa
     return placed.select(*kept, score.alias("quality_score")).withColumn("accepted", F.col("quality_score") >= ACCEPTED)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` that have a row in ``labels``, with the columns text, doc_id, quality and toxic; repeated labels count once."""
-    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every row of ``documents``."""
     docs = read(spark, folder, "documents")

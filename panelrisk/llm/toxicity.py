@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.samples import held_out, training_sample
-from panelrisk.llm.site_quality import labelled_documents
+from panelrisk.llm.samples import held_out, labelled_documents, training_sample
 from panelrisk.llm.tables import read
 
 #: Lengths of the n-grams in bytes.
