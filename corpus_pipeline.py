@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from panelrisk.llm.decontamination import benchmark_overlaps
 from panelrisk.llm.jaccard_join import near_duplicate_classes
 from panelrisk.llm.personal_data import redact_personal_data
-from panelrisk.llm.site_quality import labelled_documents, score_quality
+from panelrisk.llm.samples import labelled_documents
+from panelrisk.llm.site_quality import score_quality
 from panelrisk.llm.source_mix import mix_sources
 from panelrisk.llm.tables import read, sized
 from panelrisk.session import cut_lineage, shared_path
