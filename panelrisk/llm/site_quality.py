@@ -19,7 +19,7 @@ from panelrisk.llm.tables import read, sized
 from panelrisk.session import cut_lineage
 
 #: Documents are accepted from this probability of being good.
-ACCEPTED = 0.5
+ACCEPTED = 0.3
 
 _KINDS = np.full(256, 7)
 _KINDS[128:] = 0
