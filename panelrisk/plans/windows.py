@@ -6,6 +6,8 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,14 @@ def normalised(spark: SparkSession, base: str) -> DataFrame:
 
 
 _checkpointed: dict[tuple[str, str], DataFrame] = {}
+_checkpointing = threading.Lock()
+
+
+def data_key(spark: SparkSession, base: str) -> str:
+    """The tables folder with a fingerprint of its training windows; changed uploads give another key."""
+    rows = read_table(spark, base, "training_windows")
+    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64("athlete_id", "anchor", "injury", "loaded_at").cast("decimal(38,0)"))).first()
+    return f"{base}:{n}:{total}"
 
 
 def normalised_table(spark: SparkSession, base: str) -> DataFrame:
@@ -98,13 +108,14 @@ def normalised_table(spark: SparkSession, base: str) -> DataFrame:
     draws and scores five experiments from the same windows.  Cutting the
     lineage here runs the normalisation chain and its shuffles once per
     session instead of once per consumer, and a lost executor recomputes
-    from the checkpoint in the shared folder.  The tables of a folder are
-    taken as fixed for the life of a session.
+    from the checkpoint in the shared folder.  Changed uploads are
+    normalised anew.  Jobs that run side by side share one checkpoint.
     """
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _checkpointed:
-        _checkpointed[key] = cut_lineage(normalised(spark, base))
-    return _checkpointed[key]
+    key = (spark.sparkContext.applicationId, data_key(spark, base))
+    with _checkpointing:
+        if key not in _checkpointed:
+            _checkpointed[key] = cut_lineage(normalised(spark, base))
+        return _checkpointed[key]
 
 
 def normalise_windows(spark: SparkSession, base: str) -> DataFrame:

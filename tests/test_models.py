@@ -24,12 +24,12 @@ def bag_rows(spark):
 
 
 def test_saved_ensemble_scores_like_the_fitted_one(spark, bag_rows):
-    settings = MD.EnsembleSettings(n_bags=2, per_class=60, depths=(2,), trees=(4,), parallelism=2)
+    settings = MD.EnsembleSettings(n_bags=2, per_class=60, depths=(2,), trees=(4,))
     models = MD.fit_bagged_trees(bag_rows.where(F.col("bag") >= 1), 1, settings)
     assert sorted(models) == [1, 2]
     coefs = MD.calibrate(models, bag_rows.where(F.col("bag") == -1), 1)
     folder = os.path.join(tempfile.mkdtemp(prefix="models-"), "registry")
-    manifest = MD.save_models(models, coefs, 1, folder, settings)
+    manifest = MD.save_models(models, coefs, 1, folder)
     assert {(r["bag"], r["depth"], r["trees"]) for r in manifest.collect()} == {(1, 2, 4), (2, 2, 4)}
     loaded, loaded_coefs = MD.load_models(spark, folder, 1)
     assert MD.load_models(spark, folder, 2) is None
@@ -40,3 +40,30 @@ def test_saved_ensemble_scores_like_the_fitted_one(spark, bag_rows):
     for k, v in before.items():
         assert after[k] == pytest.approx(v, abs=1e-12)
         assert 0.0 < v[2] < 1.0 and v[2] == pytest.approx((v[0] + v[1]) / 2)
+
+
+def test_experiments_saved_side_by_side_keep_every_row(spark, bag_rows):
+    from concurrent.futures import ThreadPoolExecutor
+
+    settings = MD.EnsembleSettings(n_bags=2, per_class=60, depths=(2,), trees=(3,))
+    folder = tempfile.mkdtemp(prefix="models-")
+    models = MD.fit_bagged_trees(bag_rows, 1, settings)
+
+    def save(exp):
+        coefs = spark.createDataFrame([(exp, b, 1.0, 0.0) for b in models], "exp_id long, bag int, slope double, intercept double")
+        MD.save_models(models, coefs, exp, folder)
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(save, range(1, 11)))
+    assert all(sorted(MD.load_models(spark, folder, exp)[0]) == [1, 2] for exp in range(1, 11))
+
+
+def test_boosted_trees_learn_an_interaction():
+    from panelrisk.operators import boosting
+
+    rng = np.random.default_rng(5)
+    x = rng.random((3000, 6))
+    y = ((x[:, 1] > 0.5) & (x[:, 4] > 0.3)).astype(float)
+    model = boosting.fit(x[:2000], y[:2000], 2, 80, 0.2)
+    assert np.mean((boosting.predict(model, x[2000:]) > 0.5) == (y[2000:] > 0.5)) > 0.97
+    assert set(np.argsort(-model.gains)[:2]) == {1, 4}
