@@ -1,11 +1,12 @@
-"""Boosted-tree classifiers for one bag of windows, fitted with NumPy inside a Spark task.
+"""Boosted trees for one bounded sample of windows, fitted with NumPy inside a Spark task.
 
 Trees are complete binary trees over quantile bins, grown level by level on the gradient and
-curvature of the logistic loss.
+curvature of the logistic or the squared loss.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,17 +23,22 @@ class BagModel(NamedTuple):
     gains: np.ndarray
 
 
-def fit(x: np.ndarray, y: np.ndarray, depth: int, trees: int, step: float, bins: int = 32, ridge: float = 1.0) -> BagModel:
-    """Fit ``trees`` trees to the labels ``y`` (0 or 1); rows go right where a column exceeds the cut."""
+def fit(x: np.ndarray, y: np.ndarray, depth: int, trees: int, step: float, bins: int = 32, ridge: float = 1.0, squared: bool = False, share: float = 1.0, seed: int = 0) -> BagModel:
+    """Fit ``trees`` trees to ``y``: labels 0 and 1, or any numbers under the ``squared`` loss.
+
+    Rows go right where a column exceeds the cut.  Each tree may use a random ``share`` of the columns.
+    """
     n, d = x.shape
+    rng = np.random.default_rng(seed)
     edges = np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], axis=0)
     codes = np.stack([np.searchsorted(edges[:, k], x[:, k], "left") for k in range(d)], axis=1)
     cell = (codes + bins * np.arange(d)).astype(np.int64)
     columns, cuts, leaves = np.zeros((trees, 2**depth - 1), np.int32), np.full((trees, 2**depth - 1), np.inf), np.zeros((trees, 2**depth))
     gains, odds = np.zeros(d), np.zeros(n)
     for t in range(trees):
-        chance = 1 / (1 + np.exp(-odds))
-        slope, curve = y - chance, chance * (1 - chance)
+        chance = odds if squared else 1 / (1 + np.exp(-odds))
+        slope, curve = y - chance, np.ones(n) if squared else chance * (1 - chance)
+        left_out = rng.random(d) >= share
         node = np.zeros(n, np.int64)
         for level in range(depth):
             width = 2**level
@@ -40,6 +46,7 @@ def fit(x: np.ndarray, y: np.ndarray, depth: int, trees: int, step: float, bins:
             g, h = (np.bincount(place, np.repeat(v, d), width * d * bins).reshape(width, d, bins).cumsum(axis=2) for v in (slope, curve))
             whole_g, whole_h = g[:, :1, -1:], h[:, :1, -1:]
             gain = g**2 / (h + ridge) + (whole_g - g) ** 2 / (whole_h - h + ridge) - whole_g**2 / (whole_h + ridge)
+            gain[:, left_out] = 0
             best = gain[:, :, :-1].reshape(width, -1).argmax(axis=1)
             column, code = best // (bins - 1), best % (bins - 1)
             won = gain[np.arange(width), column, code]
@@ -54,12 +61,20 @@ def fit(x: np.ndarray, y: np.ndarray, depth: int, trees: int, step: float, bins:
     return BagModel(depth, trees, columns, cuts, leaves, gains)
 
 
-def predict(model: BagModel, x: np.ndarray) -> np.ndarray:
-    """Probability of label 1 for each row."""
-    odds, rows = np.zeros(len(x)), np.arange(len(x))
+def stages(model: BagModel, x: np.ndarray) -> Iterator[np.ndarray]:
+    """The sum of the leaves after each tree; one array, added to in place."""
+    total, rows = np.zeros(len(x)), np.arange(len(x))
     for columns, cuts, leaves in zip(model.columns, model.cuts, model.leaves):
         node = np.zeros(len(x), np.int64)
         for _ in range(model.depth):
             node = 2 * node + 1 + (x[rows, columns[node]] > cuts[node])
-        odds += leaves[node - len(cuts)]
-    return 1 / (1 + np.exp(-odds))
+        total += leaves[node - len(cuts)]
+        yield total
+
+
+def predict(model: BagModel, x: np.ndarray, squared: bool = False) -> np.ndarray:
+    """Probability of label 1 for each row, or the value fitted under the ``squared`` loss."""
+    total = np.zeros(len(x))
+    for total in stages(model, x):
+        pass
+    return total if squared else 1 / (1 + np.exp(-total))

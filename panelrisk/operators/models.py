@@ -55,7 +55,7 @@ def bag_params(exp: int, bag: int, settings: EnsembleSettings) -> tuple[int, int
 MODEL_SCHEMA = "bag int, depth int, trees int, columns array<int>, cuts array<double>, leaves array<double>, gains array<double>"
 
 
-def _from_row(row) -> BagModel:
+def model_from_row(row) -> BagModel:
     flat = (np.array(row[name]).reshape(row["trees"], -1) for name in ("columns", "cuts", "leaves"))
     return BagModel(row["depth"], row["trees"], *flat, np.array(row["gains"]))
 
@@ -79,7 +79,7 @@ def fit_bagged_trees(bag_rows: DataFrame, exp: int, settings: EnsembleSettings =
 
     # Without its own partitions, adaptive execution would fit all of these small bags in one task.
     fitted = rows.where(draw <= F.element_at(share, F.col("bag"))).repartition(4 * settings.n_bags, "bag").groupBy("bag").applyInPandas(fit, MODEL_SCHEMA)
-    return {row["bag"]: _from_row(row) for row in fitted.collect()}
+    return {row["bag"]: model_from_row(row) for row in fitted.collect()}
 
 
 def bag_probabilities(models: dict[int, BagModel], features: str = "features"):
@@ -152,4 +152,4 @@ def load_models(spark: SparkSession, folder: str, exp: int) -> tuple[dict[int, B
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return {row["bag"]: _from_row(row) for row in table.collect()}, table.select("exp_id", "bag", "slope", "intercept")
+    return {row["bag"]: model_from_row(row) for row in table.collect()}, table.select("exp_id", "bag", "slope", "intercept")
