@@ -56,7 +56,7 @@ def spliced(sample: pd.DataFrame, languages: list[str], seed: int = 11) -> tuple
     rng = random.Random(seed)
     texts = [(languages.index(lang), words) for text, lang in zip(sample["text"], sample["lang"]) if (words := _WORD.findall(text.lower()))]
     features, labels = [], []
-    for _ in range(2 * len(texts)):
+    for _ in range(max(400, len(texts)) if texts else 0):
         chain: list[tuple[int, str]] = []
         while len(chain) < STRETCH:
             label, words = rng.choice(texts)
