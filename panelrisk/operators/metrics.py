@@ -111,21 +111,22 @@ def f_beta_table(scored: DataFrame, by: Sequence[str], betas: Sequence[float] =
 def threshold_sweep(scored: DataFrame, by: Sequence[str], steps: int = 20) -> DataFrame:
     """Confusion counts, precision and recall at thresholds ``k / steps`` for k = 0..steps.
 
-    Each row meets every threshold in a map-side partial aggregate, so only
-    ``groups x (steps + 1)`` rows leave each task.
+    Scores are first counted by the number of thresholds they reach.  Only
+    these ``steps + 2`` rows per group then meet every threshold.
     """
-    thresholds = F.explode(F.array(*[F.lit(k / steps) for k in range(steps + 1)])).alias("threshold")
-    pred = F.col("p") >= F.col("threshold")
+    values = F.array(*[F.lit(k / steps) for k in range(steps + 1)])
+    reached = F.size(F.filter(values, lambda t: t <= F.col("p"))).alias("reached")
     pos = F.col("label") == 1
+    counted = scored.select(*by, "label", reached).groupBy(*by, "reached").agg(F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
+
+    def total(kind: str, when: Column) -> Column:
+        return F.sum(F.when(when, F.col(kind)).otherwise(0))
+
+    pred = F.col("reached") > F.col("k")
     counts = (
-        scored.select(*by, "p", "label", thresholds)
+        counted.select("*", F.posexplode(values).alias("k", "threshold"))
         .groupBy(*by, "threshold")
-        .agg(
-            F.count_if(pred & pos).alias("tp"),
-            F.count_if(pred & ~pos).alias("fp"),
-            F.count_if(~pred & pos).alias("fn"),
-            F.count_if(~pred & ~pos).alias("tn"),
-        )
+        .agg(total("pos", pred).alias("tp"), total("neg", pred).alias("fp"), total("pos", ~pred).alias("fn"), total("neg", ~pred).alias("tn"))
     )
     return rates(counts).select(*by, "threshold", "tp", "fp", "fn", "tn", "precision", "recall")
 

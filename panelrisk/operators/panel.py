@@ -207,8 +207,10 @@ def panel_conflicts(windows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
         days.groupBy(spec.entity, "t")
         .agg(
             F.count(F.lit(1)).alias("n_windows"),
-            F.count_distinct(day_array(spec)).alias("n_value_versions"),
-            F.count_distinct("label").alias("n_label_versions"),
+            # A day lies in at most one window per anchor of the week after it, so the sets stay small.
+            # Adding zero makes -0.0 equal to 0.0.
+            F.size(F.collect_set(F.transform(day_array(spec), lambda x: x + 0.0))).cast("long").alias("n_value_versions"),
+            F.size(F.collect_set("label")).cast("long").alias("n_label_versions"),
             F.min(spec.anchor).alias("first_anchor"),
         )
         .where((F.col("n_windows") >= 2) & ((F.col("n_value_versions") > 1) | (F.col("n_label_versions") > 1)))

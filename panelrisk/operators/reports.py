@@ -201,18 +201,22 @@ def loss_distribution(rows: DataFrame) -> DataFrame:
 def python_literal_to_json(text: str | Column) -> Column:
     """Re-encode a Python literal (lists, dicts, quoted strings, numbers, True/False/None) as compact JSON.
 
-    The text is split into single-quoted strings and the pieces between
-    them; strings get double quotes, the pieces lose their spaces and have
-    True/False/None spelled the JSON way.  Number text is kept as written.
+    The text is split into quoted strings, in either kind of quotes, and the
+    pieces between them.  Strings get double quotes and JSON escapes; the
+    pieces lose their spaces and have True/False/None spelled the JSON way.
+    Number text is kept as written.
     """
     t = F.col(text) if isinstance(text, str) else text
-    pieces = F.regexp_extract_all(t, F.lit(r"('[^']*'|[^']+)"), 1)
+    pieces = F.regexp_extract_all(t, F.lit(r"""('(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]+)"""), 1)
 
     def convert(p: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.regexp_replace(F.substring(p, 2, 10**6), r"'$", ""), F.lit('"'))
+        inner = F.substring(p, F.lit(2), F.length(p) - 2)
+        inner = F.regexp_replace(inner, r"""(\\[^'"])|\\(['"])""", "$1$2")
+        inner = F.regexp_replace(inner, r"(?<!\\)((?:\\\\)*)\\x", r"$1\\u00")
+        quoted = F.concat(F.lit('"'), F.regexp_replace(inner, '"', r'\\"'), F.lit('"'))
         bare = F.regexp_replace(p, r"\s+", "")
         bare = F.regexp_replace(F.regexp_replace(F.regexp_replace(bare, r"\bTrue\b", "true"), r"\bFalse\b", "false"), r"\bNone\b", "null")
-        return F.when(p.startswith("'"), quoted).otherwise(bare)
+        return F.when(F.substring(p, 1, 1).isin("'", '"'), quoted).otherwise(bare)
 
     return F.array_join(F.transform(pieces, convert), "")
 

@@ -9,10 +9,12 @@ negative metric cell, or a label other than 0/1, is rejected too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import is_bad_cell
+from panelrisk.session import cut_lineage
 from panelrisk.spec import DEFAULT_SPEC, PanelSpec
 
 REASON_TIE = "conflicting_rows_at_latest_time"
@@ -36,79 +38,95 @@ def to_window_rows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-def pick_latest_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, partition: bool = True) -> DataFrame:
-    """One row per (athlete, anchor): the newest upload, its copy count and a rejection reason.
+def newest_uploads(rows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per (athlete, anchor): the newest upload, evidence of a tie and the copy count.
 
-    ``reason`` is null for rows that pass.  Copies are combined map-side
-    (partial aggregation) before the shuffle on (athlete, anchor), so even a
-    group of copies holding a large share of all rows never reaches one task
-    whole.  The resolved rows, at most one per athlete and anchor day, are
-    then hash-partitioned by athlete once (``partition=True``), so every
-    later per-athlete step (daily panel, windows, scaling) runs without
-    another shuffle.
+    ``newest`` is the upload with the greatest time and, among those, the
+    greatest digest; ``least`` holds the smallest digest at that time, so
+    the two digests differ exactly when rows tied there disagree.  Both
+    combine map-side, so a group of copies holding a large share of all
+    rows never reaches one task whole, and only one full row per group is
+    shuffled.  Results of several batches combine with ``combine_newest``.
     """
-    rows = to_window_rows(raw, spec)
-    content = F.struct("team_id", spec.label, "metrics", "source_file")
-    newest = F.max(F.struct(F.col("loaded_at").alias("ts"), content.alias("row")))
-    # Ordering by minus the time picks the same newest rows; among them it
-    # keeps the smallest content where ``newest`` keeps the greatest, so the
-    # two differ exactly when rows tied at the newest time disagree.
-    newest_low = F.min(F.struct((-F.unix_micros("loaded_at")).alias("ts"), content.alias("row")))
-    agg = rows.groupBy(spec.entity, spec.anchor).agg(
-        newest.alias("hi"), newest_low.alias("lo"), F.count(F.lit(1)).alias("n_copies")
+    # A null leaves a hash unchanged, so the hash covers which cells are null as well.
+    content = ["team_id", spec.label, "source_file"]
+    digest = F.xxhash64(*[F.isnull(c) for c in content], *content, F.transform("metrics", F.isnull), "metrics").alias("digest")
+    row = F.struct("team_id", spec.label, "metrics", "source_file").alias("row")
+    age = F.coalesce(-F.unix_micros("loaded_at"), F.lit(2**63 - 1)).alias("age")
+    return rows.groupBy(spec.entity, spec.anchor).agg(
+        F.max(F.struct(F.col("loaded_at").alias("ts"), digest, row)).alias("newest"),
+        F.min(F.struct(age, digest)).alias("least"),
+        F.count(F.lit(1)).alias("n_copies"),
+    )
+
+
+def combine_newest(parts: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One result of ``newest_uploads`` from the union of several."""
+    return parts.groupBy(spec.entity, spec.anchor).agg(
+        F.max("newest").alias("newest"), F.min("least").alias("least"), F.sum("n_copies").alias("n_copies")
     )
-    tie = ~F.col("hi.row").eqNullSafe(F.col("lo.row"))
-    bad_metric = F.exists("hi.row.metrics", is_bad_cell)
-    label = F.col(f"hi.row.{spec.label}")
-    bad_label = label.isNull() | ~label.isin(0, 1)
+
+
+def judge_newest(newest: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The newest uploads as flat rows with a rejection ``reason``, null for rows that pass."""
+    label = F.col(f"newest.row.{spec.label}")
     reason = (
-        F.when(tie, F.lit(REASON_TIE))
-        .when(bad_metric, F.lit(REASON_METRIC))
-        .when(bad_label, F.lit(REASON_LABEL))
+        F.when(F.col("newest.digest") != F.col("least.digest"), F.lit(REASON_TIE))
+        .when(F.exists("newest.row.metrics", is_bad_cell), F.lit(REASON_METRIC))
+        .when(label.isNull() | ~label.isin(0, 1), F.lit(REASON_LABEL))
     )
-    out = agg.select(
+    return newest.select(
         spec.entity,
-        F.col("hi.row.team_id").alias("team_id"),
+        F.col("newest.row.team_id").alias("team_id"),
         spec.anchor,
         label.alias(spec.label),
-        F.col("hi.row.metrics").alias("metrics"),
-        F.col("hi.ts").alias("loaded_at"),
-        F.col("hi.row.source_file").alias("source_file"),
+        F.col("newest.row.metrics").alias("metrics"),
+        F.col("newest.ts").alias("loaded_at"),
+        F.col("newest.row.source_file").alias("source_file"),
         "n_copies",
         reason.alias("reason"),
     )
+
+
+def pick_latest_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, partition: bool = True) -> DataFrame:
+    """One row per (athlete, anchor): the newest upload, its copy count and a rejection reason.
+
+    The resolved rows, at most one per athlete and anchor day, are
+    hash-partitioned by athlete once (``partition=True``), so every later
+    per-athlete step (daily panel, windows, scaling) runs without another
+    shuffle.  Jobs without such a step leave that shuffle out.
+    """
+    out = judge_newest(newest_uploads(to_window_rows(raw, spec), spec), spec)
     return out.repartition(spec.entity) if partition else out
 
 
-def resolve_windows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def resolve_windows(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC, partition: bool = True) -> DataFrame:
     """Clean windows: ``athlete_id, team_id, anchor, injury, metrics[70], loaded_at, source_file, n_copies``."""
-    return pick_latest_uploads(raw, spec).where(F.col("reason").isNull()).drop("reason")
+    return pick_latest_uploads(raw, spec, partition).where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantined_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Every input row of a rejected (athlete, anchor), with the reason it was rejected."""
-    rejected = pick_latest_uploads(raw, spec).where(F.col("reason").isNotNull())
+    rejected = pick_latest_uploads(raw, spec, partition=False).where(F.col("reason").isNotNull())
     return raw.join(rejected.select(spec.entity, spec.anchor, "reason"), [spec.entity, spec.anchor])
 
 
 def ingest_uploads(raw: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """The clean window table: one row per surviving (athlete, anchor)."""
-    return resolve_windows(raw, spec).select(*CLEAN_COLUMNS, "n_copies")
+    return resolve_windows(raw, spec, partition=False).select(*CLEAN_COLUMNS, "n_copies")
 
 
 def write_clean_table(raw: DataFrame, clean_path: str, quarantine_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Ingest ``raw`` into a clean table and a quarantine table, overwriting both.
+    """Ingest ``raw`` into a clean table and a quarantine table, each as a new snapshot.
 
-    Re-running with the same input rewrites the same rows, so the step is
-    idempotent.  Returns the clean table as read back from storage.
+    Earlier snapshots stay, so a failed run leaves the tables as they were.
+    The same input gives the same rows again.  Returns the clean table as
+    read back from storage.
     """
-    spark = raw.sparkSession
-    picked = pick_latest_uploads(raw, spec)
-    clean = picked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "n_copies")
-    clean.write.mode("overwrite").parquet(clean_path)
+    picked = cut_lineage(pick_latest_uploads(raw, spec, partition=False))
     rejected = picked.where(F.col("reason").isNotNull()).select(spec.entity, spec.anchor, "reason")
-    raw.join(rejected, [spec.entity, spec.anchor]).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.schema(clean.schema).parquet(clean_path)
+    write_snapshot(raw.join(rejected, [spec.entity, spec.anchor]), quarantine_path)
+    return write_snapshot(picked.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "n_copies"), clean_path)
 
 
 def merge_uploads(existing: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -117,15 +135,14 @@ def merge_uploads(existing: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAU
     Per (athlete, anchor) of the batch, the batch's newest row (by the same
     rules as ingestion) replaces the stored row when it is valid and newer.
     A rejected newest batch row leaves the stored row alone.  Returns the
-    merged table with ``was_updated``; merging the same batch again changes
-    nothing, because no batch row is then newer than the stored one.
+    merged table with ``was_updated``.
     """
+    return _merged(existing, resolve_windows(batch, spec, partition=False), spec)
+
+
+def _merged(existing: DataFrame, newest: DataFrame, spec: PanelSpec) -> DataFrame:
     keys = [spec.entity, spec.anchor]
-    newest = pick_latest_uploads(batch, spec).where(F.col("reason").isNull())
-    old = existing.select(*CLEAN_COLUMNS)
-    # Batch keys are few next to the table; the outer join sees only pairs
-    # touched by the batch on one side and the stored rows on the other.
-    joined = old.alias("o").join(newest.select(*CLEAN_COLUMNS).alias("n"), keys, "full_outer")
+    joined = existing.select(*CLEAN_COLUMNS).alias("o").join(newest.select(*CLEAN_COLUMNS).alias("n"), keys, "full_outer")
     take_new = F.col("n.loaded_at").isNotNull() & (
         F.col("o.loaded_at").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
     )
@@ -137,37 +154,42 @@ def merge_uploads(existing: DataFrame, batch: DataFrame, spec: PanelSpec = DEFAU
     return joined.select(*keys, *picked, take_new.alias("was_updated")).select(*CLEAN_COLUMNS, "was_updated")
 
 
-def current_version(spark, table_root: str) -> int | None:
-    """Greatest snapshot number of a clean table stored as ``<root>/version=<n>``, or None."""
+def current_version(spark: SparkSession, table_root: str) -> int | None:
+    """Greatest snapshot number of a table stored as ``<root>/version=<n>``, or None without one."""
     try:
-        row = spark.read.schema(f"{CLEAN_SCHEMA}, version int").parquet(table_root).agg(F.max("version")).first()
-    except Exception:
+        return spark.read.schema("version int").parquet(table_root).agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else row[0]
 
 
-def read_clean_table(spark, table_root: str) -> DataFrame:
-    """The newest snapshot of a versioned clean table."""
+def read_clean_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest snapshot of a clean table, with ``was_updated`` from the merge that wrote it."""
     v = current_version(spark, table_root)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{table_root.rstrip('/')}/version={v}")
+    stored = spark.read.schema(f"{CLEAN_SCHEMA}, was_updated boolean").parquet(f"{table_root.rstrip('/')}/version={v}")
+    return stored.withColumn("was_updated", F.coalesce("was_updated", F.lit(False)))
 
 
-def write_snapshot(df: DataFrame, table_root: str, version: int) -> None:
-    cols = [*CLEAN_COLUMNS, *(["was_updated"] if "was_updated" in df.columns else [])]
-    df.select(*cols).write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/version={version}")
+def write_snapshot(df: DataFrame, table_root: str) -> DataFrame:
+    """Store ``df`` as the next snapshot of a table and return it as read back."""
+    v = current_version(df.sparkSession, table_root)
+    path = f"{table_root.rstrip('/')}/version={0 if v is None else v + 1}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def upsert_clean_table(spark, table_root: str, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Merge a batch of raw uploads into the stored clean table as a new snapshot.
+def upsert_clean_table(spark: SparkSession, table_root: str, batch: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Merge a batch of raw uploads into the stored clean table and return the table.
 
-    The merged rows are written as snapshot ``n+1`` next to snapshot ``n``
-    they were computed from, so the job never overwrites files it reads and
-    a failed run leaves the table as it was.  The snapshot keeps
-    ``was_updated``; merging the same batch again yields the same rows with
-    nothing updated.
+    The merged rows become the next snapshot, so the job never overwrites
+    files it reads.  A batch without a newer valid row, such as one merged
+    before, writes nothing and leaves the table as it is.
     """
-    v = current_version(spark, table_root)
-    merged = merge_uploads(read_clean_table(spark, table_root), batch, spec)
-    write_snapshot(merged, table_root, v + 1)
-    schema = f"{CLEAN_SCHEMA}, was_updated boolean"
-    return spark.read.schema(schema).parquet(f"{table_root.rstrip('/')}/version={v + 1}").select(*CLEAN_COLUMNS, "was_updated")
+    stored = read_clean_table(spark, table_root)
+    newest = cut_lineage(resolve_windows(batch, spec, partition=False))
+    times = stored.select(spec.entity, spec.anchor, F.col("loaded_at").alias("stored_at"))
+    known = newest.select(spec.entity, spec.anchor, "loaded_at").join(times, [spec.entity, spec.anchor], "left")
+    if known.where("loaded_at is not null and (stored_at is null or loaded_at > stored_at)").isEmpty():
+        return stored
+    return write_snapshot(_merged(stored, newest, spec), table_root)

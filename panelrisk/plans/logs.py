@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import logging
 from datetime import datetime, timezone
 
@@ -13,6 +15,8 @@ from panelrisk.operators import regression as R
 from panelrisk.operators import reports as RP
 from panelrisk.session import output_root
 from panelrisk.sources.files import report_stamp
+from panelrisk.session import output_root
+from panelrisk.sources.files import count_prediction_files, pair_predictions
 from panelrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -135,3 +139,10 @@ def parity_table(spark: SparkSession, base: str) -> DataFrame:
 
 def inference_error_by_athlete(spark: SparkSession, base: str) -> DataFrame:
     return R.error_by_athlete(inference(spark, base))
+
+
+def prediction_file_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Saved prediction lists paired by position; stores how many files were skipped or have unequal lists."""
+    files = read_table(spark, base, "prediction_files")
+    count_prediction_files(files).write.parquet(f"{output_root(spark).rstrip('/')}/prediction-file-counts/{uuid.uuid4().hex}")
+    return pair_predictions(files)

@@ -82,3 +82,17 @@ def platt_calibrate(spark: SparkSession, base: str) -> DataFrame:
     return M.apply_platt(test, coefs, ["exp_id"]).select(
         "exp_id", "athlete_id", "anchor", "label", F.col("p").alias("score"), "calibrated", "slope", "intercept"
     )
+
+
+def holdout_scores_by_team(spark: SparkSession, base: str) -> DataFrame:
+    """Ensemble AUC and F1 on held-out athletes for each team; athletes without a team form one group."""
+    test = M.ensemble_mean(scores(spark, base).where(F.col("split") == "test"))
+    teams = read_table(spark, base, "athletes").groupBy("athlete_id").agg(F.max("team_id").alias("team_id"))
+    # The joins below need a value where the team is missing.
+    nobody, by = F.lit(-(2**63)), ["exp_id", "team_id"]
+    rows = test.join(teams, "athlete_id", "left").withColumn("team_id", F.coalesce("team_id", nobody))
+    counts = rows.groupBy(*by).agg(
+        F.count_distinct("athlete_id").alias("n_athletes"), F.count("*").alias("n_windows"), F.count_if(F.col("label") == 1).alias("n_pos")
+    )
+    auc, f1 = M.roc_auc(rows, by).select(*by, "auc"), M.classification_metrics(rows, by).select(*by, "f1")
+    return counts.join(auc, by).join(f1, by).withColumn("team_id", F.nullif("team_id", nobody))

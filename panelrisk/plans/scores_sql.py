@@ -108,3 +108,20 @@ SELECT exp_id, split, count(*) AS n_windows, count(*) FILTER (WHERE valid_bags >
        count(*) FILTER (WHERE valid_bags BETWEEN 1 AND 8) AS n_partial, count(*) FILTER (WHERE valid_bags = 0) AS n_empty,
        sum(invalid) AS n_invalid_scores
 FROM per_window GROUP BY exp_id, split"""
+
+HOLDOUT_SCORES_BY_TEAM_SQL = f"""WITH {ENSEMBLE_CTE},
+teams AS (SELECT athlete_id, max(team_id) AS team_id FROM athletes GROUP BY athlete_id),
+s AS (SELECT e.exp_id, t.team_id, e.athlete_id, e.label, e.p FROM ens e LEFT JOIN teams t ON e.athlete_id = t.athlete_id WHERE e.split = 'test'),
+pairs AS (
+  SELECT a.exp_id, a.team_id, avg(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS auc
+  FROM s a JOIN s b ON a.exp_id = b.exp_id AND a.team_id IS NOT DISTINCT FROM b.team_id AND a.label = 1 AND b.label = 0
+  GROUP BY a.exp_id, a.team_id
+),
+c AS (
+  SELECT exp_id, team_id, count(DISTINCT athlete_id) AS n_athletes, count(*) AS n_windows, count(*) FILTER (label = 1) AS n_pos,
+         count(*) FILTER (label = 1 AND p >= 0.5) AS tp, count(*) FILTER (label = 0 AND p >= 0.5) AS fp
+  FROM s GROUP BY exp_id, team_id
+)
+SELECT c.exp_id, c.team_id, n_athletes, n_windows, n_pos, auc,
+       CASE WHEN tp = 0 OR n_windows = n_pos OR tp + fp = n_windows THEN 0.0 ELSE 2.0 * tp / (tp + fp + n_pos) END AS f1
+FROM c LEFT JOIN pairs p ON c.exp_id = p.exp_id AND c.team_id IS NOT DISTINCT FROM p.team_id"""

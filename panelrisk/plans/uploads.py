@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import day_start_micros, utc_date, whole_days_between
+from panelrisk.operators import csv_uploads as C
 from panelrisk.operators import uploads as U
 from panelrisk.plans import windows as W
 from panelrisk.session import folder_key, output_root
@@ -25,6 +26,12 @@ def ingest_window_uploads(spark: SparkSession, base: str) -> DataFrame:
     return U.write_clean_table(raw, f"{root}/clean", f"{root}/quarantine")
 
 
+def windows_csv_import(spark: SparkSession, base: str) -> DataFrame:
+    """Load wide CSV exports into a clean window table, with a quarantine for what they hold in error."""
+    root = f"{output_root(spark).rstrip('/')}/csv-uploads/{folder_key(base)}"
+    return C.load_window_files(read_table(spark, base, "window_csv_files"), f"{root}/clean", f"{root}/quarantine")
+
+
 def window_upload_quality(spark: SparkSession, base: str) -> DataFrame:
     """Per upload file: rows, athletes, null/NaN/negative cells, exact repeats and conflicting pairs.
 

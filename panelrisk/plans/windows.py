@@ -7,6 +7,7 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from panelrisk.operators import panel as P
 from panelrisk.operators import scaling as S
 from panelrisk.operators import uploads as U
-from panelrisk.session import cut_lineage
+from panelrisk.session import output_root
 from panelrisk.sources.tables import read_table
 from panelrisk.spec import DEFAULT_SPEC as SPEC
 
@@ -89,8 +90,8 @@ def normalised(spark: SparkSession, base: str) -> DataFrame:
     return S.normalise_windows(core_panel(spark, base))
 
 
-_checkpointed: dict[tuple[str, str], DataFrame] = {}
-_checkpointing = threading.Lock()
+_stored: dict[tuple[str, str], DataFrame] = {}
+_storing = threading.Lock()
 
 
 def data_key(spark: SparkSession, base: str) -> str:
@@ -101,21 +102,23 @@ def data_key(spark: SparkSession, base: str) -> str:
 
 
 def normalised_table(spark: SparkSession, base: str) -> DataFrame:
-    """Normalised windows checkpointed once per session and tables folder, for jobs that read them more than once.
+    """Normalised windows stored once per session and tables folder, for jobs that read them more than once.
 
     Hold-outs, exact splits and bootstraps each consume their input two or
     three times (a count or top-n, then the rows), and the training job
-    draws and scores five experiments from the same windows.  Cutting the
-    lineage here runs the normalisation chain and its shuffles once per
-    session instead of once per consumer, and a lost executor recomputes
-    from the checkpoint in the shared folder.  Changed uploads are
-    normalised anew.  Jobs that run side by side share one checkpoint.
+    draws and scores five experiments from the same windows.  The
+    normalisation chain and its shuffles run once per session, a lost
+    executor reads from shared storage again, and a job reads only the
+    columns it uses.  Changed uploads are normalised anew.  Jobs that run
+    side by side share one table.
     """
     key = (spark.sparkContext.applicationId, data_key(spark, base))
-    with _checkpointing:
-        if key not in _checkpointed:
-            _checkpointed[key] = cut_lineage(normalised(spark, base))
-        return _checkpointed[key]
+    with _storing:
+        if key not in _stored:
+            path = f"{output_root(spark).rstrip('/')}/normalised/{uuid.uuid4().hex}"
+            normalised(spark, base).write.parquet(path)
+            _stored[key] = spark.read.parquet(path)
+        return _stored[key]
 
 
 def normalise_windows(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,32 +129,53 @@ def write_predictions(scored: DataFrame, path: str, run_id: int, keys: tuple[str
     ).write.mode("overwrite").parquet(path)
 
 
-def _number_list(text: str) -> F.Column:
-    """A JSON list of numbers, or of one-level nested lists of numbers, as one flat ``array<double>``."""
-    raw = F.col(text)
-    nested = F.regexp_like(raw, F.lit(r"^\s*\[\s*\["))
-    return F.when(nested, F.flatten(F.from_json(raw, "array<array<double>>"))).otherwise(F.from_json(raw, "array<double>"))
+def _numbers(items: str) -> Column:
+    """JSON texts of numbers or of lists of numbers as one flat ``array<double>``; a null keeps its place."""
 
+    def parts(text: Column) -> Column:
+        cells = F.filter(F.split(F.regexp_replace(text, r'[\[\]"\s]', ""), ","), lambda c: c != "")
+        return F.coalesce(F.transform(cells, lambda c: c.try_cast("double")), F.array(F.lit(None).cast("double")))
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read prediction files holding two parallel lists, ``predictions`` and ``ground_truth``.
-
-    This is the layout a single-machine trainer writes: one JSON document
-    per file whose lists may be nested one level (a column of one-element
-    rows), decided per file.  Both lists are flattened and paired by
-    position.  Returns ``source_file, position, ground_truth, prediction``;
-    pairs beyond the shorter list keep a null on the missing side.  A
-    document is one JSON value, so each file is parsed by one task; many
-    files are read in parallel.
+    return F.flatten(F.transform(items, parts))
+
+
+def parse_prediction_files(files: DataFrame) -> DataFrame:
+    """The flat lists ``predictions`` and ``ground_truth`` of every file (path, body), both null in a broken one."""
+    schema = "predictions array<string>, ground_truth array<string>, broken string"
+    parsed = files.select("path", F.from_json("body", schema, {"columnNameOfCorruptRecord": "broken"}).alias("d"))
+    whole = F.col("d.broken").isNull() & F.col("d.predictions").isNotNull() & F.col("d.ground_truth").isNotNull()
+    return parsed.select("path", *[F.when(whole, _numbers(f"d.{c}")).alias(c) for c in ("predictions", "ground_truth")])
+
+
+def pair_predictions(files: DataFrame) -> DataFrame:
+    """The two lists of every prediction file paired by position: path, position, prediction, ground_truth, equal_length.
+
+    Pairs beyond the shorter list keep a null on the missing side.  Broken
+    files give no rows; ``count_prediction_files`` counts them.
     """
-    docs = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("source_file"),
-        F.from_json("value", "struct<predictions: string, ground_truth: string>").alias("d"),
-    )
-    pairs = F.arrays_zip(
-        _number_list("d.ground_truth").alias("ground_truth"),
-        _number_list("d.predictions").alias("prediction"),
+    zipped = F.arrays_zip(F.col("predictions").alias("prediction"), F.col("ground_truth").alias("ground_truth"))
+    equal = (F.size("predictions") == F.size("ground_truth")).alias("equal_length")
+    return parse_prediction_files(files).select("path", equal, F.posexplode(zipped).alias("position", "pair")).select(
+        "path", "position", "pair.prediction", "pair.ground_truth", "equal_length"
     )
-    return docs.select("source_file", F.posexplode(pairs).alias("position", "pair")).select(
-        "source_file", "position", "pair.ground_truth", "pair.prediction"
+
+
+def count_prediction_files(files: DataFrame) -> DataFrame:
+    """One row: how many prediction files there are, how many are skipped as broken and how many have lists of unequal length."""
+    return parse_prediction_files(files).agg(
+        F.count("*").alias("n_files"),
+        F.count_if(F.col("predictions").isNull()).alias("n_skipped"),
+        F.count_if(F.size("predictions") != F.size("ground_truth")).alias("n_unequal_length"),
     )
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Read prediction files holding two parallel lists, as a single-machine trainer writes them.
+
+    Returns ``source_file, position, ground_truth, prediction``, paired as
+    by ``pair_predictions``.  Each file is parsed by one task; many files
+    are read in parallel.
+    """
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("path")
+    files = spark.read.text(path, wholetext=True).select(name, F.col("value").alias("body"))
+    return pair_predictions(files).select(F.col("path").alias("source_file"), "position", "ground_truth", "prediction")

@@ -58,6 +58,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("logged_at", TS),
     ),
     "report_files": _schema(("path", S), ("body", S)),
+    "window_csv_files": _schema(("path", S), ("team_id", L), ("received_at", TS), ("body", S)),
+    "prediction_files": _schema(("path", S), ("body", S)),
     "inference_results": _schema(
         ("run_id", L), ("athlete_id", L), ("anchor", L), ("ground_truth", D), ("prediction", D)
     ),

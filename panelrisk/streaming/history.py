@@ -1,11 +1,10 @@
 """Streaming tracking of each training run's best epoch as loss logs arrive.
 
-A keyed streaming aggregate keeps the newest log per (run, epoch), so a
-restarted run's re-logged epochs replace the earlier ones.  Changed
-epochs go to an idempotent upsert log (one partition per batch id), and
-the per-run best epoch is a small aggregate over the newest entries.
-State is kept in the query checkpoint, so stops and restarts neither
-lose nor double-count logs.
+Each micro-batch is reduced to the newest log of every (run, epoch) and
+stored in a log with one folder per batch, so a replayed batch replaces
+itself.  On reading, the newest entry wins: a restarted run's re-logged
+epochs replace the earlier ones.  No state is kept between batches, so it
+can't grow with the number of runs.
 """
 
 from __future__ import annotations
@@ -25,22 +24,21 @@ def log_stream(spark: SparkSession, landing: str, files_per_trigger: int | None
     return reader.parquet(landing)
 
 
-def newest_per_epoch(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest log of every (run, epoch)."""
+def newest_per_epoch(logs: DataFrame) -> DataFrame:
+    """The newest log of every (run, epoch); results of several batches combine the same way."""
     newest = F.max(F.struct("logged_at", "val_loss"))
-    return stream.groupBy("run_id", "epoch").agg(newest.alias("r")).select(
-        "run_id", "epoch", F.col("r.logged_at").alias("logged_at"), F.col("r.val_loss").alias("val_loss")
-    )
+    return logs.groupBy("run_id", "epoch").agg(newest.alias("r")).select("run_id", "epoch", "r.logged_at", "r.val_loss")
 
 
 def start_best_epoch_stream(
     spark: SparkSession, landing: str, log_path: str, checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
+    """Start (or resume from ``checkpoint``) the stream of loss logs into the log at ``log_path``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
+        newest_per_epoch(batch).write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
 
-    changes = newest_per_epoch(log_stream(spark, landing, files_per_trigger))
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = log_stream(spark, landing, files_per_trigger).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -48,10 +46,7 @@ def start_best_epoch_stream(
 
 def best_epochs(spark: SparkSession, log_path: str) -> DataFrame:
     """Per run: least non-NaN validation loss, first epoch reaching it, last epoch and last log time."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("run_id", "epoch").agg(F.max(F.struct("batch", "logged_at", "val_loss")).alias("r")).select(
-        "run_id", "epoch", F.col("r.logged_at").alias("logged_at"), F.col("r.val_loss").alias("val_loss")
-    )
+    latest = newest_per_epoch(spark.read.parquet(log_path))
     best = F.min(F.when(valid_number("val_loss"), F.struct(F.col("val_loss").alias("v"), F.col("epoch").alias("e"))))
     return latest.groupBy("run_id").agg(
         best.alias("b"), F.max("epoch").alias("last_epoch"), F.max("logged_at").alias("updated_at")

@@ -1,19 +1,14 @@
 """Streaming ingestion of window uploads into the clean window table.
 
-Uploads land as Parquet files in a folder.  A keyed streaming aggregate
-keeps, per (athlete, anchor), the newest upload and the evidence needed
-to reject it (rows tied at that time that disagree), with the same rules
-as batch ingestion.  Its state lives in the query's checkpoint, so a
-stopped and restarted job resumes without losing or double-counting rows.
-
-Each micro-batch's changed pairs are appended to an upsert log, one
-partition per batch id; a batch replayed after a failure rewrites its own
-partition, so the log is idempotent.  The clean table is the newest log
-entry of every pair, keeping only valid rows.
-
-A watermark on the anchor day (401 days) bounds the state: uploads arrive
-at most 400 days after their anchor, so no valid row is ever dropped as
-late, while pairs whose days are long past leave the state store.
+Uploads land as Parquet files in a folder.  Each micro-batch is reduced to
+the newest upload of every (athlete, anchor), with the evidence needed to
+reject it, and stored in a log with one folder per batch.  A batch replayed
+after a failure rewrites its own folder, so stops and restarts neither lose
+nor repeat rows.
+
+The log entries of a pair combine into the same result as one pass over all
+uploads.  No state and no watermark are kept, so a row applies however late
+it arrives, and a mistyped future anchor harms no other row.
 """
 
 from __future__ import annotations
@@ -22,12 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelrisk.operators.uploads import CLEAN_COLUMNS, REASON_LABEL, REASON_METRIC, REASON_TIE, to_window_rows
-from panelrisk.functions.columns import day_start_micros, is_bad_cell
+from panelrisk.operators import uploads as U
 from panelrisk.sources.tables import TRAINING_WINDOWS
 
-LATENESS = "401 days"
-
 
 def upload_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Upload files in ``landing`` as a stream, with the training-window schema."""
@@ -37,39 +29,6 @@ def upload_stream(spark: SparkSession, landing: str, files_per_trigger: int | No
     return reader.parquet(landing)
 
 
-def newest_per_pair(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (athlete, anchor) the newest upload, a tie flag and a rejection reason."""
-    rows = to_window_rows(stream).withColumn("anchor_time", F.timestamp_micros(day_start_micros("anchor")))
-    content = F.struct("team_id", "injury", "metrics", "source_file")
-    agg = rows.withWatermark("anchor_time", LATENESS).groupBy("athlete_id", "anchor", "anchor_time").agg(
-        F.max(F.struct(F.col("loaded_at").alias("ts"), content.alias("row"))).alias("hi"),
-        F.min(F.struct((-F.unix_micros("loaded_at")).alias("ts"), content.alias("row"))).alias("lo"),
-    )
-    tie = ~F.col("hi.row").eqNullSafe(F.col("lo.row"))
-    label = F.col("hi.row.injury")
-    reason = (
-        F.when(tie, F.lit(REASON_TIE))
-        .when(F.exists("hi.row.metrics", is_bad_cell), F.lit(REASON_METRIC))
-        .when(label.isNull() | ~label.isin(0, 1), F.lit(REASON_LABEL))
-    )
-    return agg.select(
-        "athlete_id",
-        F.col("hi.row.team_id").alias("team_id"),
-        "anchor",
-        label.alias("injury"),
-        F.col("hi.row.metrics").alias("metrics"),
-        F.col("hi.ts").alias("loaded_at"),
-        reason.alias("reason"),
-    )
-
-
-def _append_batch(log_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
-
-    return write
-
-
 def start_clean_table_stream(
     spark: SparkSession,
     landing: str,
@@ -78,19 +37,28 @@ def start_clean_table_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start (or resume from ``checkpoint``) the ingestion stream into the upsert log at ``log_path``."""
-    changes = newest_per_pair(upload_stream(spark, landing, files_per_trigger))
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_append_batch(log_path))
+    """Start (or resume from ``checkpoint``) the ingestion stream into the log at ``log_path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        newest = U.newest_uploads(U.to_window_rows(batch))
+        newest.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
+
+    writer = upload_stream(spark, landing, files_per_trigger).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def judged(spark: SparkSession, log_path: str) -> DataFrame:
+    """The newest upload of every pair as of the last committed batch, with a rejection reason."""
+    return U.judge_newest(U.combine_newest(spark.read.parquet(log_path)))
+
+
 def clean_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """The clean window table as of the last committed batch: newest log entry per pair, valid ones only."""
-    log = spark.read.parquet(log_path)
-    latest = log.groupBy("athlete_id", "anchor").agg(F.max(F.struct("batch", *[c for c in log.columns if c not in ("athlete_id", "anchor", "batch")])).alias("r"))
-    return latest.where(F.col("r.reason").isNull()).select(
-        "athlete_id", F.col("r.team_id").alias("team_id"), "anchor", F.col("r.injury").alias("injury"),
-        F.col("r.metrics").alias("metrics"), F.col("r.loaded_at").alias("loaded_at"),
-    ).select(*CLEAN_COLUMNS)
+    """The clean window table as of the last committed batch."""
+    return judged(spark, log_path).where(F.col("reason").isNull()).select(*U.CLEAN_COLUMNS)
+
+
+def quarantine_table(spark: SparkSession, log_path: str) -> DataFrame:
+    """The pairs rejected as of the last committed batch: their newest upload and the reason."""
+    return judged(spark, log_path).where(F.col("reason").isNotNull())

@@ -287,3 +287,10 @@ def test_ensemble_mean_ignores_repeated_scores(spark):
     got = {r["athlete_id"]: r for r in M.ensemble_mean(df.repartition(8)).collect()}
     assert got[7]["n_bags"] == 9 and got[7]["p"] == pytest.approx(sum(0.1 * b for b in range(1, 10)) / 9)
     assert got[8]["n_bags"] == 2 and got[8]["p"] == pytest.approx(0.5) and got[8]["label"] == 1
+
+
+def test_python_strings_in_either_quotes_become_json(spark):
+    values = ["it's", 'say "hi"', "both ' and \"", "back\\slash", "end\\", "tab\t", "caf\xe9", "\x07", "x" * 5000, "None, True", ""]
+    text = repr([{"v": v} for v in values])
+    row = spark.createDataFrame([(text,)], "a string").select(RP.python_literal_to_json("a").alias("a")).first()
+    assert json.loads(row["a"]) == [{"v": v} for v in values]

@@ -39,6 +39,7 @@ KEYS = {
         "calibration_bins": ["exp_id", "split", "bin"],
         "experiment_summary": ["split"],
         "score_coverage": ["exp_id", "split"],
+        "holdout_scores_by_team": ["exp_id", "team_id"],
     },
     "logs": {
         "fit_history_resolved": ["run_id", "epoch"],
