@@ -32,19 +32,38 @@ def fit(x: np.ndarray, y: np.ndarray, depth: int, trees: int, step: float, bins:
     rng = np.random.default_rng(seed)
     edges = np.quantile(x, np.linspace(0, 1, bins + 1)[1:-1], axis=0)
     codes = np.stack([np.searchsorted(edges[:, k], x[:, k], "left") for k in range(d)], axis=1)
-    cell = (codes + bins * np.arange(d)).astype(np.int64)
+    by_column = np.ascontiguousarray(codes.T)
+
+    def histograms(rows: np.ndarray | slice, columns: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+        """Running sums of ``weights`` (None: of rows) over the bins of each of ``columns``."""
+        out = np.zeros((d, bins))
+        for k in columns:
+            out[k] = np.bincount(by_column[k][rows], weights, bins)
+        return out.cumsum(axis=1)
+
     columns, cuts, leaves = np.zeros((trees, 2**depth - 1), np.int32), np.full((trees, 2**depth - 1), np.inf), np.zeros((trees, 2**depth))
     gains, odds = np.zeros(d), np.zeros(n)
     for t in range(trees):
         chance = odds if squared else 1 / (1 + np.exp(-odds))
         slope, curve = y - chance, np.ones(n) if squared else chance * (1 - chance)
         left_out = rng.random(d) >= share
+        used = np.flatnonzero(~left_out)
+        used = used if len(used) else np.arange(1)
         node = np.zeros(n, np.int64)
+        g = h = None
         for level in range(depth):
             width = 2**level
-            place = (cell + (node * d * bins)[:, None]).ravel()
-            g, h = (np.bincount(place, np.repeat(v, d), width * d * bins).reshape(width, d, bins).cumsum(axis=2) for v in (slope, curve))
-            whole_g, whole_h = g[:, :1, -1:], h[:, :1, -1:]
+            above_g, above_h = g, h
+            g, h = np.zeros((2, width, d, bins))
+            sizes = np.bincount(node, minlength=width)
+            for small in range(width) if level == 0 else (2 * k + (sizes[2 * k + 1] < sizes[2 * k]) for k in range(width // 2)):
+                rows = np.flatnonzero(node == small) if level else slice(None)
+                g[small] = histograms(rows, used, slope[rows])
+                h[small] = histograms(rows, used, None if squared else curve[rows])
+                if level:
+                    # The larger of two siblings is what the smaller one leaves of their parent.
+                    g[small ^ 1], h[small ^ 1] = above_g[small // 2] - g[small], above_h[small // 2] - h[small]
+            whole_g, whole_h = g[:, used[:1], -1:], h[:, used[:1], -1:]
             gain = g**2 / (h + ridge) + (whole_g - g) ** 2 / (whole_h - h + ridge) - whole_g**2 / (whole_h + ridge)
             gain[:, left_out] = 0
             best = gain[:, :, :-1].reshape(width, -1).argmax(axis=1)

@@ -62,8 +62,10 @@ def _csv_schema(spec: PanelSpec) -> T.StructType:
 def read_windows_csv(spark: SparkSession, path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Read wide window CSV files into the window-table layout.
 
-    Columns are taken by position (the header is checked for its column
-    count only), so repeated or dotted header names cannot clash.  The
+    Columns are taken by position and the header line is skipped, so repeated
+    or dotted header names cannot clash; a broken line ends the read with an
+    error.  ``operators.csv_uploads`` matches columns by name instead and
+    quarantines broken lines.  The
     result has the training-window columns: ``team_id`` is null (the CSV
     carries none), ``loaded_at`` is the file's modification time and
     ``source_file`` its name, so the cleaning jobs can resolve re-sent rows
