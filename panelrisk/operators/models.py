@@ -24,7 +24,7 @@ from panelrisk.operators.metrics import fit_platt
 
 @dataclass(frozen=True)
 class EnsembleSettings:
-    """Bagging and boosting settings; defaults follow the original training job.
+    """Bagging and boosting settings; 256 or 512 trees in each of nine bags by default.
 
     A bag larger than ``most_rows`` (many eligible athletes) is fitted on about that many of its rows.
     """
