@@ -31,15 +31,16 @@ def parse_window_files(files: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Data
     names = csv_header(spec)
     lines = F.split(F.regexp_replace("body", r"[\r\n]+$", ""), r"\r?\n")
     split = files.select("path", "team_id", F.col("received_at").alias("loaded_at"), lines.alias("lines"))
-    header = F.split(F.get("lines", F.lit(0)), ",")
-    known = F.coalesce(F.array_sort(header) == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
-    places = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position(header, n).cast("int") - 1)
+    split = split.withColumn("header", F.split(F.get("lines", F.lit(0)), ","))
+    known = F.coalesce(F.array_sort("header") == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
+    places = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position("header", n).cast("int") - 1)
     rows = split.select(
         "path", "team_id", "loaded_at", known.alias("known"), places.alias("places"),
         F.posexplode_outer(F.when(known, F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))).alias("line", "text"),
     ).where("not known or line is not null")
-    cells = F.split("text", ",")
-    rows = rows.withColumn("cells", F.when(F.size(cells) == len(names), F.transform("places", lambda p: F.get(cells, p))))
+    # Split in a step of its own, so that a line is split once and not once per cell.
+    rows = rows.withColumn("cells", F.split("text", ","))
+    rows = rows.withColumn("cells", F.when(F.size("cells") == len(names), F.transform("places", lambda p: F.get("cells", p))))
 
     def whole(place: int) -> Column:
         cell = F.get("cells", F.lit(place))
