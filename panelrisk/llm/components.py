@@ -5,36 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.llm.tables import BROADCAST_ROWS
 from panelrisk.session import cut_lineage
 
 
-def _least_neighbour(edges: DataFrame) -> DataFrame:
-    """``edges`` (u, v) with m, the smallest of u and all its v."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return edges.join(least, "u").withColumn("m", F.least("u", "m"))
+def renamed(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by their component, where (node, component) has one."""
+    named = rows.join(components.toDF(column, "component_"), column, "left")
+    return named.withColumn(column, F.coalesce("component_", column)).drop("component_")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Return (node, component), the smallest node reachable, for every node of ``edges`` (a, b).
-
-    Alternates two steps until nothing changes: each node links its larger neighbours to its
-    smallest one, then its smaller neighbours and itself to the smallest.  The number of passes
-    grows with the logarithm of the nodes; edges never leave the executors, and a hub's neighbours
-    are never gathered in one place.  Self links and repeated edges are allowed; a node that only
-    links to itself is left out.
+    """Return (node, component) for every node of ``edges`` (a, b); a component is named by one of its nodes.
+
+    Each pass replaces every node by the first one among itself and its neighbours, and keeps the edges
+    that still join different nodes.  The first pass orders nodes by value, which settles stars around
+    their smallest node at once; later ones order them by a new hash each, so that the expected number of
+    passes grows with the logarithm of the nodes.  Edges never leave the executors, and a hub's
+    neighbours are combined before they are shuffled.  Self links and repeated edges are allowed; a
+    node that only links to itself is left out.
     """
-    now = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = None
+    passes: list[DataFrame] = []
     while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                now.select(F.col("v").alias("node"), F.col("v").alias("component"))
-            ).distinct()
-        before = state
-        both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _least_neighbour(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        small = _least_neighbour(large)
-        now = cut_lineage(
-            small.select("u", F.col("m").alias("v")).union(small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct()
-        )
+        edges = cut_lineage(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        left = edges.count()
+        if not left:
+            break
+        order = (lambda node: F.xxhash64(node, F.lit(len(passes)))) if passes else F.col
+        ends = edges.select(F.inline(F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("next")) for x, y in ("ab", "ba")))))
+        first = ends.groupBy("node").agg(F.min_by("next", order("next")).alias("next"))
+        first = cut_lineage(first.select("node", F.when(order("next") < order("node"), F.col("next")).otherwise(F.col("node")).alias("component")))
+        passes.append(F.broadcast(first) if 2 * left <= BROADCAST_ROWS else first)
+        edges = renamed(renamed(edges, "a", passes[-1]), "b", passes[-1])
+    if not passes:
+        return edges.toDF("node", "component")
+    nodes = passes[0]
+    for later in passes[1:]:
+        nodes = renamed(nodes, "component", later)
+    return cut_lineage(nodes.select("node", "component"))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.components import connected_components
+from panelrisk.llm.components import connected_components, renamed
 from panelrisk.llm.shingles import mix, shingle_sets
 from panelrisk.llm.tables import read, sized
 from panelrisk.session import cut_lineage
@@ -247,8 +247,7 @@ def _has_room() -> Column:
 
 def _between_components(columns: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
     """Candidate pairs of classes that share a column but no component yet, found block by block."""
-    entries = columns.select("shingle", "set_key").join(sized(cut_lineage(components.toDF("set_key", "component"))), "set_key", "left")
-    entries = entries.withColumn("component", F.coalesce("component", "set_key"))
+    entries = renamed(columns.select("shingle", "set_key", F.col("set_key").alias("component")), "component", components)
     mixed = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = mixed.where("low < high").select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
     part = F.pmod(F.hash("set_key"), "parts")
@@ -306,14 +305,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # for: a pair meets here only where one of the two comes first.  What this misses is found between components.
     small = F.col("n_a") + F.col("n_b") <= 8 * COUNTERS
     near = centred.withColumn("shared", 2 * F.col("shared")).where(small | _has_room())
-    links = cut_lineage(_linked(docs, classes, near.mapInArrow(_plausible, "a long, b long")))
-    components = connected_components(links)
+    links = _linked(docs, classes, near.mapInArrow(_plausible, "a long, b long"))
+    components = sized(connected_components(links))
     rest = _linked(docs, classes, _between_components(columns, classes, components))
-    components = connected_components(links.union(rest))
+    merged = sized(connected_components(renamed(renamed(rest, "a", components), "b", components)))
 
-    placed = rows.join(sized(cut_lineage(components.toDF("set_key", "component"))), "set_key", "left").withColumn(
-        "class_key", F.coalesce("component", "set_key")
-    )
+    placed = renamed(renamed(rows.withColumn("class_key", F.col("set_key")), "class_key", components), "class_key", merged)
     least = placed.where("class_key is not null").groupBy("class_key").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("n")).where("n > 1")
     return placed.join(sized(cut_lineage(least.select("class_key", "least_id"))), "class_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"), "class_key", "text_key"
