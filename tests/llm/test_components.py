@@ -15,12 +15,12 @@ def components(spark, edges):
 def test_chains_stars_and_repeats(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(999, i) for i in range(200, 230)] + [(i, 999) for i in range(200, 205)]
-    shuffled = random.Random(3).sample(range(2000, 2040), 40)
+    shuffled = random.Random(3).sample(range(2000, 2900), 900)
     assert components(spark, chain + star + [(5, 5), (7, 8), (7, 8)] + list(zip(shuffled, shuffled[1:]))) == [
         [7, 8],
         list(range(100, 161)),
         [*range(200, 230), 999],
-        list(range(2000, 2040)),
+        list(range(2000, 2900)),
     ]
 
 
