@@ -3,7 +3,7 @@
 A seed is a fixed mask over a run of words: the words under its ones are hashed, the others are
 ignored.  A passage with some words substituted still has runs whose changed words all fall on
 ignored places, so document and benchmark meet in a hash.  Each meeting fixes how the two texts line
-up, and the benchmark item is then compared word by word along that line.
+up, and the benchmark item is then compared word by word along that line and those next to it.
 
 Documents are hashed at every word and the benchmark at every word, so no offset is missed.  The
 benchmark's hashes are broadcast while a count shows that they are few; beyond that the hashes are
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrisk.llm.tables import read, sized
@@ -23,12 +23,18 @@ from panelrisk.session import cut_lineage
 #: Words that count (1) and that are ignored (0).  The masks ignore different places, so that a
 #: single substitution never spoils all of them.
 SEEDS = ("11101101", "11011011")
-#: Words of an item that a document must repeat in place, in hundredths of the item's words.
+#: Words that a document must repeat in place, in hundredths of the item's words or of a passage's.
 SHARE = 70
+#: Repeated words from which a part of an item counts as a passage of it.
+PASSAGE = 13
+#: Words inserted or dropped at one place that do not end a passage.
+SHIFT = 4
 #: Texts with fewer words than a seed spans are not searched for.
 SPAN = max(map(len, SEEDS))
 #: Benchmark hashes up to which they are broadcast.
 BROADCAST_SEEDS = 2_000_000
+#: Benchmark items, with their texts, up to which they are broadcast.
+BROADCAST_ITEMS = 100_000
 
 
 def words(text: Column) -> Column:
@@ -64,26 +70,38 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: int = SHARE
     """Return (text_key, item_id, start, same_words, item_words) for benchmark items found in ``docs``.
 
     ``docs`` needs the column text, ``benchmark`` item_id and text.  An item is found where a document
-    repeats at least ``share`` hundredths of its words in place; ``start`` is the document's word at
-    which the item begins (below 0 if its first words are cut off).  ``text_key`` is xxhash64 of the
-    text, so copies of a document share one row.  Null and empty texts, and texts or items of fewer
-    words than a seed spans, match nothing.  Repeated benchmark rows count once.
+    repeats at least ``share`` hundredths of its words in place, or ``PASSAGE`` words of it so close
+    together that they are ``share`` hundredths of their stretch.  Words inserted or dropped shift the
+    rest of the item by up to ``SHIFT`` words each time.  ``start`` is the document's word at which the
+    item begins (below 0 if its first words are cut off).  ``text_key`` is xxhash64 of the text, so
+    copies of a document share one row.  Null and empty texts, and texts or items of fewer words than a
+    seed spans, match nothing.  Repeated benchmark rows count once.
     """
-    items = cut_lineage(benchmark.select("item_id", "text").distinct())
-    known = cut_lineage(_seeds(items, "item_id", "text").select("seed", "item_id", F.col("text").alias("item"), F.col("at").alias("item_at")))
+    items = cut_lineage(benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", "text").distinct())
+    known = cut_lineage(_seeds(items, "item_key").select("seed", "item_key", F.col("at").alias("item_at")))
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     meetings = _seeds(texts, "text_key").join(sized(known, BROADCAST_SEEDS), "seed")
-    lines = cut_lineage(meetings.select("text_key", "item_id", "item", (F.col("at") - F.col("item_at")).alias("start")).distinct())
+    lines = meetings.groupBy("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("start")).agg(F.min("item_at").alias("first"))
 
-    met = texts.join(sized(cut_lineage(lines.select("text_key").distinct())), "text_key").dropDuplicates(["text_key"])
+    # Lines of an item that lie next to each other are one passage with words inserted or dropped.
+    along = Window.partitionBy("text_key", "item_key").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(along) > SHIFT, F.lit(False)).cast("int")
+    numbered = lines.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
+    passages = numbered.groupBy("text_key", "item_key", "passage").agg(F.min_by("start", F.struct("first", "start")).alias("start"), F.collect_list("start").alias("starts"))
+    passages = cut_lineage(passages.drop("passage"))
 
-    def in_place(tokens: Column) -> Column:
-        same = F.transform(words(F.col("item")), lambda word, i: F.coalesce(F.get(tokens, F.col("start") + i) == word, F.lit(False)))
-        return F.struct(F.size(F.filter(same, lambda x: x)).alias("same_words"), F.size(same).alias("item_words"))
+    met = texts.join(sized(cut_lineage(passages.select("text_key").distinct())), "text_key").dropDuplicates(["text_key"])
+    passages = passages.join(sized(items.withColumnRenamed("text", "item"), BROADCAST_ITEMS), "item_key")
 
-    compared = met.join(lines, "text_key").withColumn("overlap", once(words(F.col("text")), in_place))
-    found = compared.select("text_key", "item_id", "start", "overlap.*")
-    return found.where(100 * F.col("same_words") >= share * F.col("item_words"))
+    def in_place(tokens: Column) -> Column:
+        repeated = lambda word, i: F.exists("starts", lambda start: F.get(tokens, (start + i).cast("int")).eqNullSafe(word))
+        same = F.transform(words(F.col("item")), lambda word, i: F.when(repeated(word, i), i))
+        return F.struct(F.filter(same, lambda i: i.isNotNull()).alias("places"), F.size(same).alias("item_words"))
+
+    compared = met.join(passages, "text_key").withColumn("overlap", once(words(F.col("text")), in_place))
+    found = compared.select("text_key", "item_id", "start", F.size("overlap.places").alias("same_words"), "overlap.item_words", "overlap.places")
+    dense = F.exists(F.transform("places", lambda place, k: F.get("places", k + PASSAGE - 1) - place < 100 * PASSAGE // share), lambda x: F.coalesce(x, F.lit(False)))
+    return found.where((100 * F.col("same_words") >= share * F.col("item_words")) | dense).drop("places")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,23 @@ def test_substituted_passages_are_found(spark):
     assert decontamination.benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_parts_of_items_and_shifted_items_are_found(spark):
+    item = [f"w{k}" for k in range(200)]
+    short, around = item[:20], ["before"] * 7
+    texts = {
+        "part": around + item[40:170] + around,
+        "inserted": around + short[:10] + ["new"] + short[10:],
+        "dropped": around + short[:10] + short[11:],
+        "run": around + item[100:113] + around,
+        "too little": around + item[100:112] + around,
+    }
+    docs = spark.createDataFrame([(name, " ".join(text)) for name, text in texts.items()], "name string, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, bench).join(docs.withColumn("text_key", F.xxhash64("text")), "text_key")
+    rows = {(r.name, r.item_id): (r.start, r.same_words) for r in found.collect()}
+    assert rows == {("part", 1): (-33, 130), ("run", 1): (-93, 13)} | {("inserted", k): (7, 20) for k in (1, 2)} | {("dropped", k): (7, 19) for k in (1, 2)}
+
+
 def test_licence_rules(spark):
     mit = licences.SENTENCES
     full = f"Tool\n\n{mit['mit-title']}\n\nCopyright (c) 2020 A. Person\n\n" + (mit["mit-grant"] + "\n\n" + mit["mit-keep"]).replace(" of ", "\n# of ")
