@@ -12,7 +12,7 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 from panelrisk.llm.tables import read, sized
 from panelrisk.session import cut_lineage
 
-#: Words that count (1) and that are ignored (0).  The masks ignore different places, so that a
-#: single substitution never spoils all of them.
-SEEDS = ("11101101", "11011011")
+#: Words that count (1) and that are ignored (0).  However the changed words lie, one of the masks hits
+#: every run of 8 to 15 words of which 70% are kept.  Longer runs consist of such, one of which keeps 70%.
+SEEDS = ("1111", "110101", "10011001", "11100001")
 #: Words that a document must repeat in place, in hundredths of the item's words or of a passage's.
 SHARE = 70
 #: Repeated words from which a part of an item counts as a passage of it.
 PASSAGE = 13
 #: Words inserted or dropped at one place that do not end a passage.
 SHIFT = 4
-#: Texts with fewer words than a seed spans are not searched for.
+#: Items of fewer words are searched for as a whole, without changed words.
 SPAN = max(map(len, SEEDS))
 #: Benchmark hashes up to which they are broadcast.
 BROADCAST_SEEDS = 2_000_000
@@ -47,23 +47,20 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def seed_hashes(tokens: Column) -> Column:
-    """The hashes of all seeds at the first word, then of all seeds at the second, and so on."""
+def seed_hashes(tokens: Column, seeds: Sequence[str] = SEEDS) -> Column:
+    """The hashes of all seeds at the first word, then of all seeds at the second, and so on; null where a seed does not fit."""
 
     def at(codes: Column, i: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(k), *(F.get(codes, i + j) for j, bit in enumerate(seed) if bit == "1")) for k, seed in enumerate(SEEDS)))
+        hashes = (F.xxhash64(F.lit(int(seed, 2)), *(F.get(codes, i + j) for j, bit in enumerate(seed) if bit == "1")) for seed in seeds)
+        return F.array(*(F.when(F.get(codes, i + len(seed) - 1).isNotNull(), code) for seed, code in zip(seeds, hashes)))
 
-    def everywhere(codes: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(codes) - SPAN)
-        return F.when(F.size(codes) >= SPAN, F.flatten(F.transform(places, lambda i: at(codes, i)))).otherwise(F.array().cast("array<long>"))
+    return once(F.transform(tokens, lambda word: F.xxhash64(word)), lambda codes: F.flatten(F.transform(codes, lambda _, i: at(codes, i))))
 
-    return once(F.transform(tokens, lambda word: F.xxhash64(word)), everywhere)
 
-
-def _seeds(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row (``keep``, at, seed) for each place and seed of ``texts`` (text, ...)."""
-    hashes = texts.select(*keep, F.posexplode(seed_hashes(words(F.col("text")))).alias("at", "seed"))
-    return hashes.withColumn("at", F.floor(F.col("at") / len(SEEDS)))
+def _seeds(texts: DataFrame, key: str, seeds: Sequence[str] = SEEDS) -> DataFrame:
+    """One row (``key``, at, seed) for each place and seed of ``texts`` (text, ...)."""
+    hashes = texts.select(key, F.posexplode(seed_hashes(words(F.col("text")), seeds)).alias("at", "seed"))
+    return hashes.where("seed IS NOT NULL").withColumn("at", F.floor(F.col("at") / len(seeds)))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: int = SHARE) -> DataFrame:
@@ -74,13 +71,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: int = SHARE
     together that they are ``share`` hundredths of their stretch.  Words inserted or dropped shift the
     rest of the item by up to ``SHIFT`` words each time.  ``start`` is the document's word at which the
     item begins (below 0 if its first words are cut off).  ``text_key`` is xxhash64 of the text, so
-    copies of a document share one row.  Null and empty texts, and texts or items of fewer words than a
-    seed spans, match nothing.  Repeated benchmark rows count once.
+    copies of a document share one row.  Items of fewer than ``SPAN`` words must be repeated as a whole.
+    Null and empty texts match nothing.  Repeated benchmark rows count once.
     """
     items = cut_lineage(benchmark.select(F.xxhash64("item_id", "text").alias("item_key"), "item_id", "text").distinct())
-    known = cut_lineage(_seeds(items, "item_key").select("seed", "item_key", F.col("at").alias("item_at")))
+    n_words = F.size(words(F.col("text")))
+    short = {n: "1" * n for (n,) in items.select(n_words).where((n_words > 0) & (n_words < SPAN)).distinct().collect()}
+    known = _seeds(items.where(n_words >= SPAN), "item_key")
+    for n, whole in short.items():
+        known = known.union(_seeds(items.where(n_words == n), "item_key", [whole]))
+    known = cut_lineage(known.select("seed", "item_key", F.col("at").alias("item_at")))
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    meetings = _seeds(texts, "text_key").join(sized(known, BROADCAST_SEEDS), "seed")
+    meetings = _seeds(texts, "text_key", list(dict.fromkeys([*SEEDS, *short.values()]))).join(sized(known, BROADCAST_SEEDS), "seed")
     lines = meetings.groupBy("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("start")).agg(F.min("item_at").alias("first"))
 
     # Lines of an item that lie next to each other are one passage with words inserted or dropped.

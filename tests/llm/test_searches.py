@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 
@@ -64,6 +65,22 @@ def test_parts_of_items_and_shifted_items_are_found(spark):
     assert rows == {("part", 1): (-33, 130), ("run", 1): (-93, 13)} | {("inserted", k): (7, 20) for k in (1, 2)} | {("dropped", k): (7, 19) for k in (1, 2)}
 
 
+def test_seeds_hit_every_allowed_change():
+    for n in range(decontamination.SPAN, 2 * decontamination.SPAN):
+        for changed in itertools.combinations(range(n), n * (100 - decontamination.SHARE) // 100):
+            kept = [i not in changed for i in range(n)]
+            assert any(all(kept[i + j] for j, bit in enumerate(seed) if bit == "1") for seed in decontamination.SEEDS for i in range(n - len(seed) + 1)), changed
+
+
+def test_regular_changes_and_short_items_are_found(spark):
+    item = [f"w{k}" for k in range(40)]
+    texts = [" ".join("new" if k % 4 == 3 else word for k, word in enumerate(item)), "so what is the answer then", "what is an answer", "tail of a text: w38 w39"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "What is the answer?"), (3, "the answer then")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, bench).join(docs.withColumn("text_key", F.xxhash64("text")), "text_key")
+    assert {(r.doc_id, r.item_id, r.start, r.same_words) for r in found.collect()} == {(0, 1, 0, 30), (1, 2, 1, 4), (1, 3, 3, 3)}
+
+
 def test_licence_rules(spark):
     mit = licences.SENTENCES
     full = f"Tool\n\n{mit['mit-title']}\n\nCopyright (c) 2020 A. Person\n\n" + (mit["mit-grant"] + "\n\n" + mit["mit-keep"]).replace(" of ", "\n# of ")
