@@ -91,6 +91,31 @@ def test_licence_rules(spark):
     assert found == [[], [], ["MIT"], ["MIT", "CC-BY-NC-4.0"], ["BSD-2-Clause"], [], ["Apache-2.0"]]
 
 
+def test_common_licences():
+    known = licences.SENTENCES
+    bsd = [known["bsd-grant"], "1. " + known["bsd-source"], "2. " + known["bsd-binary"], "3. " + known["bsd-names"].format("Example Inc.", "its contributors")]
+    free = "is free software; you can redistribute it and/or\n * modify it under the terms of the GNU"
+    foundation = "as published by the Free Software Foundation; either\n * version"
+    texts = {
+        "\n".join(bsd): ["BSD-3-Clause"],
+        f"/* This library {free} Lesser General Public\n * License {foundation} 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+        f"Example Tool {free} Affero General Public License {foundation} 3 of the License, or (at your option) any later version.": ["AGPL-3.0-or-later"],
+        f"This program {free} General Public License {foundation} 2 of the License, or (at your option) any later version.": ["GPL-2.0-or-later"],
+        f"This program {free} General Public License version 2 as published by the Free Software Foundation.": ["GPL-2.0-only"],
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n": ["GPL-3.0-only"],
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy": ["MPL-2.0"],
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at": ["EPL-2.0"],
+        known["unlicense"]: ["Unlicense"],
+        known["zlib-grant"]: ["Zlib"],
+        "To the extent possible under law, A. Person has waived all copyright and related or neighboring rights to Tool.": ["CC0-1.0"],
+        "This project is licensed under the GNU General Public License v3 or later.": ["GPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nimport os": ["GPL-2.0-only", "MIT"],
+        "This is free of charge. Software is free software, they say.": [],
+    }
+    assert {text: licences.licences_of(licences.sentence_ids(text)) for text in texts} == texts
+
+
 def test_articles_of_new_pages():
     field = main_text.model()
     right = blocks = 0
