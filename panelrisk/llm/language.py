@@ -27,7 +27,7 @@ from panelrisk.session import cut_lineage
 
 #: Words labelled together.
 STRETCH = 64
-#: Documents of each language that the field learns from, about.
+#: Distinct texts of each language that the field learns from, about.
 TRAINING_ROWS = 400
 #: Buckets that features are hashed to.
 BUCKETS = 1 << 15
@@ -68,12 +68,14 @@ def spliced(sample: pd.DataFrame, languages: list[str], seed: int = 11) -> tuple
 
 
 def fit(labelled: DataFrame) -> tuple[list[str], crf.Model | None]:
-    """Learn from ``labelled`` (text, lang) documents; about as many of each language."""
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    rates = known.groupBy("lang").agg((TRAINING_ROWS / F.count("*")).alias("rate"))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = known.join(sized(cut_lineage(rates)), "lang").where(draw <= F.col("rate")).select("lang", "text")
-    sample = sample.toPandas().sort_values(["lang", "text"])
+    """Learn from ``labelled`` (text, lang) documents; about as many distinct texts of each language."""
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("text_key"), "text")
+    keys = cut_lineage(known.select("lang", "text_key").distinct())
+    rates = keys.groupBy("lang").agg((TRAINING_ROWS / F.count("*")).alias("rate"))
+    draw = F.shiftrightunsigned("text_key", 11) / float(1 << 53)
+    drawn = cut_lineage(keys.join(sized(cut_lineage(rates)), "lang").where(draw <= F.col("rate")).select("lang", "text_key"))
+    sample = known.join(sized(drawn), ["lang", "text_key"]).groupBy("lang", "text_key").agg(F.first("text").alias("text"))
+    sample = sample.select("lang", "text").toPandas().sort_values(["lang", "text"])
     languages = sorted(sample["lang"].unique())
     if len(languages) < 2:
         return languages, None

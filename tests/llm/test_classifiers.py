@@ -60,6 +60,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.label_languages(new, known.limit(0)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_other_texts(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(language, "spliced", lambda sample, languages: learnt.append(sample) or (None, None))
+    monkeypatch.setattr(crf, "fit", lambda *_: None)
+    texts = spark.range(300).selectExpr("explode(array('aa', 'bb')) AS lang", "concat(lang, ' text ', id) AS text")
+    copies = spark.range(100_000).selectExpr("'aa' AS lang", "'aa text 0' AS text")
+    assert language.fit(texts.union(copies))[0] == ["aa", "bb"]
+    assert learnt[0].groupby("lang")["text"].agg(["size", "nunique"]).values.tolist() == [[300, 300], [300, 300]]
+
+
 def test_forward_backward_and_viterbi_equal_enumeration():
     import itertools
 
