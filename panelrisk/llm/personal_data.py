@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and international phone numbers follow strict patterns
 and are always reported.  Other personal data has no fixed form: access keys and passwords
-(``secret``), identity and account numbers (``number``), addresses spelt out to hide them
+(``secret``), identity, account and national phone numbers (``number``), addresses spelt out to hide them
 (``spelt``).  For these, generous generators propose spans, which may overlap.  Gradient-boosted trees
 judge each by its format and by the words before it, and a threshold per kind, calibrated for
 precision on examples kept apart, selects the spans to report.
@@ -41,7 +41,10 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){13,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]++")
 _TOKEN = re.compile(r"[A-Za-z0-9_+/=]*+")
-_GROUPS = re.compile(r"(?:[ ./-]?[0-9]++)*+")
+_GROUPS = re.compile(r"(?:\)?[ ./-]?[0-9]++)*+")
+_ASSIGNED = re.compile(r"[=:]")
+_SECRET_NAME = re.compile(r"(?:passwords?|passwd|passphrase|pwd|secret|token|credentials?|(?:api|access|private|secret).?key)[\"']?\s*$", re.I)
+_SECRET_VALUE = re.compile(r"[ \t]*[\"']?([^\s\"'<>]*[^\s\"'<>.,;:!?)\]}])")
 _SPELT = re.compile(r"(?<![a-z0-9])[a-z0-9]{1,40} ?[\[(]?at[\])]? ?[a-z0-9]{1,40} ?[\[(]?dot[\])]? ?[a-z]{2,10}\b", re.I)
 _TOKEN_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/="
 
@@ -93,20 +96,26 @@ def base_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[Span]:
     """Generous proposals for the learnt kinds; they may overlap each other."""
+    named, named_end = {}, 0
+    for m in _ASSIGNED.finditer(text):
+        if m.start() >= named_end and _SECRET_NAME.search(text, max(0, m.start() - CONTEXT), m.start()) and (value := _SECRET_VALUE.match(text, m.end())) and len(value[1]) >= 4:
+            named[value.start(1)] = named_end = value.end(1)
+            yield *value.span(1), "secret"
     token_end = group_end = 0
     for m in _DIGIT.finditer(text):
         if m.start() >= token_end:
-            before = text[max(token_end, m.start() - 256) : m.start()]
+            before = text[token_end : m.start()]
             start = m.start() - len(before) + len(before.rstrip(_TOKEN_CHARACTERS))
             token_end = _TOKEN.match(text, m.start()).end()
             token = text[start:token_end]
             start += token.find("=") + 1 if 0 <= token.find("=") < len(token) - 8 else 0
-            if 10 <= token_end - start <= 256:
+            if token_end - start >= 10 and named.get(start, 0) < token_end:
                 yield start, token_end, "secret"
         if m.start() >= group_end:
             group_end = _GROUPS.match(text, m.start()).end()
-            if 7 <= group_end - m.start() <= 40:
-                yield m.start(), group_end, "number"
+            start = m.start() - (text[m.start() - 1 : m.start()] == "(" and ")" in text[m.start() : group_end])
+            if group_end - start >= 7:
+                yield start, group_end, "number"
     if "dot" in text or "DOT" in text:
         for m in _SPELT.finditer(text):
             yield m.start(), m.end(), "spelt"
@@ -131,11 +140,12 @@ def features(text: str, span: Span) -> list[float]:
         value.count(".") + value.count("/"),
         value.count("[") + value.count("("),
         float(before.rstrip()[-1:] in ("=", ":", '"', "'")),
+        float(before[-1:] in ("=", '"', "'")),
         *(float(bool(cue.search(before))) for cue in _CUES),
     ]
 
 
-def examples(seed: int = 7, n: int = 2400) -> list[tuple[str, Span, int]]:
+def examples(seed: int = 7, n: int = 4800) -> list[tuple[str, Span, int]]:
     """Invented sentences with one candidate each and whether it is personal data (1) or not (0)."""
     rng = random.Random(seed)
     pick = lambda letters, k: "".join(rng.choice(letters) for _ in range(k))
@@ -144,10 +154,21 @@ def examples(seed: int = 7, n: int = 2400) -> list[tuple[str, Span, int]]:
     makers = {
         ("secret", 1): lambda: rng.choice(
             [f'token = "{pick(hexes, 40)}"', f"password={pick(hexes, 18)}", "AKIA" + pick(upper, 16), f"api_key: {pick(hexes + upper, rng.randint(16, 48))}", f"secret {pick(hexes + 'XYZ', 24)}"]
+            + [f"{name}{pick(letters, rng.randint(8, 24))}" for name in ("password=", "password: ", 'token: "', "secret=") for letters in ("abcdefghijklmnopqrstuvwxyz", upper[:26] + "abcdefghijklmnopqrstuvwxyz!$%")]
+            + [f"{name}{pick(hexes + upper, rng.randint(200, 2000))}" for name in ("token: ", "access_token=")]
         ),
-        ("secret", 0): lambda: rng.choice([f"commit {pick(hexes, 40)}", f"model {pick('abcdefgh', 9)}{pick(digits, 2)}", f"sha256 {pick(hexes, 64)}", f"order {pick(digits, 12)}", f"page_{pick('abcdef', 6)}_{pick(digits, 3)}"]),
-        ("number", 1): lambda: rng.choice(["ssn ", "social security number ", "passport ", "account ", "tax id "]) + number(rng.choice(["3-2-4", "9", "3 3 3", "4 4 4", "2-7"])),
-        ("number", 0): lambda: rng.choice(["on ", "order ", "isbn ", "version ", "total ", "from "]) + number(rng.choice(["4-2-2", "2.2.4", "9", "3-1-4-4", "8", "4 4 4", "2/2/4"])),
+        ("secret", 0): lambda: rng.choice(
+            [f"commit {pick(hexes, 40)}", f"model {pick('abcdefgh', 9)}{pick(digits, 2)}", f"sha256 {pick(hexes, 64)}", f"order {pick(digits, 12)}", f"page_{pick('abcdef', 6)}_{pick(digits, 3)}"]
+            + [f"{name}: {pick('aeioulnrst', rng.randint(4, 7))}" for name in ("password", "token", "secret")] + [f"image/png;base64,{pick(hexes + upper, rng.randint(200, 2000))}"]
+        ),
+        ("number", 1): lambda: rng.choice(
+            [
+                rng.choice(["ssn ", "social security number ", "passport ", "account ", "tax id "]) + number(rng.choice(["3-2-4", "9", "3 3 3", "4 4 4", "2-7", "9 9 9 9 9", "4 4 4 4 4 4 4 4 4"])),
+                rng.choice(["call ", "phone ", "tel ", "phone: ", "mobile ", "fax "]) + rng.choice(["", "0"]) + number(rng.choice(["3-3-4", "3 3 4", "3.3.4", "2 4 4", "3 7", "3/7", "9"])),
+                rng.choice(["call ", "phone ", "", "or "]) + number(rng.choice(["(3) 3-4", "(3)3-4", "(3) 3 4", "(4) 6"])),
+            ]
+        ),
+        ("number", 0): lambda: rng.choice(["on ", "order ", "isbn ", "version ", "total ", "from "]) + number(rng.choice(["4-2-2", "2.2.4", "9", "3-1-4-4", "8", "4 4 4", "2/2/4", "1 1 2 2 1 1 2 2 1 1 2 2 1 1 2 2 1 1 2", "4 4 4 4 4 4 4 4 4"])),
         ("spelt", 1): lambda: rng.choice(["write to ", "contact ", "mail "]) + rng.choice(["{} at {} dot {}", "{} [at] {} [dot] {}", "{}(at){}(dot){}"]).format(pick("abcdefgh", 6), pick("mnopqrst", 7), rng.choice(["com", "org", "net"])),
         ("spelt", 0): lambda: "looked " + f"{pick('abcdefgh', 5)} at {rng.choice(['the', 'a', 'every'])} dot {rng.choice(['on', 'in', 'that'])}",
     }

@@ -42,9 +42,21 @@ def test_trees_select_secrets_and_leave_other_numbers():
     assert kinds("plain words, order 20240131 on page 12") == []
 
 
+def test_long_secrets_passwords_of_letters_and_national_phone_numbers():
+    trees, thresholds = P.model()
+    kinds = lambda text: [(k, text[a:b]) for a, b, k in P.all_spans(text, trees, thresholds)[1]]
+    token, accounts = "9f8a7b6c5d4e3f2a1b0c" * 30, " ".join(["123456789"] * 5)
+    assert kinds(f"access_token={token} end") == [("secret", token)]
+    assert kinds("login password=correcthorse now") == [("secret", "correcthorse")]
+    assert kinds(f"account {accounts} ok") == [("number", accounts)]
+    assert kinds("please call (555) 123-4567 today") == [("number", "(555) 123-4567")]
+    assert kinds("tel 030 1234 5678 now") == [("number", "030 1234 5678")]
+    assert kinds("password: the one") == []
+
+
 def test_long_texts_take_linear_time():
     trees, thresholds = P.model()
-    for piece in ("a", "@", "a@", "1", "+1", "1.", "12 ", "x1_"):
+    for piece in ("a", "@", "a@", "1", "+1", "1.", "12 ", "x1_", "token=", "token: "):
         P.all_spans(piece * 100_000, trees, thresholds)
 
 
