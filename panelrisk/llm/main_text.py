@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from panelrisk.llm import crf
 from panelrisk.llm.tables import read
 
-BUCKETS = 1 << 12
-FEATURES = 28
+#: Buckets that features are hashed to; many, as pages are full of names that mean nothing.
+BUCKETS = 1 << 16
 
 #: Elements whose content is never text of the page.
 HIDDEN = {"script", "style", "template", "noscript", "svg", "iframe", "object", "textarea", "select", "title"}
@@ -101,7 +101,7 @@ def blocks(page: str) -> list[Block]:
                     if open_tags[k][0] not in INLINE:
                         break
             words = [w for a in _NAMED.findall(m[3]) for w in re.findall(r"[a-z]+", "".join(a).lower())] if m[3] else []
-            open_tags.append((tag, tuple(f".{w}" for w in words[:8])))
+            open_tags.append((tag, tuple(f".{w}" for w in words)))
         if tag == "a" or links:
             links = any(name == "a" for name, _ in open_tags)
     hear(page[at:])
@@ -115,7 +115,7 @@ def _bucket(name: str) -> int:
 
 
 def block_features(block: Block, before: Block | None) -> list[int]:
-    """Feature buckets of a block, filled up with 0."""
+    """Feature buckets of a block: its text's, and one for every name among its ancestors."""
     text = block.text
     names = [
         f"length{min(9, len(text).bit_length())}",
@@ -127,12 +127,18 @@ def block_features(block: Block, before: Block | None) -> list[int]:
         "any",
         *dict.fromkeys(reversed(block.ancestors)),
     ]
-    known = [_bucket(name) for name in names[:FEATURES]]
-    return known + [0] * (FEATURES - len(known))
+    return [_bucket(name) for name in names]
 
 
-def page_features(page: list[Block]) -> np.ndarray:
-    return np.array([block_features(block, page[i - 1] if i else None) for i, block in enumerate(page)], np.int32)
+def page_features(page: list[Block]) -> list[list[int]]:
+    return [block_features(block, page[i - 1] if i else None) for i, block in enumerate(page)]
+
+
+def page_scores(page: list[Block], field: crf.Model) -> np.ndarray:
+    """Label scores of the blocks, each summed over as many features as it has."""
+    features = page_features(page)
+    begins = np.cumsum([0, *map(len, features[:-1])])
+    return np.add.reduceat(field.weights[[bucket for own in features for bucket in own]], begins)
 
 
 def labelled_pages(seed: int = 3, n: int = 700) -> list[tuple[str, list[str]]]:
@@ -189,10 +195,12 @@ def labelled_pages(seed: int = 3, n: int = 700) -> list[tuple[str, list[str]]]:
 def model() -> crf.Model:
     """The field learnt from the generated pages."""
     pages = [(blocks(page), set(article)) for page, article in labelled_pages()]
-    longest = max(len(page) for page, _ in pages)
-    features, labels = np.zeros((len(pages), longest, FEATURES), np.int32), np.full((len(pages), longest), -1)
+    known = [page_features(page) for page, _ in pages]
+    longest, most = max(map(len, known)), max(len(own) for page in known for own in page)
+    features, labels = np.zeros((len(pages), longest, most), np.int32), np.full((len(pages), longest), -1)
     for i, (page, article) in enumerate(pages):
-        features[i, : len(page)] = page_features(page)
+        for k, own in enumerate(known[i]):
+            features[i, k, : len(own)] = own
         labels[i, : len(page)] = [block.text in article for block in page]
     return crf.fit(features, labels, 2, BUCKETS, passes=8)
 
@@ -202,7 +210,7 @@ def main_text(page: str | None, field: crf.Model) -> str:
     found = blocks(page or "")
     if not found:
         return ""
-    labels = crf.viterbi(crf.emissions(field.weights, page_features(found)), field.transitions)
+    labels = crf.viterbi(page_scores(found, field), field.transitions)
     return "\n".join(block.text for block, label in zip(found, labels) if label)
 
 

@@ -127,6 +127,14 @@ def test_articles_of_new_pages():
     assert right / blocks > 0.97
 
 
+def test_outer_names_count_within_many_wrappers():
+    classes = [" ".join(f"{a}{b}" for b in "abcdefghij") for a in ("flex", "grid", "text", "space")]
+    wrapped = lambda text: "".join(f'<div class="{c}">' for c in classes) + f"<p>{text}</p>" + "</div>" * len(classes)
+    story, reply = "The river rose again last night and reached the old bridge.", "I saw the same thing happen there a few years ago."
+    page = f'<article>{wrapped(story)}{wrapped(story)}</article><section class="comments"><div class="comment">{wrapped(reply)}{wrapped(reply)}</div></section>'
+    assert main_text.main_text(page, main_text.model()) == f"{story}\n{story}"
+
+
 def test_page_markup(spark):
     page = "<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n  <b>two</b> t&eacute;<p>Next &lt;tag&gt; line.<script>var a='</p>';</script></article><footer>&copy; us</footer>"
     rows = spark.createDataFrame([(1, page, 1), (2, None, 1), (3, "", 1), (4, "<" * 50_000, 1), (5, "<div " * 20_000, 1)], "page_id long, html string, text int")
