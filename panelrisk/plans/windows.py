@@ -95,9 +95,9 @@ _storing = threading.Lock()
 
 
 def data_key(spark: SparkSession, base: str) -> str:
-    """The tables folder with a fingerprint of its training windows; changed uploads give another key."""
-    rows = read_table(spark, base, "training_windows")
-    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64("athlete_id", "anchor", "injury", "loaded_at").cast("decimal(38,0)"))).first()
+    """The tables folder with a fingerprint of the files of its training windows; rewritten or added files give another key."""
+    files = read_table(spark, base, "training_windows").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    n, total = files.distinct().agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     return f"{base}:{n}:{total}"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,13 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the output folder and read back, for results that are costly to compute again."""
+    path = f"{output_root(df.sparkSession).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for tables a job writes for itself."""
     base = checkpoint_dir(spark)

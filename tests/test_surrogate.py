@@ -1,42 +1,116 @@
-"""Surrogate regressors on made-up windows."""
+"""Surrogate networks on made-up windows, and the whole model jobs with small ensembles."""
 
 import json
 
 import numpy as np
-import pandas as pd
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from panelrisk.operators import surrogate as S
+from panelrisk.operators import networks, surrogate as S
+from panelrisk.operators.models import EnsembleSettings
+from panelrisk.plans import ensemble, surrogate as jobs, training
 
 
-def sample(part, names):
-    rng = np.random.default_rng(8)
-    x = rng.random((1500, 10))
-    y = np.clip(0.2 + 0.5 * (x[:, 2] > 0.6) * x[:, 5], 0, 1)
-    return pd.DataFrame({"features": list(x), "target": y, part: [names[i % len(names)] for i in range(1500)]})
+def config(name, layer, rate=0.005, size=32):
+    layers = [layer, {"type": "dropout", "rate": 0.1}, {"type": "flatten"}, {"type": "dense", "units": 1, "activation": "sigmoid"}]
+    return S.Config(name, json.dumps(layers), json.dumps({"optimiser": "adam", "learning_rate": rate, "batch_size": size, "clipnorm": "None"}))
 
 
-def config(units, rate, dropout=0.25):
-    layers = [{"type": "lstm", "units": units}, {"type": "dropout", "rate": dropout}, {"type": "flatten"}, {"type": "dense", "units": 1}]
-    return S.params_from_config(json.dumps(layers), json.dumps({"optimiser": "adam", "learning_rate": rate, "batch_size": 32}))
+LSTM = {"type": "lstm", "units": 8, "return_sequences": True}
+GRU = {"type": "gru", "units": 8, "return_sequences": True}
 
 
-def test_distinct_configurations_give_distinct_settings():
-    made = {config(u, r, d) for u in (8, 16, 128) for r in (1e-5, 1e-4, 1e-3) for d in (0.1, 0.25)}
-    assert len(made) == 18
+@pytest.fixture(scope="module")
+def windows(spark):
+    """Made-up windows whose target depends on the last day, in five folds and three splits."""
+    rng = np.random.default_rng(8)
+    x = rng.random((1500, 70))
+    y = np.clip(0.2 + 0.6 * (x[:, 62] > 0.6) * x[:, 65], 0, 1)
+    rows = [(k, i.tolist(), float(t), k % 5, ("train", "train", "validation", "test")[k % 4]) for k, (i, t) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, "id long, features array<double>, target double, fold int, split string").persist()
 
 
-def test_surrogate_beats_the_mean_and_stops_at_its_best(spark):
-    rows = sample("split", ["train", "train", "validation"])
-    model, h = S.fit_surrogate(rows, config(64, 1e-3))
-    assert h["min_val_loss"] == min(h["val_losses"]) < 0.2 * rows["target"].var()
-    assert model.trees == h["best_epoch"] == len(model.leaves)
-    windows = spark.createDataFrame([(x.tolist(), float(t)) for x, t in zip(rows["features"], rows["target"])], "features array<double>, target double")
-    assert S.mse(S.predict(model, windows)) < 0.2 * rows["target"].var()
+def test_surrogate_beats_the_mean_and_keeps_its_best_epoch(spark, windows):
+    network, h = S.fit_surrogate(spark, S.training_sample(windows, ["id"], "split"), config("one", GRU))
+    assert h["min_val_loss"] == min(h["val_losses"]) == h["val_losses"][h["best_epoch"] - 1]
+    variance = windows.agg(F.var_pop("target")).first()[0]
+    assert S.mse(S.predict(network, windows.where("split = 'test'"))) < 0.6 * variance
+    assert S.mse(S.predict(network, windows.where("split = 'validation'"))) == pytest.approx(h["min_val_loss"], rel=1e-5)
 
 
-def test_cross_validation_covers_every_configuration_and_fold(spark):
-    configs = [("slow", config(8, 1e-7)), ("fast", config(8, 1e-3))]
-    found = S.cross_validate(spark, sample("fold", [0, 1, 2, 3, 4]), configs).toPandas()
-    assert sorted(zip(found["config"], found["fold"])) == [(c, f) for c in ("fast", "slow") for f in range(5)]
+def test_fold_losses_equal_single_passes_over_all_windows(spark, windows, monkeypatch):
+    monkeypatch.setattr(S, "PASS_BYTES", 20_000)  # several passes
+    grid = [config("lstm", LSTM), config("gru", GRU), config("slow", GRU, 1e-6), config("wide", GRU, size=256)]
+    found = S.cross_validate(windows, ["id"], grid, rows=700, epochs=2).toPandas()
+    assert sorted(zip(found["config"], found["fold"])) == [(name, f) for name in ("gru", "lstm", "slow", "wide") for f in range(5)]
+    assert found["val_loss"].nunique() == 20  # every setting has an effect, with equal seeds
     mean = found.groupby("config")["val_loss"].mean()
-    assert mean["fast"] < mean["slow"]
+    assert mean["gru"] < mean["slow"]
+
+    sample = S.training_sample(windows, ["id"], "fold", 700)
+    x, y = np.stack(sample["features"]).reshape(-1, 7, 10), sample["target"].to_numpy()
+    held = (sample["fold"] == 3).to_numpy()
+    network, _ = networks.fit(x[~held], y[~held], x[held], y[held], grid[0].layers, grid[0].optimiser, 2, 2)
+    single = S.mse(S.predict(network, windows.where("fold = 3")))
+    assert found[(found["config"] == "lstm") & (found["fold"] == 3)]["val_loss"].item() == pytest.approx(single, rel=1e-4)
+
+
+def test_any_sequence_model_scores_windows(spark, windows):
+    last_day = S.score_sequences(windows.withColumn("prediction", F.lit("old")), lambda: lambda x: x[:, 6, 2], batch=100)
+    assert last_day.where(F.col("prediction") != F.col("features")[62]).count() == 0
+    for wrong in (lambda x: x[:-1, 0, 0], lambda x: np.append(x[:, 0, 0], 1.0), lambda x: x[:, :, 0]):
+        with pytest.raises(PythonException, match="the model returned numbers of shape"):
+            S.score_sequences(windows, lambda: wrong).agg(F.sum("prediction")).collect()
+
+
+@pytest.fixture
+def small_models(monkeypatch):
+    monkeypatch.setattr(ensemble, "SETTINGS", EnsembleSettings(n_bags=2, per_class=64, trees=(12,), step_size=0.2))
+    monkeypatch.setattr(S, "EPOCHS", 2)
+
+
+def test_experiments_are_scored_and_stored(spark, sf001, small_models):
+    rows = {(r.exp, r.split): r for r in ensemble.run_experiments(spark, sf001).collect()}
+    assert set(rows) == {(e, s) for e in range(1, 6) for s in ("test", "validation")}
+    test = training.prepared(spark, sf001).where("split = 'test'").agg(F.count("*"), F.sum("label")).first()
+    assert all((r.n_windows, r.n_pos) == tuple(test) for r in rows.values() if r.split == "test")
+    stored = spark.read.parquet(f"{ensemble.registry(spark, sf001)}/window_scores")
+    assert stored.where("split = 'test'").count() == 5 * 2 * test[0]
+    assert stored.where("p is null or p < 0 or p > 1").count() == 0
+    gains = spark.read.parquet(f"{ensemble.registry(spark, sf001)}/feature_gains").groupBy("exp_id", "bag").agg(F.sum("gain").alias("n")).collect()
+    assert len(gains) == 10 and all(abs(row.n - 1) < 1e-9 for row in gains)
+
+
+def test_distillation_and_final_training(spark, sf001, small_models):
+    data = ensemble.distillation_dataset(spark, sf001)
+    assert data.columns == ["athlete_id", "anchor", "label", "split", "sequence", "target"]
+    windows = training.prepared(spark, sf001)
+    both = data.join(windows.select("athlete_id", "anchor", "features"), ["athlete_id", "anchor"])
+    assert both.where((F.flatten("sequence") == F.col("features")) & F.col("target").between(0, 1)).count() == windows.count() == data.count()
+
+    run = jobs.final_training(spark, sf001).first()
+    assert run.n_train + run.n_validation + run.n_test == windows.count()
+    folder = run.model_path.removesuffix("/model")
+    predictions = spark.read.parquet(f"{folder}/inference_results").where(F.col("run_id") == run.run_id)
+    assert predictions.count() == run.n_test
+    assert predictions.agg(F.avg(F.pow(F.col("prediction") - F.col("ground_truth"), 2))).first()[0] == pytest.approx(run.test_loss)
+    report = json.loads(spark.read.text(f"{folder}/reports", wholetext=True).first()[0])
+    assert len(report["val_losses"]) == run.num_epochs and report["test_loss"] == round(run.test_loss, 6)
+    scored = jobs.predict_surrogate(spark, sf001)
+    assert scored.join(predictions.withColumnRenamed("prediction", "stored"), ["athlete_id", "anchor"]).where(F.abs(F.col("stored") - F.col("prediction")) > 1e-6).count() == 0
+
+
+def test_a_search_leaves_the_final_surrogate_alone(spark, sf001, small_models, monkeypatch):
+    path = jobs.final_training(spark, sf001).first().model_path
+    before = spark.read.parquet(path).collect()
+    grids = {"base": [config("a", GRU), config("b", LSTM)], "fine": [config("c", GRU, 0.02)]}
+    monkeypatch.setattr(jobs, "configs", lambda spark, base, mode: grids[mode])
+    found = jobs.grid_search_surrogate(spark, sf001).collect()
+    assert [len(row.val_losses) for row in found] == [5, 5, 5] and sum(row.chosen for row in found) == 1
+    best = min(found, key=lambda row: (row.mean_val_loss, row.config))
+    assert best.chosen and best.test_loss is not None
+    assert spark.read.parquet(path).collect() == before
+    changed = jobs.final_config(spark, sf001)._replace(optimiser='{"optimiser": "adam"}')
+    monkeypatch.setattr(jobs, "final_config", lambda spark, base: changed)
+    assert jobs.final_training(spark, sf001).first().model_path != path
