@@ -73,3 +73,15 @@ def load_window_files(files: DataFrame, clean_path: str, quarantine_path: str, s
     U.write_snapshot(quarantine.unionByName(picked.where("reason is not null").select(*keys, "reason"), allowMissingColumns=True), quarantine_path)
     clean = picked.where("reason is null").withColumn(spec.label, F.col(spec.label).cast("int"))
     return U.write_snapshot(clean.select(*U.CLEAN_COLUMNS, "n_copies"), clean_path)
+
+
+def windows_in_file_order(files: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The windows that ``load_window_files`` keeps, each with the ``place`` of its line.
+
+    Places order files by arrival, then path, and lines as in the file; of equal winning lines the first counts.
+    """
+    rows = parse_window_files(files, spec).where("reason is null").withColumn("source_file", F.lit(None).cast("string"))
+    keys = [spec.entity, spec.anchor, "loaded_at"]
+    kept = U.judge_newest(U.newest_uploads(rows, spec), spec).where("reason is null").select(*keys, F.col(spec.label).cast("int"), "metrics")
+    places = rows.groupBy(*keys).agg(F.min(F.struct("loaded_at", "path", "line")).alias("place"))
+    return kept.join(places, keys)

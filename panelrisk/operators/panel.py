@@ -97,6 +97,20 @@ def daily_panel(windows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
+def ordered_panel(windows: DataFrame, order: Column, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per (athlete, day) covered by a window: ``athlete_id, t, label`` and the metrics of the window that comes first by ``order``.
+
+    Any orderable value serves, such as a place in a file.  Unlike ``daily_panel`` it looks at every
+    window of a day; partial aggregation keeps one of them per task.
+    """
+    placed = windows.select(spec.entity, spec.anchor, spec.label, "metrics", order.alias("place"))
+    days = F.transform(F.sequence(F.lit(0), F.lit(spec.window - 1)), lambda k: F.struct(k.alias("k"), _day_slice(F.col("metrics"), k, len(spec.metrics)).alias("values")))
+    day = placed.select(spec.entity, spec.anchor, "place", F.col(spec.label).alias("label"), F.inline(days))
+    first = F.min_by(F.struct("label", "values"), F.struct("place", spec.anchor)).alias("first")
+    found = day.groupBy(spec.entity, (F.col(spec.anchor) - spec.window + F.col("k")).alias("t")).agg(first)
+    return found.select(spec.entity, "t", "first.label", *metric_columns("first.values", spec))
+
+
 def panel_gaps(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each maximal run of missing days strictly inside an athlete's first and last day."""
     nxt = F.lead("t", 1).over(Window.partitionBy(spec.entity).orderBy("t"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.operators.panel import build_windows
+from panelrisk.operators.splits import holdout_entities
 from panelrisk.spec import DEFAULT_SPEC, PanelSpec
 
 CONSTANT_STD = 0.01
@@ -148,6 +149,25 @@ def minmax_scale(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, bounds: DataF
     return apply_minmax(panel, bounds, spec)
 
 
+def _whole_days(panel: DataFrame, spec: PanelSpec) -> DataFrame:
+    return panel.where(reduce(lambda a, b: a & b, [F.col(m).isNotNull() for m in spec.metrics]))
+
+
+def scaled_windows(z: DataFrame, bounds: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """7-day windows from z-scored days and stored ``bounds``; values beyond the bounds lie outside 0 to 1."""
+    return build_windows(_whole_days(apply_minmax(z, bounds, spec), spec), spec)
+
+
+def fit_bounds(z: DataFrame, n_test: int = 10, spec: PanelSpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame]:
+    """The athletes of z-scored days with their ``split``, and the min-max bounds over the days of training athletes.
+
+    Only athletes with a complete window count; the ``n_test`` greatest ids are test.  The bounds are one row, or none without training athletes.
+    """
+    athletes = holdout_entities(build_windows(_whole_days(z, spec), spec).select(spec.entity).distinct(), n_test, spec.entity)
+    bounds = minmax_bounds(z.join(athletes.where(F.col("split") == "train"), spec.entity, "left_semi"), spec)
+    return athletes, bounds.where(F.col(f"{spec.metrics[0]}_lo").isNotNull())
+
+
 def normalise_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, on_missing: str = "drop") -> DataFrame:
     """Z-score each athlete against its healthy days, then min-max every metric globally.
 
@@ -177,9 +197,7 @@ def normalise_panel(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, on_missing
 
 def normalise_windows(panel: DataFrame, spec: PanelSpec = DEFAULT_SPEC, on_missing: str = "drop") -> DataFrame:
     """Normalised 7-day windows: z-score, min-max, drop days with a null metric, re-window."""
-    scaled = normalise_panel(panel, spec, on_missing)
-    present = scaled.where(reduce(lambda a, b: a & b, [F.col(m).isNotNull() for m in spec.metrics]))
-    return build_windows(present, spec)
+    return build_windows(_whole_days(normalise_panel(panel, spec, on_missing), spec), spec)
 
 
 def thin_baselines(panel: DataFrame, windows: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrisk.operators import scaling as S
 from panelrisk.operators import splits as SP
 from panelrisk.plans import windows as W
-from panelrisk.session import folder_key, output_root
+from panelrisk.session import folder_key, output_root, stored_table
 
 SEED = 42
 HOLDOUT = 10
@@ -35,6 +36,26 @@ def prepare_training_data(spark: SparkSession, base: str) -> DataFrame:
     return write_prepared(df, f"{folder.rstrip('/')}/prepared/{folder_key(base)}")
 
 
+def scaler_path(spark: SparkSession, base: str) -> str:
+    """Where the bounds fitted on training athletes are stored."""
+    return f"{output_root(spark).rstrip('/')}/scalers/{folder_key(W.data_key(spark, base))}"
+
+
+def leak_free_training_data(spark: SparkSession, base: str) -> DataFrame:
+    """Prepared windows whose scaling has only seen training athletes.
+
+    Every athlete is scaled against their own healthy days as before; the bounds that map all metrics
+    to 0 to 1 come from training athletes alone and are stored for later uploads
+    (``scaling.scaled_windows``).  Without training athletes there is no result.
+    """
+    z = stored_table(S.zscore_by_entity(W.core_panel(spark, base)), "zscores")
+    athletes, bounds = S.fit_bounds(z, HOLDOUT)
+    bounds.coalesce(1).write.mode("overwrite").parquet(scaler_path(spark, base))
+    stored = spark.read.schema(bounds.schema).parquet(scaler_path(spark, base))
+    windows = S.scaled_windows(z, stored).join(athletes, "athlete_id")
+    return windows.select("athlete_id", "anchor", F.col("injury").alias("label"), "split", F.col("metrics").alias("features"))
+
+
 def holdout_entities(spark: SparkSession, base: str) -> DataFrame:
     win = W.resolved(spark, base).select("athlete_id", "anchor", "injury")
     return SP.holdout_entities(win, HOLDOUT)

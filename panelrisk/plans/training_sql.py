@@ -6,7 +6,7 @@ Random choices use the same seeded MD5 hash as the Spark code: the first
 
 from __future__ import annotations
 
-from panelrisk.plans.windows_sql import NORMALISED_PANEL_CTE, RESOLVED_WINDOWS_CTE
+from panelrisk.plans.windows_sql import NORMALISED_PANEL_CTE, RESOLVED_WINDOWS_CTE, TRAIN_SCALED_CTE
 
 
 def _hash(*cols: str) -> str:
@@ -29,6 +29,10 @@ elig AS (
 
 PREPARE_TRAINING_DATA_SQL = f"WITH {_PREPARED} SELECT * FROM prep"
 
+LEAK_FREE_TRAINING_DATA_SQL = f"""WITH {TRAIN_SCALED_CTE}
+SELECT athlete_id, anchor, injury AS label, CASE WHEN athlete_id IN (FROM tested) THEN 'test' ELSE 'train' END AS split, metrics AS features
+FROM nwin"""
+
 ELIGIBLE_ENTITIES_SQL = f"WITH {_PREPARED} SELECT * FROM elig"
 
 BALANCED_BOOTSTRAP_SQL = f"""WITH {_PREPARED},

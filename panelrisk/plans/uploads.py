@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panelrisk.functions.columns import day_start_micros, utc_date, whole_days_between
 from panelrisk.operators import csv_uploads as C
 from panelrisk.operators import uploads as U
+from panelrisk.operators.panel import ordered_panel
+from panelrisk.operators.scaling import normalise_windows
 from panelrisk.plans import windows as W
-from panelrisk.session import folder_key, output_root
+from panelrisk.session import folder_key, output_root, stored_table
 from panelrisk.sources.tables import read_table
 from panelrisk.spec import METRICS, MICROS_PER_DAY
 
@@ -32,6 +34,17 @@ def windows_csv_import(spark: SparkSession, base: str) -> DataFrame:
     return C.load_window_files(read_table(spark, base, "window_csv_files"), f"{root}/clean", f"{root}/quarantine")
 
 
+def normalise_csv_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised windows of CSV exports, where the first window in file order decides a day.
+
+    Trainers that read such files line by line keep the first row they meet; this job gives the
+    same windows, so that results can be compared.
+    """
+    windows = C.windows_in_file_order(read_table(spark, base, "window_csv_files"))
+    panel = ordered_panel(windows, F.col("place")).repartition("athlete_id")
+    return normalise_windows(stored_table(panel, "csv-panel"))
+
+
 def window_upload_quality(spark: SparkSession, base: str) -> DataFrame:
     """Per upload file: rows, athletes, null/NaN/negative cells, exact repeats and conflicting pairs.
 

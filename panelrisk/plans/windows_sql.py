@@ -144,17 +144,28 @@ MINMAX_SCALE_SQL = f"""WITH {DAILY_PANEL_CTE},
 bounds AS (SELECT {_BOUNDS} FROM panel)
 SELECT x.athlete_id, x.t, x.label, {_minmax_cols('x')} FROM panel x, bounds b"""
 
-NORMALISED_PANEL_CTE = f"""{ZSCORE_CTE},
-zbounds AS (SELECT {_BOUNDS} FROM zpanel),
-scaled AS (SELECT x.athlete_id, x.t, x.label, {_minmax_cols('x')} FROM zpanel x, zbounds b),
-present AS MATERIALIZED (SELECT * FROM scaled WHERE {' AND '.join(f'{m} IS NOT NULL' for m in _M)}),
-nwin AS (
-  SELECT athlete_id, t + 1 AS anchor, label AS injury, metrics FROM (
+
+
+def _windows_of(panel: str) -> str:
+    """Windows of seven consecutive days of ``panel``, after days with a null metric are dropped."""
+    return f"""SELECT athlete_id, t + 1 AS anchor, label AS injury, metrics FROM (
     SELECT athlete_id, t, label, t - lag(t, 6) OVER w AS span,
            [{', '.join((f'lag({m}, {6 - k}) OVER w' if k < 6 else m) for k in range(7) for m in _M)}] AS metrics
-    FROM present WINDOW w AS (PARTITION BY athlete_id ORDER BY t))
-  WHERE span = 6
-)"""
+    FROM {panel} WHERE {' AND '.join(f'{m} IS NOT NULL' for m in _M)} WINDOW w AS (PARTITION BY athlete_id ORDER BY t))
+  WHERE span = 6"""
+
+
+NORMALISED_PANEL_CTE = f"""{ZSCORE_CTE},
+zbounds AS (SELECT {_BOUNDS} FROM zpanel),
+scaled AS MATERIALIZED (SELECT x.athlete_id, x.t, x.label, {_minmax_cols('x')} FROM zpanel x, zbounds b),
+nwin AS ({_windows_of('scaled')})"""
+
+TRAIN_SCALED_CTE = f"""{ZSCORE_CTE},
+whole AS MATERIALIZED (SELECT DISTINCT athlete_id FROM ({_windows_of('zpanel')})),
+tested AS (SELECT athlete_id FROM whole ORDER BY athlete_id DESC LIMIT 10),
+zbounds AS (SELECT {_BOUNDS} FROM zpanel WHERE athlete_id IN (FROM whole) AND athlete_id NOT IN (FROM tested)),
+scaled AS MATERIALIZED (SELECT x.athlete_id, x.t, x.label, {_minmax_cols('x')} FROM zpanel x, zbounds b),
+nwin AS ({_windows_of('scaled')})"""
 
 NORMALISE_WINDOWS_SQL = f"""WITH {NORMALISED_PANEL_CTE}
 SELECT * FROM nwin"""

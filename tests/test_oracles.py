@@ -66,6 +66,7 @@ KEYS = {
     },
     "training": {
         "prepare_training_data": ["athlete_id", "anchor"],
+        "leak_free_training_data": ["athlete_id", "anchor"],
         "eligible_entities": ["athlete_id"],
         "balanced_bootstrap": ["bag", "athlete_id", "label", "draw"],
         "random_split": ["athlete_id", "anchor"],
