@@ -10,9 +10,11 @@ with its transpose.  The product is formed only where it can matter, in four ste
 3. In each shingle's column every class is first matched with the column's smallest class.  Sizes
    and a short summary of each set prove most dissimilar pairs dissimilar; the rest are verified on
    whole sets.  Links found are merged into components.
-4. Columns that still hold several components are multiplied in blocks of bounded size, skipping
-   pairs within one component.  Overlap counts are accumulated per pair, pairs below the bound that
-   their sizes imply are discarded, and the rest are verified on whole sets.
+4. Columns that still hold several components are multiplied in blocks of bounded size, those with
+   equal members once.  Pairs within one component are skipped, and pairs that summaries prove dissimilar
+   are discarded on the spot, so a passage shared by many documents brings no rows.  Overlap counts
+   are accumulated per pair, pairs below the bound that their sizes imply are discarded, and the rest are
+   verified on whole sets.
 
 No pair that reaches the threshold is lost: every filter is a proven bound.
 """
@@ -38,7 +40,8 @@ RARITY = 1024
 COUNTED_DOCUMENTS, COUNTED_SHINGLES = 4096, 4_000_000
 #: Classes of one column multiplied in one block.
 BLOCK = 1024
-#: Counters in the summary of a set, each modulo 16 and two to a byte.
+#: Counters in the summary of a small set, each modulo 16 and two to a byte.  A large set has one for every eight
+#: shingles or more, so that sets with little in common differ clearly whatever their size.
 COUNTERS = 128
 
 SUMMARY_COLUMNS = ["doc_id", "text_key", "n_shingles", "set_key", "counters", "shingle", "holders"]
@@ -50,19 +53,46 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def _summary(shingles: np.ndarray) -> bytes:
-    """How many shingles fall to each counter.  Two sets differ in at least as many shingles as their counters do."""
-    counted = np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint8) & 15
-    return (counted[: COUNTERS // 2] | counted[COUNTERS // 2 :] << 4).tobytes()
+def _packed(counts: np.ndarray) -> np.ndarray:
+    half = counts.shape[-1] // 2
+    return counts[..., :half] | counts[..., half:] << 4
 
 
-def _least_difference(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For rows of summaries, the least number of shingles that only one of two sets holds."""
-    total = np.zeros(len(x), np.int64)
-    for low in (0, 4):
-        apart = ((x >> low) - (y >> low)) & 15
-        total += np.minimum(apart, 16 - apart).sum(axis=1, dtype=np.int64)
-    return total
+def _summary(shingles: np.ndarray) -> bytes:
+    """How many shingles fall to each counter.  Two sets differ in at least as many shingles as their counters do."""
+    size = max(COUNTERS, 1 << (len(shingles) // 8).bit_length())
+    counted = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint8) & 15
+    return _packed(counted).tobytes()
+
+
+class Summaries:
+    """Summaries of sets, as matrices of equal width; each is also kept at half its width, to meet the next smaller ones."""
+
+    def __init__(self, summaries: list[bytes]):
+        self.width = np.array([len(summary) for summary in summaries])
+        self.at: dict[int, np.ndarray] = {}
+        self.rows: dict[int, np.ndarray] = {}
+        for width in np.unique(self.width):
+            own = np.flatnonzero(self.width == width)
+            matrix = np.frombuffer(b"".join(summaries[k] for k in own), np.uint8).reshape(-1, width)
+            self._keep(int(width), own, matrix)
+            self._keep(int(width) // 2, own, _packed((matrix & 15) + (matrix >> 4) & 15))
+
+    def _keep(self, width: int, own: np.ndarray, matrix: np.ndarray) -> None:
+        before = self.rows.get(width, matrix[:0])
+        self.at.setdefault(width, np.zeros(len(self.width), np.int64))[own] = len(before) + np.arange(len(own))
+        self.rows[width] = np.concatenate([before, matrix])
+
+    def least_difference(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For pairs of sets of similar size, the least number of shingles that only one of the two holds."""
+        total, shared = np.zeros(len(a), np.int64), np.minimum(self.width[a], self.width[b])
+        for width in np.unique(shared):
+            pairs = np.flatnonzero(shared == width)
+            x, y = (self.rows[width][self.at[width][side[pairs]]] for side in (a, b))
+            for low in (0, 4):
+                apart = ((x >> low) - (y >> low)) & 15
+                total[pairs] += np.minimum(apart, 16 - apart).sum(axis=1, dtype=np.int64)
+        return total
 
 
 def _frequent_here(sets: list[np.ndarray]) -> pa.RecordBatch:
@@ -169,23 +199,23 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _blocks_multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different components, from rows sorted by block, that sizes and summaries can't rule out."""
     held = None
-    names = ["a", "b", "n_a", "n_b"]
+    names = ["a", "b", "n_a", "n_b", "columns"]
 
     def pairs(t: pa.Table) -> pa.RecordBatch:
-        block, part, whole, key, component, n = (t.column(k).to_numpy() for k in ("block", "part", "within", "set_key", "component", "n_shingles"))
-        counters = np.frombuffer(b"".join(t.column("counters").to_pylist()), np.uint8).reshape(-1, COUNTERS // 2)
+        block, part, whole, key, component, n, columns = (t.column(k).to_numpy() for k in ("block", "part", "within", "set_key", "component", "n_shingles", "columns"))
+        summaries = Summaries(t.column("counters").to_pylist())
         ends = np.searchsorted(block, block, "right")
-        out = [np.zeros((4, 0), np.int64)]
+        out = [np.zeros((5, 0), np.int64)]
         step, a = 1, np.arange(len(block))
         while len(a := a[ends[a] > a + step]):
             b = a + step
             ok = (component[a] != component[b]) & (whole[a] | (part[a] != part[b]))
             ok &= 5 * np.minimum(n[a], n[b]) >= 4 * np.maximum(n[a], n[b])
             x, y = a[ok], b[ok]
-            ok = 9 * _least_difference(counters[x], counters[y]) <= n[x] + n[y]
+            ok = 9 * summaries.least_difference(x, y) <= n[x] + n[y]
             x, y = x[ok], y[ok]
             x, y = np.where(key[x] < key[y], x, y), np.where(key[x] < key[y], y, x)
-            out.append(np.stack([key[x], key[y], n[x], n[y]]))
+            out.append(np.stack([key[x], key[y], n[x], n[y], columns[x]]))
             step += 1
         return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], names=names)
 
@@ -206,9 +236,11 @@ def _blocks_multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of pairs (a, b) with sizes and summaries, those that these can't rule out."""
     for batch in batches:
+        n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+        batch = batch.filter(pa.array(5 * np.minimum(n_a, n_b) >= 4 * np.maximum(n_a, n_b)))
         n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, COUNTERS // 2) for c in ("of_a", "of_b"))
-        yield batch.select(["a", "b"]).filter(pa.array(9 * _least_difference(x, y) <= n))
+        both, here = Summaries(batch.column("of_a").to_pylist() + batch.column("of_b").to_pylist()), np.arange(len(n))
+        yield batch.select(["a", "b"]).filter(pa.array(9 * both.least_difference(here, here + len(n)) <= n))
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,8 +280,11 @@ def _has_room() -> Column:
 def _between_components(columns: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
     """Candidate pairs of classes that share a column but no component yet, found block by block."""
     entries = renamed(columns.select("shingle", "set_key", F.col("set_key").alias("component")), "component", components)
-    mixed = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low < high").select("shingle", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    # Shingles of one passage mostly have the same holders: such columns are multiplied once and counted as often as they occur.
+    holders = F.struct(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("set_key", F.lit(k))).alias(f"digest_{k}") for k in range(2))).alias("holders")
+    mixed = entries.groupBy("shingle").agg(holders, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = mixed.groupBy("holders").agg(F.min("shingle").alias("shingle"), F.count("*").alias("columns"))
+    mixed = mixed.select("shingle", "columns", F.ceil(F.col("holders.n") / BLOCK).cast("int").alias("parts"))
     part = F.pmod(F.hash("set_key"), "parts")
     blocks = (
         entries.join(mixed, "shingle")
@@ -264,10 +299,11 @@ def _between_components(columns: DataFrame, classes: DataFrame, components: Data
             "component",
             "n_shingles",
             "counters",
+            "columns",
         )
     )
-    found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_blocks_multiplied, "a long, b long, n_a long, n_b long")
-    return found.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")).where(_has_room()).select("a", "b")
+    found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_blocks_multiplied, "a long, b long, n_a long, n_b long, columns long")
+    return found.groupBy("a", "b", "n_a", "n_b").agg(F.sum("columns").alias("shared")).where(_has_room()).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

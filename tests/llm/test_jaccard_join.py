@@ -83,3 +83,21 @@ def test_shingles_do_not_depend_on_neighbours():
     together = [s.tolist() for s in shingle_sets(pa.array(texts))]
     assert together == [next(shingle_sets(pa.array([t], pa.string()))).tolist() for t in texts]
     assert together[0] == together[3] and list(map(len, together)) == [2, 0, 0, 2, 1]
+
+
+def test_long_texts_with_shared_passages(spark):
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(100_000)}"
+    passage = [word() for _ in range(300)]
+    rows = []
+    for n in (700, 1100, 2040, 2060, 4000, 8300):
+        for _ in range(3):
+            words = [word() for _ in range(n)]
+            rows.append(words[: n // 2] + passage + words[n // 2 :])
+            near = list(rows[-1])
+            for _ in range(n // 70):
+                near[rng.randrange(len(near))] = word()
+            rows.append(near[: len(near) - rng.randrange(n // 20)])
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    found = components(spark, rows)
+    assert found == brute_force(rows) and len({r[2] for r in found}) == 18
