@@ -4,9 +4,13 @@ A page is cut into leaf blocks: runs of text that no block-level tag interrupts.
 features from its ancestors (tags and the words of their class and id) and from its text.  The field
 labels the sequence of blocks as article or not; the best labelling is found by Viterbi.
 
+Names of near ancestors count on their own, apart from those further out: an article in a wrapper called
+"sidebar-right" is still an article.  Only names that sites commonly use are counted for this, so wrappers with
+meaningless names don't push others away.  Names on ``body`` describe the page and say nothing about its parts.
+
 The field learns from generated pages (``labelled_pages``), whose parts are known: menus, headers,
 adverts, notices, sidebars, forms, comments and footers around and within an article, marked up in
-the ways that sites commonly do, with and without telling tags.
+the ways that sites commonly do, in several languages, and with and without telling tags and names.
 """
 
 from __future__ import annotations
@@ -41,10 +45,32 @@ SELF_CLOSING = {"p", "li", "option", "tr", "td", "th", "dt", "dd"}
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+#: Names that say what is elsewhere on the page.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no)[-_]\S+")
+
+#: Elements nested deeper than this count as siblings, as in browsers.
+DEEPEST = 512
+
+#: Words in classes and ids that name a part of a page.
+PARTS = {
+    "article": "article content entry post story body text main inhalt beitrag artikel contenu contenido articulo".split(),
+    "menu": "menu nav navigation navbar breadcrumb breadcrumbs tabs navigationsleiste menue navegacion".split(),
+    "head": "header masthead topbar branding logo kopf kopfzeile entete cabecera".split(),
+    "foot": "footer copyright colophon legal fuss fusszeile pied pie".split(),
+    "side": "sidebar aside widget related recommended popular archive tags seitenleiste verwandt lateral".split(),
+    "advert": "ad ads advert advertisement sponsored sponsor promo banner newsletter signup share social werbung anzeige publicite publicidad".split(),
+    "notice": "cookie cookies consent notice popup modal alert gdpr privacy hinweis datenschutz aviso".split(),
+    "comments": "comments comment commentlist replies reply respond discussion disqus responses kommentare kommentar commentaires comentarios".split(),
+    "form": "form search subscribe login contact suche formular".split(),
+}
+TELLING = {word for words in PARTS.values() for word in words}
+#: Tags that name a part as clearly.
+PART_TAGS = {"article", "aside", "footer", "form", "header", "main", "nav"}
+
 
 class Block(NamedTuple):
     text: str
-    ancestors: tuple[str, ...]  # tags, and words of classes and ids after a dot
+    ancestors: tuple[tuple[str, tuple[str, ...]], ...]  # from the outermost: the tag and the words of its class and id
     linked: float  # share of the text within links
 
 
@@ -53,16 +79,17 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
-    linked = at = links = 0
+    linked = at = links = beyond = 0
+    shared: tuple | None = None  # the open elements, for all blocks until they change
 
     def finish() -> None:
-        nonlocal linked
+        nonlocal linked, shared
         if not pieces:
             return
         text = " ".join("".join(pieces).split())
         if text:
-            names = tuple(name for tag, words in open_tags for name in (tag, *words))
-            found.append(Block(text, names, min(1.0, linked / len(text))))
+            shared = tuple(open_tags) if shared is None else shared
+            found.append(Block(text, shared, min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
@@ -81,10 +108,13 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag not in INLINE:
             finish()
-        if m[1]:
+        if m[1] and beyond:
+            beyond -= 1
+        elif m[1]:
             for k in range(len(open_tags) - 1, -1, -1):
                 if open_tags[k][0] == tag:
                     del open_tags[k:]
+                    shared = None
                     break
                 if tag in INLINE and open_tags[k][0] not in INLINE:
                     break
@@ -97,11 +127,16 @@ def blocks(page: str) -> list[Block]:
                 for k in range(len(open_tags) - 1, -1, -1):
                     if open_tags[k][0] == "p" or (tag in SELF_CLOSING and open_tags[k][0] == tag):
                         del open_tags[k:]
+                        shared = None
                         break
                     if open_tags[k][0] not in INLINE:
                         break
-            words = [w for a in _NAMED.findall(m[3]) for w in re.findall(r"[a-z]+", "".join(a).lower())] if m[3] else []
-            open_tags.append((tag, tuple(f".{w}" for w in words)))
+            if len(open_tags) >= DEEPEST:
+                beyond += 1
+                continue
+            words = [w for a in _NAMED.findall(m[3]) for w in re.findall(r"[a-z]+", _LAYOUT.sub(" ", "".join(a).lower()))] if m[3] else []
+            open_tags.append((tag, tuple(words)))
+            shared = None
         if tag == "a" or links:
             links = any(name == "a" for name, _ in open_tags)
     hear(page[at:])
@@ -114,24 +149,39 @@ def _bucket(name: str) -> int:
     return zlib.crc32(name.encode()) % (BUCKETS - 1) + 1
 
 
-def block_features(block: Block, before: Block | None) -> list[int]:
-    """Feature buckets of a block: its text's, and one for every name among its ancestors."""
-    text = block.text
-    names = [
-        f"length{min(9, len(text).bit_length())}",
-        f"linked{round(4 * block.linked)}",
-        f"ends{text[-1] in '.!?:;\"»”'}",
-        f"copyright{text[0] == '©'}",
-        f"own{next((a for a in reversed(block.ancestors) if a[0] != '.' and a not in INLINE), '')}",
-        f"same{before is not None and before.ancestors[:-1] == block.ancestors[:-1]}",
-        "any",
-        *dict.fromkeys(reversed(block.ancestors)),
-    ]
-    return [_bucket(name) for name in names]
+def ancestor_features(ancestors: tuple[tuple[str, tuple[str, ...]], ...]) -> list[int]:
+    """Feature buckets of the elements around a block: all tags, and telling names by how near they are."""
+    inner = [element for element in reversed(ancestors) if element[0] not in ("html", "body")]
+    names = [f"own {next((tag for tag, _ in inner if tag not in INLINE), '')}", *dict.fromkeys(tag for tag, _ in inner)]
+    near = 0
+    for tag, words in inner:
+        telling = dict.fromkeys(word for word in words if word in TELLING)
+        if tag in PART_TAGS:
+            telling[f"<{tag}>"] = None
+        names += [f"{near} {word}" for word in telling]
+        near = min(2, near + bool(telling))
+    names.append(f"named {near}")
+    return [_bucket(name) for name in dict.fromkeys(names)]
 
 
 def page_features(page: list[Block]) -> list[list[int]]:
-    return [block_features(block, page[i - 1] if i else None) for i, block in enumerate(page)]
+    """Feature buckets of every block: of its text and of its ancestors, which are looked at once for all blocks that share them."""
+    known: dict[int, list[int]] = {}
+    features, before = [], None
+    for text, ancestors, linked in page:
+        if id(ancestors) not in known:
+            known[id(ancestors)] = ancestor_features(ancestors)
+        own = [
+            f"length{min(9, len(text).bit_length())}",
+            f"linked{round(4 * linked)}",
+            f"ends{text[-1] in '.!?:;\"»”'}",
+            f"copyright{text[0] == '©'}",
+            f"same{before is not None and (before is ancestors or before[:-1] == ancestors[:-1])}",
+            "any",
+        ]
+        features.append([_bucket(name) for name in own] + known[id(ancestors)])
+        before = ancestors
+    return features
 
 
 def page_scores(page: list[Block], field: crf.Model) -> np.ndarray:
@@ -151,25 +201,42 @@ def labelled_pages(seed: int = 3, n: int = 700) -> list[tuple[str, list[str]]]:
     def sentence(low: int = 1, high: int = 60) -> str:
         return words(low, high).capitalize() + rng.choice([".", ".", ".", "?", "!", "", " |", ":"])
 
+    def part(kind: str, inside: str, tags: tuple[str, ...] = (), hidden: float = 0.0) -> str:
+        """An element of a kind: a telling tag, a telling name, or (for the share ``hidden``) neither."""
+        tag, name, chance = "div", "", rng.random()
+        if chance < hidden:
+            name = rng.choice(["", words(1, 2), words(3, 6)])
+        elif tags and chance < hidden + 0.4:
+            tag, name = rng.choice(tags), rng.choice(["", "", words(1, 1)])
+        else:
+            tag = rng.choice(["div", "div", "div", "section", "ul"])
+            name = rng.choice(["{}", "{}", "{}-{}", "{} {}", "{}_box", "site-{}", "{}-list", "x-{} right"]).format(*(rng.choice(PARTS[kind]) for _ in range(2)))
+        inside = f"<li>{inside}</li>" if tag == "ul" else inside
+        return f'<{tag} {rng.choice(["class", "class", "id"])}="{name}">{inside}</{tag}>' if name else f"<{tag}>{inside}</{tag}>"
+
     def menu() -> str:
-        items = "".join(f'<li><a href="/{k}">{words(1, 2)}</a></li>' for k in range(rng.randint(3, 8)))
-        return rng.choice(["<nav><ul>{}</ul></nav>", '<div class="menu"><ul>{}</ul></div>', '<ul id="navigation">{}</ul>', '<div class="breadcrumb nav">{}</div>']).format(items)
-
-    def aside(kinds: list[str]) -> str:
-        inside = rng.choice(["{}", "<p>{}</p>", "<p>{}</p><p>{}</p>", "<h3>{}</h3><p>{}</p>"]).format(sentence(), sentence())
-        return rng.choice(kinds).format(inside)
-
-    adverts = [f'<div class="{c}">{{}}</div>' for c in ("ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner", "newsletter signup", "related", "share social")]
-    notices = [f'<div class="{c}">{{}}</div>' for c in ("cookie", "cookie-notice", "consent", "notice", "popup modal", "alert")] + ['<div id="cookie-banner" role="dialog">{}</div>']
-    sides = ["<aside>{}</aside>", '<div class="sidebar">{}</div>', '<div id="sidebar" class="widget">{}</div>', '<section class="related-posts">{}</section>']
-    comments = ['<section class="comments"><div class="comment">{}</div></section>', '<div id="comments"><ul><li class="comment">{}</li></ul></div>', '<div class="comment-list">{}</div>']
-    forms = ["<form>{}<input name=q><button>Go</button></form>", '<form class="subscribe"><label>{}</label></form>']
-    feet = ["<footer>&copy; {}</footer>", '<div class="footer">{}</div>', '<div id="footer"><p>{}</p></div>', "<footer>{}</footer>"]
-    heads = ["<header>{}</header>", '<div class="header"><a href="/">{}</a></div>', '<div id="header">{}</div>']
-    shells = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", '<div class="content">{}</div>', '<div id="content" class="post entry">{}</div>', '<div class="article-body">{}</div>', "<div>{}</div>", '<section class="story">{}</section>']
+        return part("menu", "<ul>" + "".join(f'<li><a href="/{k}">{words(1, 2)}</a></li>' for k in range(rng.randint(3, 8))) + "</ul>", ("nav",), 0.3)
+
+    def prose() -> str:
+        return rng.choice(["{}", "<p>{}</p>", "<p>{}</p><p>{}</p>", "<h3>{}</h3><p>{}</p>"]).format(sentence(), sentence())
+
+    def comments() -> str:
+        replies = [rng.choice(['<div class="comment">{}</div>', "<div>{}</div>", "<li>{}</li>", '<div class="comment-body"><p>{}</p></div>', "<p>{}</p>"]).format(prose()) for _ in range(rng.randint(1, 4))]
+        return part("comments", "".join(replies))
+
+    others = {
+        "advert": lambda: part("advert", prose()),
+        "notice": lambda: part("notice", prose()),
+        "side": lambda: part("side", prose(), ("aside",)),
+        "comments": comments,
+        "form": lambda: part("form", f"<form><label>{sentence()}</label><input name=q><button>Go</button></form>"),
+        "head": lambda: part("head", rng.choice(["<a href='/'>{}</a>", "{}", "<p>{}</p>"]).format(words(1, 6)), ("header",)),
+        "foot": lambda: part("foot", rng.choice(["&copy; {}", "<p>{}</p>", "{}"]).format(sentence()), ("footer",)),
+    }
 
     made = []
     for _ in range(n):
+        around = lambda kind, chance: others[kind]() if rng.random() < chance else ""
         article = [words(2, 12)] if rng.random() < 0.8 else []
         inner = [f"<h1>{article[0]}</h1>"] if article else []
         for _ in range(rng.choice([1, 2, 4, 8, 14])):
@@ -177,17 +244,19 @@ def labelled_pages(seed: int = 3, n: int = 700) -> list[tuple[str, list[str]]]:
             article.append(text)
             inner.append(rng.choice(["<p>{}</p>"] * 8 + ["<p><b>{}</b></p>", "<h2>{}</h2>", "<ul><li>{}</li></ul>", "<blockquote>{}</blockquote>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>", "<pre>{}</pre>", "<p><a href='/x'>{}</a></p>"]).format(text))
             if rng.random() < 0.06:
-                inner.append(aside(adverts + sides + notices))
-        if rng.random() < 0.15:
-            inner.append(aside(comments + forms))
-        around = lambda kinds, chance: aside(kinds) if rng.random() < chance else ""
-        made.append(
-            (
-                "<html><body>" + around(notices, 0.3) + around(heads, 0.4) + (menu() if rng.random() < 0.8 else "") + around(adverts, 0.5)
-                + rng.choice(shells).format("".join(inner)) + around(sides, 0.4) + around(comments, 0.4) + around(forms, 0.2) + around(notices, 0.1) + around(feet, 0.8) + "</body></html>",
-                article,
-            )
-        )
+                inner.append(others[rng.choice(["advert", "side", "notice"])]())
+        if rng.random() < 0.2:
+            inner.append(others[rng.choice(["comments", "form"])]())
+        body, wraps = "".join(inner), [rng.random() < 0.7 for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))]
+        for told in wraps:
+            body = part("article", body, ("article", "main"), 0.0 if told else 1.0)
+        body = around("notice", 0.3) + around("head", 0.4) + (menu() if rng.random() < 0.8 else "") + around("advert", 0.5) + body
+        body += around("side", 0.4) + around("comments", 0.4) + around("form", 0.2) + around("notice", 0.1) + around("foot", 0.8)
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            # Wrappers around everything, which may name what they hold, if the article is named too; otherwise nothing would tell it.
+            name = rng.choice(["page", "wrapper", "{} container", "has-{}", "{}-right", "with-{}", "{}-open"] if any(wraps) else ["page", "wrapper", "has-{}"])
+            body = f'<div class="{name.format(rng.choice(sorted(TELLING)))}">{body}</div>'
+        made.append((f"<html><body>{body}</body></html>", article))
     return made
 
 

@@ -1,7 +1,9 @@
 import itertools
 import math
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.llm import decontamination, licences, main_text, vector_search
@@ -135,6 +137,37 @@ def test_outer_names_count_within_many_wrappers():
     assert main_text.main_text(page, main_text.model()) == f"{story}\n{story}"
 
 
+STORY = ["The river rose again last night and reached the old bridge.", "Nobody was hurt, but two roads stay closed until Friday.", "The town expects more rain at the weekend."]
+REPLY = "I saw the same thing happen there a few years ago, and nobody did anything."
+PARAGRAPHS = "".join(f"<p>{line}</p>" for line in STORY)
+MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/about">About us</a></li></ul>'
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><body>{PARAGRAPHS}</body></html>",
+        f'<body class="single has-sidebar menu-open"><div class="menu">{MENU}</div><div class="content">{PARAGRAPHS}</div></body>',
+        f'<div class="sidebar-right"><nav>{MENU}</nav><div class="entry-content">{PARAGRAPHS}</div><div class="sidebar"><p>Other stories from this region and beyond.</p></div></div>',
+        f'<div class="seite"><div class="navigationsleiste">{MENU}</div><div class="inhalt">{PARAGRAPHS}</div><div class="seitenleiste"><p>Mehr aus der Region gibt es hier.</p></div></div>',
+        f'<div class="k3j x9"><div class="q7">{MENU}</div><div class="zz1">{PARAGRAPHS}</div></div>',
+        f'<article>{PARAGRAPHS}<div class="replies"><p>{REPLY}</p><p>{REPLY}</p></div></article>',
+        f'<main><div class="post">{PARAGRAPHS}</div><ol class="commentlist"><li><p>{REPLY}</p></li><li><p>{REPLY}</p></li></ol></main>',
+    ],
+    ids=["bare", "body names", "wrapper names", "german", "meaningless", "replies", "commentlist"],
+)
+def test_layouts_written_by_hand(page):
+    assert main_text.main_text(page, main_text.model()).split("\n") == STORY
+
+
+def test_unclosed_elements_take_linear_time():
+    page = "<div class='a b'>word " * 100_000
+    begin = time.process_time()
+    found = main_text.blocks(page)
+    assert len(found) == 100_000 and len(main_text.page_features(found)) == 100_000
+    assert time.process_time() - begin < 20
+
+
 def test_page_markup(spark):
     page = "<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n  <b>two</b> t&eacute;<p>Next &lt;tag&gt; line.<script>var a='</p>';</script></article><footer>&copy; us</footer>"
     rows = spark.createDataFrame([(1, page, 1), (2, None, 1), (3, "", 1), (4, "<" * 50_000, 1), (5, "<div " * 20_000, 1)], "page_id long, html string, text int")
