@@ -49,7 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     found = cut_lineage(benchmark_overlaps(docs, read(spark, folder, "benchmark")).select("text_key").distinct())
-    return docs.join(sized(found), F.xxhash64("text") == F.col("text_key"), "left_anti")
+    found = sized(found)
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "left_anti")
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,17 +12,17 @@ that it sees switches although documents are only marked as a whole.
 from __future__ import annotations
 
 import random
-import re
 import zlib
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm import crf
 from panelrisk.llm.samples import held_out
-from panelrisk.llm.tables import read, sized
+from panelrisk.llm.tables import read, set_aside, sized
 from panelrisk.session import cut_lineage
 
 #: Words labelled together.
@@ -31,8 +31,8 @@ STRETCH = 64
 TRAINING_ROWS = 400
 #: Buckets that features are hashed to.
 BUCKETS = 1 << 15
-#: Features of a word; of very long words the first ones count.
-FEATURES = 24
+#: Letters of a word; a longer run, as in scripts without spaces, counts as several words.
+LONGEST = 24
 #: Words of several texts labelled in one go.
 TOGETHER = 50_000
 #: Distinct words whose scores a task remembers.
@@ -40,15 +40,22 @@ REMEMBERED = 500_000
 #: The answer for a text without letters.
 UNDETERMINED = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,%d}" % (LONGEST - 1))
 
 
 def word_features(word: str) -> list[int]:
-    """Feature buckets of a word, filled up with 0."""
+    """Feature buckets of a word: itself, its ends and all its pairs and triples of letters."""
     edged = f"<{word}>"
     names = [f"w{word}", *(f"p{word[:k]}" for k in (1, 2, 3)), *(f"s{word[-k:]}" for k in (1, 2, 3))]
     names += [edged[i : i + k] for k in (2, 3) for i in range(len(edged) - k + 1)]
-    return [zlib.crc32(name.encode()) % (BUCKETS - 1) + 1 for name in names[:FEATURES]] + [0] * (FEATURES - len(names))
+    return [zlib.crc32(name.encode()) % (BUCKETS - 1) + 1 for name in names]
+
+
+def word_scores(words: list[str], model: crf.Model) -> np.ndarray:
+    """Language scores of words, each summed over as many features as it has."""
+    features = [word_features(word) for word in words]
+    begins = np.cumsum([0, *map(len, features[:-1])])
+    return np.add.reduceat(model.weights[[bucket for own in features for bucket in own]], begins)
 
 
 def spliced(sample: pd.DataFrame, languages: list[str], seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +71,9 @@ def spliced(sample: pd.DataFrame, languages: list[str], seed: int = 11) -> tuple
             chain += [(label, word) for word in words[first : first + rng.randint(5, 2 * STRETCH)]]
         features.append([word_features(word) for _, word in chain[:STRETCH]])
         labels.append([label for label, _ in chain[:STRETCH]])
-    return np.array(features, np.int32), np.array(labels)
+    most = max((len(own) for chain in features for own in chain), default=0)
+    filled = [[own + [0] * (most - len(own)) for own in chain] for chain in features]
+    return np.array(filled, np.int32), np.array(labels)
 
 
 def fit(labelled: DataFrame) -> tuple[list[str], crf.Model | None]:
@@ -102,7 +111,7 @@ def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         if fresh:
             first = len(remembered)
             remembered.update(zip(fresh, range(first, first + len(fresh))))
-            scores.append(crf.emissions(model.weights, np.array([word_features(word) for word in fresh])))
+            scores.append(word_scores(fresh, model))
             scores[:] = [np.concatenate(scores)]
         return [remembered[word] for word in words]
 
@@ -139,8 +148,8 @@ def label_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 waiting, held = {}, 0
         return pd.DataFrame({"lang_pred": names, "score": certain})
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*kept, told("text").alias("told")).select(*kept, "told.lang_pred", "told.score")
+    docs, kept = set_aside(docs.drop("lang_pred", "score"), ["text"])
+    return docs.withColumn("told", told("text")).select(*kept, "told.lang_pred", "told.score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import read
+from panelrisk.llm.tables import read, set_aside
 
 #: Known sentences of licence texts and notices, by identifier; {} stands for any words.
 SENTENCES = {
@@ -234,8 +234,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
         ids = [sentence_ids(text) if text else [] for text in texts]
         return pd.DataFrame({"licences": [licences_of(x) for x in ids], "sentences": ids})
 
-    kept = [c for c in docs.columns if c not in ("licences", "sentences")]
-    return docs.select(*kept, found("text").alias("found")).select(*kept, "found.licences", "found.sentences")
+    docs, kept = set_aside(docs.drop("licences", "sentences"), ["text"])
+    return docs.withColumn("found", found("text")).select(*kept, "found.licences", "found.sentences")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from panelrisk.llm.tables import sized
 from panelrisk.session import cut_lineage
 
-#: Labelled documents that a classifier learns from at most.
-TRAINING_ROWS = 4000
+#: Labelled documents that a classifier learns from, about; and of each combination of labels at least, as far as there are so many.
+TRAINING_ROWS, RARE_ROWS = 4000, 300
 
 
 def held_out(doc_id: Column) -> Column:
@@ -19,10 +19,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
-def thinned(rows: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
-    """About ``most`` rows of a table keyed by doc_id, the same ones in every run: those whose id hashes low."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) <= int(share * (1 << 53)))
+def thinned(marks: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """About ``most`` rows of ``marks`` (doc_id, quality, toxic), the same ones in every run: those whose id hashes low.
+
+    Rare combinations of labels keep more of their rows, so that they can still be learnt.
+    """
+    classes = marks.groupBy("quality", "toxic").agg(F.count("*").alias("n")).collect()
+    total, share = sum(row.n for row in classes), F.lit(1.0)
+    for row in classes:
+        same = F.col("quality").eqNullSafe(F.lit(row.quality)) & F.col("toxic").eqNullSafe(F.lit(row.toxic))
+        share = F.when(same, max(most / total, RARE_ROWS / row.n)).otherwise(share)
+    return marks.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53) <= share)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
@@ -31,7 +38,7 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_
     The labels are thinned before documents are looked up, so no text is shuffled.  Repeated labels count once.
     """
     marks = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(sized(cut_lineage(thinned(marks, most))), "doc_id")
+    return docs.select("doc_id", "text").join(sized(cut_lineage(thinned(cut_lineage(marks), most))), "doc_id")
 
 
 def training_sample(rows: DataFrame, most: int = 2 * TRAINING_ROWS) -> pd.DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm.samples import fit_logistic, labelled_documents, training_sample
-from panelrisk.llm.tables import read, sized
+from panelrisk.llm.tables import read, set_aside, sized
 from panelrisk.session import cut_lineage
 
 #: Documents are accepted from this probability of being good.
@@ -47,26 +47,26 @@ def fit_evidence(labelled: DataFrame) -> tuple[np.ndarray, float]:
     return fit_logistic(composition(sample["text"]), sample["quality"].to_numpy(float), 0.05)
 
 
-def _shrunk(groups: DataFrame, prior: str, name: str) -> DataFrame:
-    """Add ``name``: the mean of each group (n, total) shrunk toward its ``prior``."""
-    mean = F.col("total") / F.col("n")
+def _strength(groups: DataFrame) -> float:
+    """How many documents the ``prior`` of groups (n, total, prior) counts for, from how much the groups differ beyond chance."""
     spread = groups.agg(
-        F.sum(F.col("n") * F.pow(mean - F.col(prior), 2)).alias("seen"),
-        F.sum(F.col(prior) * (1 - F.col(prior))).alias("chance"),
+        F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - F.col("prior"), 2)).alias("seen"),
+        F.sum(F.col("prior") * (1 - F.col("prior"))).alias("chance"),
         F.sum("n").alias("n"),
+        F.count("*").alias("groups"),
     ).first()
     # Variance between groups beyond chance, against the variance within.
     between = max((spread["seen"] or 0) - (spread["chance"] or 0), 0) / (spread["n"] or 1)
-    within = (spread["chance"] or 0) / max(groups.count(), 1)
-    strength = min(max(within / between if between > 0 else 1e6, 1.0), 1e6)
-    return groups.withColumn(name, (F.col("total") + strength * F.col(prior)) / (F.col("n") + strength))
+    within = (spread["chance"] or 0) / max(spread["groups"], 1)
+    return min(max(within / between if between > 0 else 1e6, 1.0), 1e6)
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:
     """Add ``quality_score`` (0 to 1) and ``accepted`` to every row of ``docs``; existing columns of these names are replaced.
 
-    ``host`` and ``path`` name the columns that hold a document's site and the site's section.  Null
-    hosts and paths form groups of their own.  Null and empty texts score 0 and are not accepted.
+    ``host`` and ``path`` name the columns that hold a document's site and the site's section.  A document is
+    judged by its own text and by the other documents of its section and host.  Null hosts and paths form
+    groups of their own.  Null and empty texts score 0 and are not accepted.
     """
     weights, intercept = fit_evidence(labelled)
 
@@ -74,20 +74,25 @@ def score_quality(docs: DataFrame, labelled: DataFrame, host: str = "source", pa
     def evidence(texts: pd.Series) -> pd.Series:
         return pd.Series(np.clip(composition(texts) @ weights + intercept, -12, 12))
 
-    kept = [c for c in docs.columns if c not in ("quality_score", "accepted")]
-    judged = docs.select(*kept, evidence("text").alias("quality_score"))
-    own = 1 / (1 + F.exp(-F.col("quality_score")))
+    docs, kept = set_aside(docs.drop("quality_score", "accepted"), ["text", host, path])
+    judged = docs.withColumn("evidence_", evidence("text"))
+    own = 1 / (1 + F.exp(-F.col("evidence_")))
     sections = judged.groupBy(F.col(host).alias("site_host"), F.col(path).alias("site_path")).agg(F.count("*").alias("n"), F.sum(own).alias("total"))
     sections = cut_lineage(sections)
     whole = sections.agg(F.coalesce(F.sum("total") / F.sum("n"), F.lit(0.5))).first()[0]
     corpus = min(max(whole, 1e-3), 1 - 1e-3)
-    hosts = sections.groupBy(F.col("site_host").alias("of_host")).agg(F.sum("n").alias("n"), F.sum("total").alias("total")).withColumn("corpus", F.lit(corpus))
-    hosts = _shrunk(hosts, "corpus", "host_mean").select("of_host", "host_mean")
-    sections = _shrunk(sections.join(hosts, F.col("site_host").eqNullSafe(F.col("of_host"))), "host_mean", "site_mean").select("site_host", "site_path", "site_mean")
-
-    placed = judged.join(sized(cut_lineage(sections)), F.col(host).eqNullSafe(F.col("site_host")) & F.col(path).eqNullSafe(F.col("site_path")), "left")
-    shift = F.log(F.col("site_mean") / (1 - F.col("site_mean"))) - float(np.log(corpus / (1 - corpus)))
-    score = F.when(F.length("text") > 0, 1 / (1 + F.exp(-F.col("quality_score") - shift))).otherwise(0.0)
+    hosts = cut_lineage(sections.groupBy(F.col("site_host").alias("of_host")).agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total")))
+    host_strength = _strength(hosts.select(F.col("host_n").alias("n"), F.col("host_total").alias("total"), F.lit(corpus).alias("prior")))
+    # Every mean is shrunk toward the one above it; ``left_out`` documents with the sum ``less`` do not count.
+    host_mean = lambda left_out=0, less=0: (F.col("host_total") - less + host_strength * corpus) / (F.col("host_n") - left_out + host_strength)
+    sections = cut_lineage(sections.join(hosts, F.col("site_host").eqNullSafe(F.col("of_host"))).drop("of_host"))
+    strength = _strength(sections.select("n", "total", host_mean().alias("prior")))
+
+    placed = judged.join(sized(sections), F.col(host).eqNullSafe(F.col("site_host")) & F.col(path).eqNullSafe(F.col("site_path")), "left")
+    others = (F.col("total") - own + strength * host_mean(1, own)) / (F.col("n") - 1 + strength)
+    others = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), others))
+    shift = F.log(others / (1 - others)) - float(np.log(corpus / (1 - corpus)))
+    score = F.when(F.length("text") > 0, 1 / (1 + F.exp(-F.col("evidence_") - shift))).otherwise(0.0)
     return placed.select(*kept, score.alias("quality_score")).withColumn("accepted", F.col("quality_score") >= ACCEPTED)
 
 

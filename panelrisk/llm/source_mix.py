@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.tables import read, sized
+from panelrisk.llm.tables import read, set_aside, sized
 from panelrisk.session import cut_lineage
 
 #: Weights given to the sources in order of their names, repeating.
@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_epoc
     counted).  A source's taken words equal its target, rounded.  Rows without a source form a source
     of their own.  Repeated rows are sampled as separate documents.  Other columns are kept.
     """
-    drawn = docs.drop(*ADDED).withColumn("size", word_count(F.col("text"))).withColumn("mix_quality", text_quality(F.col("text"), F.col("size")))
+    docs, kept = set_aside(docs.drop(*ADDED), ["doc_id", "text", "source"])
+    drawn = docs.withColumn("size", word_count(F.col("text"))).withColumn("mix_quality", text_quality(F.col("text"), F.col("size")))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 12) + 0.5) / float(1 << 52)
     drawn = drawn.withColumn("mix_key", -F.log(uniform) / F.col("mix_quality"))
 
@@ -98,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_epoc
     before = F.col("mix_begin") + F.sum("size").over(within) - F.col("size")
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("mix_budget") - before))
     mixed = placed.withColumn("taken", F.col("epochs") * F.col("size") + part)
-    return mixed.select(*(c for c in docs.columns if c not in ADDED), *ADDED)
+    return mixed.select(*kept, *ADDED)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows up to which a narrow table is broadcast; a larger one is joined by a shuffle.
@@ -13,6 +15,12 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def set_aside(docs: DataFrame, used: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``used`` under names that clash with nothing, and the columns that bring the old names back."""
+    names = {c: c if c in used else f"aside_{k}_" for k, c in enumerate(docs.columns)}
+    return docs.select(*(docs[c].alias(name) for c, name in names.items())), [F.col(name).alias(c) for c, name in names.items()]
+
+
 def sized(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if a count shows at most ``most`` rows, else as it is.
 

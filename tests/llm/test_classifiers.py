@@ -83,3 +83,15 @@ def test_forward_backward_and_viterbi_equal_enumeration():
     found, _ = crf.forward_backward(padded, np.arange(7)[None] < 5, transitions)
     assert np.allclose(found[0, :5], expected)
     assert crf.viterbi(scores, transitions).tolist() == list(paths[value.argmax()])
+
+
+def test_letters_of_all_scripts_and_long_runs_count(spark):
+    rng = random.Random(9)
+    letters = {"aa": "一丁七万丈三上下不与丐丑", "bb": "さざしじすずせぜそぞただ"}
+    unbroken = lambda lang, n: "".join(rng.choice(letters[lang]) for _ in range(n))
+    known = spark.createDataFrame([(lang, unbroken(lang, 80)) for lang in letters for _ in range(30)], "lang string, text string")
+    texts = [unbroken("aa", 40) + unbroken("bb", 400), unbroken("bb", 40) + unbroken("aa", 400), "½ ²", "Ⅷ 12", "_́"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, told string")
+    found = language.label_languages(docs, known).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["bb", "aa", "und", "und", "und"] and found[0].told == "x"
+    assert language._WORD.findall("हिन्दी में") == ["हिन्दी", "में"]
