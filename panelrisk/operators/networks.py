@@ -396,7 +396,7 @@ class Optimiser:
         weights -= rate * ahead / (np.sqrt(spread / (1 - keep**self.updates)) + 1e-7)
 
 
-def predict(network: Network, x: np.ndarray, rows: int = 1024) -> np.ndarray:
+def predict(network: Network, x: np.ndarray, rows: int = 256) -> np.ndarray:
     """One number from 0 to 1 for each sequence of ``x`` (row, day, value)."""
     layers, weights, moving = json.loads(network.layers), Store(network.weights), Store(network.moving)
     out = [np.zeros(0, np.float32)]
