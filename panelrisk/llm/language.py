@@ -11,6 +11,7 @@ that it sees switches although documents are only marked as a whole.
 
 from __future__ import annotations
 
+import functools
 import random
 import zlib
 
@@ -43,12 +44,18 @@ UNDETERMINED = "und"
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,%d}" % (LONGEST - 1))
 
 
+@functools.lru_cache(1 << 16)
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode()) % (BUCKETS - 1) + 1
+
+
 def word_features(word: str) -> list[int]:
     """Feature buckets of a word: itself, its ends and all its pairs and triples of letters."""
     edged = f"<{word}>"
-    names = [f"w{word}", *(f"p{word[:k]}" for k in (1, 2, 3)), *(f"s{word[-k:]}" for k in (1, 2, 3))]
+    names = [*(f"p{word[:k]}" for k in (1, 2, 3)), *(f"s{word[-k:]}" for k in (1, 2, 3))]
     names += [edged[i : i + k] for k in (2, 3) for i in range(len(edged) - k + 1)]
-    return [zlib.crc32(name.encode()) % (BUCKETS - 1) + 1 for name in names]
+    # Whole words are mostly new, their parts mostly known.
+    return [_bucket.__wrapped__(f"w{word}"), *map(_bucket, names)]
 
 
 def word_scores(words: list[str], model: crf.Model) -> np.ndarray:
