@@ -1,9 +1,8 @@
 """Classifier metrics over scored windows, for any grouping (experiment, split, bag, ...).
 
 Every metric is an aggregate keyed by ``by``, so one job scores all
-experiments and splits.  Ranking metrics (ROC AUC) never sort a whole
-group in one task: scores are cut into quantile buckets, bucket totals
-become offsets, and running sums run per bucket.
+experiments and splits.  Ranking metrics (ROC AUC) never sort a large
+group in one task (``panelrisk.operators.ranking``).
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk.functions.columns import f_beta, safe_div, valid_number
+from panelrisk.operators.ranking import RANGE_ROWS, counts_below, score_points
+from panelrisk.session import stored_table
 
 SCORE_KEYS = ["exp_id", "split", "athlete_id", "anchor"]
 
@@ -141,46 +142,96 @@ def calibration_bins(scored: DataFrame, by: Sequence[str], bins: int = 10) -> Da
     )
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", buckets: int = 256, rows_per_bucket: int = 4096) -> DataFrame:
+def _area(won2: Column, n_pos: Column, n_neg: Column) -> Column:
+    """AUC from twice the number of pairs won; null without both labels."""
+    return F.when((n_pos > 0) & (n_neg > 0), won2 / (2.0 * n_pos * n_neg))
+
+
+def _won2(n_pos: str, below: str, n_neg: str) -> Column:
+    """Twice the pairs that the positives of one score win: all negatives below it, and half of those at it."""
+    return F.col(n_pos).cast("double") * (2 * F.col(below) + F.col(n_neg))
+
+
+def roc_auc(scored: DataFrame, by: Sequence[str], score: str = "p", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly, ties half.
 
-    Null for a group lacking either label.  Distinct scores are counted
-    first, then cut into quantile buckets per group, so the running count
-    of lower-scored negatives is computed bucket by bucket (offsets from a
-    small per-bucket table) and no group is ever sorted in a single task,
-    even when one group holds most of the rows.  A group uses a power of
-    two of buckets, up to ``buckets``, enough for about ``rows_per_bucket``
-    distinct scores each; a small group keeps one bucket and skips the cut
-    search entirely.
+    Null for a group lacking either label.  Rows are first counted by distinct score; ``counts_below``
+    then ranks these points in ranges of about ``range_rows``, however many a group has.
+    """
+    ranked = counts_below(score_points(scored, by, score), by, score, ["n_neg"], range_rows)
+    agg = ranked.withColumn("won2", _won2("n_pos", "n_neg_below", "n_neg")).groupBy(*by).agg(*(F.sum(c).alias(c) for c in ("n_pos", "n_neg", "won2")))
+    return agg.select(*by, "n_pos", "n_neg", _area(F.col("won2"), F.col("n_pos"), F.col("n_neg")).alias("auc"))
+
+
+def auc_without_each(scored: DataFrame, by: Sequence[str], entity: str = "athlete_id", score: str = "p") -> DataFrame:
+    """The AUC of every group as a whole (``auc``) and without each of its entities (``left_out_auc``).
+
+    Nothing is ranked again for an entity: the pairs that its rows take part in are taken off the
+    group's pairs.  Either value is null where a label is missing.
     """
-    if buckets & (buckets - 1):
-        raise ValueError("buckets must be a power of two")
     by = list(by)
-    pts = scored.groupBy(*by, score).agg(
-        F.count_if(F.col("label") == 1).alias("npos"), F.count_if(F.col("label") == 0).alias("nneg")
-    )
-    probs = [i / buckets for i in range(1, buckets)]
-    fine = pts.groupBy(*by).agg(
-        F.percentile_approx(score, probs, 10 * buckets).alias("fine"), F.count(F.lit(1)).alias("n_pts")
+    own = score_points(scored, [*by, entity], score)
+    everyone = stored_table(own.groupBy(*by, score).agg(F.sum("n_pos").alias("all_pos"), F.sum("n_neg").alias("all_neg")), "score-points")
+    ranked = counts_below(everyone, by, score, ["all_pos", "all_neg"]).withColumn("won2", _won2("all_pos", "all_neg_below", "all_neg"))
+    totals = ranked.groupBy(*by).agg(F.sum("all_pos").alias("total_pos"), F.sum("all_neg").alias("total_neg"), F.sum("won2").alias("total2"))
+    rows = counts_below(own, [*by, entity], score, ["n_neg"]).join(ranked, [*by, score]).join(totals, by)
+    above = F.col("total_pos") - F.col("all_pos_below") - F.col("all_pos")
+    lost = F.col("n_neg").cast("double") * (2 * above + F.col("all_pos"))
+    # Pairs within the entity are in both of the first terms.
+    taken2 = _won2("n_pos", "all_neg_below", "all_neg") + lost - _won2("n_pos", "n_neg_below", "n_neg")
+    whole = ["total_pos", "total_neg", "total2"]
+    each = rows.withColumn("taken2", taken2).groupBy(*by, entity, *whole).agg(*(F.sum(c).alias(c) for c in ("n_pos", "n_neg", "taken2")))
+    left = _area(F.col("total2") - F.col("taken2"), F.col("total_pos") - F.col("n_pos"), F.col("total_neg") - F.col("n_neg"))
+    return each.select(*by, entity, _area(F.col("total2"), F.col("total_pos"), F.col("total_neg")).alias("auc"), left.alias("left_out_auc"))
+
+
+def auc_uncertainty(scored: DataFrame, by: Sequence[str], entity: str = "athlete_id", score: str = "p") -> DataFrame:
+    """The AUC per group with its jackknife error over entities, whose many rows are alike.
+
+    ``min_auc`` and ``max_auc`` are the AUCs without the entity that helps or hurts most.
+    """
+    n, x = F.count("left_out_auc"), "left_out_auc"
+    error = F.when(n >= 2, F.sqrt((n - 1) * F.var_pop(x)))
+    return auc_without_each(scored, by, entity, score).groupBy(*by).agg(
+        F.count("*").alias("n_athletes"), F.max("auc").alias("auc"), n.alias("n_defined"),
+        F.min(x).alias("min_auc"), F.max(x).alias("max_auc"), error.alias("std_error"),
     )
-    wanted = F.ceil(F.log2(F.greatest(F.col("n_pts") / rows_per_bucket, F.lit(1.0))))
-    stride = F.lit(buckets) / F.least(F.pow(F.lit(2.0), wanted), F.lit(float(buckets)))
-    cuts = fine.select(*by, F.filter("fine", lambda c, i: (i + 1) % stride == 0).alias("cuts"))
-    s = F.col(score)
-    pts_b = pts.join(cuts, by).select(*by, score, "npos", "nneg", F.size(F.filter("cuts", lambda c: c < s)).alias("b"))
-    bucket_neg = pts_b.groupBy(*by, "b").agg(F.sum("nneg").alias("bneg"))
-    before = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_neg.select(*by, "b", F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy(*by, "b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("offset") + F.coalesce(F.sum("nneg").over(inside), F.lit(0))
-    pairs = pts_b.join(offsets, [*by, "b"]).select(
-        *by, "npos", "nneg", (F.col("npos").cast("double") * (2 * below + F.col("nneg"))).alias("won2")
+
+
+def alarm_threshold(scored: DataFrame, by: Sequence[str], score: str = "p", default: float = 0.5) -> DataFrame:
+    """Per group, the threshold with the greatest F1 on validation rows, and what it does on test rows.
+
+    Candidates are all validation scores; the greatest wins a tie, and ``default`` stands where none
+    has an F1 above 0.  ``scored`` has a column ``split``.
+    """
+
+    def f1(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
+        # One division of whole numbers, so that equal ratios tie exactly.
+        margins = (tp + fp > 0) & (tp + fn > 0) & (tn + fp > 0) & (tn + fn > 0)
+        return F.when(margins, 2 * tp / (2 * tp + fp + fn)).otherwise(0.0)
+
+    by = list(by)
+    points = score_points(scored, [*by, "split"], score)
+    ranked = counts_below(points.where("split = 'validation'"), by, score, ["n_pos", "n_neg"])
+    totals = ranked.groupBy(*by).agg(F.sum("n_pos").alias("total_pos"), F.sum("n_neg").alias("total_neg"))
+    fn, tn = F.col("n_pos_below"), F.col("n_neg_below")
+    reached = f1(F.col("total_pos") - fn, F.col("total_neg") - tn, fn, tn).alias("f1")
+    best = ranked.join(totals, by).select(*by, reached, F.col(score).alias("at")).where("f1 > 0").groupBy(*by).agg(F.max(F.struct("f1", "at")).alias("best"))
+    chosen = points.select(*by).distinct().join(best, by, "left").select(
+        *by, F.coalesce("best.at", F.lit(default)).alias("threshold"), F.coalesce("best.f1", F.lit(0.0)).alias("validation_f1")
     )
-    agg = pairs.groupBy(*by).agg(
-        F.sum("npos").alias("n_pos"), F.sum("nneg").alias("n_neg"), F.sum("won2").alias("won2")
+    test = chosen.join(points.where("split = 'test'"), by, "left")
+
+    def counts(threshold: Column, suffix: str = "") -> list[Column]:
+        alarm = F.col(score) >= threshold
+        cells = (("tp", "n_pos", alarm), ("fp", "n_neg", alarm), ("fn", "n_pos", ~alarm), ("tn", "n_neg", ~alarm))
+        return [F.coalesce(F.sum(F.when(when, F.col(n))), F.lit(0)).alias(name + suffix) for name, n, when in cells]
+
+    judged = test.groupBy(*by, "threshold", "validation_f1").agg(*counts(F.col("threshold")), *counts(F.lit(default), "_default"))
+    cells = ["tp", "fp", "fn", "tn"]
+    return judged.select(
+        *by, "threshold", "validation_f1", *cells, f1(*map(F.col, cells)).alias("test_f1"), f1(*(F.col(f"{c}_default") for c in cells)).alias("test_f1_default")
     )
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("won2") / (2.0 * F.col("n_pos") * F.col("n_neg")))
-    return agg.select(*by, "n_pos", "n_neg", auc.alias("auc"))
 
 
 def roc_auc_approx(scored: DataFrame, by: Sequence[str], score: str = "p", bins: int = 500, accuracy: int = 20000) -> DataFrame:

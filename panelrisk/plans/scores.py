@@ -47,6 +47,16 @@ def roc_auc_approx(spark: SparkSession, base: str) -> DataFrame:
     return M.roc_auc_approx(ensemble(spark, base), GROUP)
 
 
+def auc_uncertainty(spark: SparkSession, base: str) -> DataFrame:
+    """How far each ensemble AUC can be trusted, judged by leaving out one athlete at a time."""
+    return M.auc_uncertainty(ensemble(spark, base), GROUP)
+
+
+def alarm_threshold(spark: SparkSession, base: str) -> DataFrame:
+    """Each experiment's best alarm threshold on validation windows, and its counts on held-out athletes."""
+    return M.alarm_threshold(ensemble(spark, base), ["exp_id"])
+
+
 def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     return M.threshold_sweep(ensemble(spark, base), GROUP, steps=20)
 

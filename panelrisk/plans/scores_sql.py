@@ -125,3 +125,51 @@ c AS (
 SELECT c.exp_id, c.team_id, n_athletes, n_windows, n_pos, auc,
        CASE WHEN tp = 0 OR n_windows = n_pos OR tp + fp = n_windows THEN 0.0 ELSE 2.0 * tp / (tp + fp + n_pos) END AS f1
 FROM c LEFT JOIN pairs p ON c.exp_id = p.exp_id AND c.team_id IS NOT DISTINCT FROM p.team_id"""
+
+AUC_UNCERTAINTY_SQL = f"""WITH {ENSEMBLE_CTE},
+pairs AS (
+  SELECT a.exp_id, a.split, a.athlete_id AS injured, b.athlete_id AS healthy, count(*) AS n,
+         sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS won
+  FROM ens a JOIN ens b ON a.exp_id = b.exp_id AND a.split = b.split AND a.label = 1 AND b.label = 0 GROUP BY ALL
+),
+left_out AS (
+  SELECT e.exp_id, e.split, e.athlete_id, sum(won) / sum(n) AS auc,
+         sum(won) FILTER (e.athlete_id NOT IN (injured, healthy)) / sum(n) FILTER (e.athlete_id NOT IN (injured, healthy)) AS x
+  FROM (SELECT DISTINCT exp_id, split, athlete_id FROM ens) e LEFT JOIN pairs USING (exp_id, split) GROUP BY ALL
+)
+SELECT exp_id, split, count(*) AS n_athletes, max(auc) AS auc, count(x) AS n_defined, min(x) AS min_auc, max(x) AS max_auc,
+       CASE WHEN count(x) >= 2 THEN sqrt((count(x) - 1) * var_pop(x)) END AS std_error
+FROM left_out GROUP BY exp_id, split"""
+
+
+def _f1(tp: str, fp: str, fn: str, tn: str) -> str:
+    return (
+        f"CASE WHEN {tp} + {fp} > 0 AND {tp} + {fn} > 0 AND {tn} + {fp} > 0 AND {tn} + {fn} > 0 "
+        f"THEN 2.0::DOUBLE * {tp} / (2 * {tp} + {fp} + {fn}) ELSE 0.0::DOUBLE END"
+    )
+
+
+ALARM_THRESHOLD_SQL = f"""WITH {ENSEMBLE_CTE},
+val AS (SELECT exp_id, p, label FROM ens WHERE split = 'validation'),
+cells AS (
+  SELECT t.exp_id, t.p AS threshold, count(*) FILTER (v.p >= t.p AND label = 1) AS tp, count(*) FILTER (v.p >= t.p AND label = 0) AS fp,
+         count(*) FILTER (v.p < t.p AND label = 1) AS fn, count(*) FILTER (v.p < t.p AND label = 0) AS tn
+  FROM (SELECT DISTINCT exp_id, p FROM val) t JOIN val v ON t.exp_id = v.exp_id GROUP BY t.exp_id, t.p
+),
+rated AS (SELECT exp_id, threshold, {_f1('tp', 'fp', 'fn', 'tn')} AS f1 FROM cells),
+best AS (SELECT * FROM rated WHERE f1 > 0 QUALIFY row_number() OVER (PARTITION BY exp_id ORDER BY f1 DESC, threshold DESC) = 1),
+chosen AS (
+  SELECT exp_id, coalesce(threshold, 0.5) AS threshold, coalesce(f1, 0.0) AS validation_f1
+  FROM (SELECT DISTINCT exp_id FROM ens) LEFT JOIN best USING (exp_id)
+),
+tested AS (
+  SELECT c.exp_id, threshold, validation_f1,
+         count(*) FILTER (p >= threshold AND label = 1) AS tp, count(*) FILTER (p >= threshold AND label = 0) AS fp,
+         count(*) FILTER (p < threshold AND label = 1) AS fn, count(*) FILTER (p < threshold AND label = 0) AS tn,
+         count(*) FILTER (p >= 0.5 AND label = 1) AS tp5, count(*) FILTER (p >= 0.5 AND label = 0) AS fp5,
+         count(*) FILTER (p < 0.5 AND label = 1) AS fn5, count(*) FILTER (p < 0.5 AND label = 0) AS tn5
+  FROM chosen c LEFT JOIN ens e ON c.exp_id = e.exp_id AND e.split = 'test' GROUP BY ALL
+)
+SELECT exp_id, threshold, validation_f1, tp, fp, fn, tn, {_f1('tp', 'fp', 'fn', 'tn')} AS test_f1,
+       {_f1('tp5', 'fp5', 'fn5', 'tn5')} AS test_f1_default
+FROM tested"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from panelrisk.operators.panel import ordered_panel
 from panelrisk.operators.scaling import normalise_windows
 from panelrisk.plans import windows as W
 from panelrisk.session import folder_key, output_root, stored_table
+from panelrisk.sources.files import export_masked_windows
 from panelrisk.sources.tables import read_table
 from panelrisk.spec import METRICS, MICROS_PER_DAY
 
@@ -94,6 +97,16 @@ def _is_late() -> F.Column:
     return F.unix_micros("loaded_at") - day_start_micros("anchor") > F.lit(LATE_DAYS * MICROS_PER_DAY)
 
 
+def export_training_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Clean windows as a CSV for other trainers, with numbers in place of athlete ids; returns the exported rows.
+
+    Each run writes to a new folder below ``exports`` in the output folder: ``windows`` is the export,
+    ``athletes`` tells who is who and stays at home.
+    """
+    folder = f"{output_root(spark).rstrip('/')}/exports/{uuid.uuid4().hex}"
+    return export_masked_windows(U.resolve_windows(read_table(spark, base, "training_windows")), f"{folder}/windows", f"{folder}/athletes")
+
+
 def late_window_arrivals(spark: SparkSession, base: str) -> DataFrame:
     raw = W.raw_windows(spark, base)
     return raw.where(_is_late()).select(

@@ -77,3 +77,6 @@ FROM athletes a LEFT JOIN per p USING (athlete_id)"""
 
 METRIC_RANGES_SQL = f"""WITH {DAILY_PANEL_CTE}
 {' UNION ALL '.join(f"SELECT '{m}' AS metric, count({m}) AS n, min({m}) AS min, max({m}) AS max FROM panel" for m in METRICS)}"""
+
+EXPORT_TRAINING_CSV_SQL = f"""WITH {RESOLVED_WINDOWS_CTE}
+SELECT dense_rank() OVER (ORDER BY athlete_id) - 1 AS masked_id, anchor, injury, metrics FROM resolved"""

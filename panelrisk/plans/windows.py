@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelrisk.operators import monitoring
 from panelrisk.operators import panel as P
 from panelrisk.operators import scaling as S
 from panelrisk.operators import uploads as U
@@ -125,6 +126,11 @@ def normalise_windows(spark: SparkSession, base: str) -> DataFrame:
     return normalised(spark, base)
 
 
+def window_feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How each metric of the normalised windows moves, week by week, against the first year."""
+    return monitoring.feature_drift(normalised_table(spark, base))
+
+
 def thin_baselines(spark: SparkSession, base: str) -> DataFrame:
     return S.thin_baselines(core_panel(spark, base), resolved(spark, base))
 

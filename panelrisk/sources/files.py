@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelrisk.operators.ranking import consecutive_ids
+from panelrisk.session import stored_table
 from panelrisk.spec import DEFAULT_SPEC, PanelSpec
 
 # Header names of the ten daily metrics in the wide CSV, in column order
@@ -96,6 +98,21 @@ def write_windows_csv(windows: DataFrame, path: str, spec: PanelSpec = DEFAULT_S
     windows.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).write.mode("overwrite").option("header", True).csv(path)
 
 
+def export_masked_windows(windows: DataFrame, path: str, ids_path: str, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Write clean windows as wide CSV files that name no athlete, and the list of masked ids to ``ids_path``.
+
+    Masked ids run from 0 without gaps in the order of the athlete ids.  Lines are in the order of masked
+    id and anchor, within and across files.  Returns masked_id, anchor, injury and metrics of all windows.
+    """
+    windows = stored_table(windows.select(spec.entity, spec.anchor, spec.label, "metrics"), "windows")
+    consecutive_ids(windows, spec.entity, "masked_id").write.parquet(ids_path)
+    masked = windows.join(windows.sparkSession.read.parquet(ids_path), spec.entity).select("masked_id", spec.anchor, spec.label, "metrics")
+    cells = [F.col("metrics")[k].alias(c) for k, c in enumerate(spec.wide_columns())]
+    lines = masked.orderBy("masked_id", spec.anchor).select(*cells, F.col("masked_id").alias(spec.entity), spec.label, spec.anchor)
+    write_windows_csv(lines, path, spec)
+    return masked
+
+
 def report_stamp(when: datetime | None = None) -> str:
     """The ``MMDDHHMM`` stamp a report file name carries."""
     return (when or datetime.now(timezone.utc)).strftime(REPORT_STAMP_FORMAT)

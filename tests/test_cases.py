@@ -215,10 +215,8 @@ def test_exact_and_approximate_auc_against_pairs(spark):
     df = spark.createDataFrame([("g", int(y), float(s)) for y, s in zip(labels, scores)], "g string, label int, p double")
     pos, neg = scores[labels == 1], scores[labels == 0]
     exact = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
-    assert M.roc_auc(df, ["g"], buckets=16).first()["auc"] == pytest.approx(exact, abs=1e-12)
-    for rows_per_bucket in (1, 100, 10_000):
-        got = M.roc_auc(df, ["g"], buckets=64, rows_per_bucket=rows_per_bucket).first()["auc"]
-        assert got == pytest.approx(exact, abs=1e-12)
+    for range_rows in (2, 100, 10_000):
+        assert M.roc_auc(df, ["g"], range_rows=range_rows).first()["auc"] == pytest.approx(exact, abs=1e-12)
     assert abs(M.roc_auc_approx(df, ["g"]).first()["auc"] - exact) <= 0.005
 
 

@@ -35,6 +35,8 @@ KEYS = {
         "f_beta": ["exp_id", "split", "beta"],
         "roc_auc": ["exp_id", "split"],
         "bag_roc_auc": ["exp_id", "split", "bag"],
+        "auc_uncertainty": ["exp_id", "split"],
+        "alarm_threshold": ["exp_id"],
         "threshold_sweep": ["exp_id", "split", "threshold"],
         "calibration_bins": ["exp_id", "split", "bin"],
         "experiment_summary": ["split"],
@@ -78,6 +80,7 @@ KEYS = {
     "uploads": {
         "ingest_window_uploads": ["athlete_id", "anchor"],
         "window_upload_quality": ["source_file"],
+        "export_training_csv": ["masked_id", "anchor"],
         "late_window_arrivals": ["athlete_id", "anchor", "loaded_at", "source_file"],
         "arrivals_by_day": ["arrival_date", "team_id"],
         "team_injury_summary": ["team_id"],
