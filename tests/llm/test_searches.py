@@ -74,6 +74,57 @@ def test_seeds_hit_every_allowed_change():
             assert any(all(kept[i + j] for j, bit in enumerate(seed) if bit == "1") for seed in decontamination.SEEDS for i in range(n - len(seed) + 1)), changed
 
 
+def test_least_meetings_equal_enumeration():
+    least = decontamination.least_meetings(15)
+    for n in range(decontamination.SPAN, 16):
+        fewest = 1000
+        for changed in itertools.combinations(range(n), n * (100 - decontamination.SHARE) // 100):
+            kept = [i not in changed for i in range(n)]
+            fewest = min(fewest, sum(all(kept[i + j] for j, bit in enumerate(seed) if bit == "1") for seed in decontamination.SEEDS for i in range(n - len(seed) + 1)))
+        assert least[n] == fewest
+
+
+def test_overlaps_equal_a_comparison_of_all_lines(spark):
+    rng = random.Random(21)
+    common = [f"c{k}" for k in range(12)]
+    word = lambda: rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(3000)}"
+    items = [[word() for _ in range(rng.choice([8, 12, 16, 19, 20, 21, 30, 60]))] for _ in range(60)]
+    texts = []
+    for k in range(240):
+        item = rng.choice(items)
+        begin = rng.randrange(max(1, len(item) - 16))
+        part = [w if rng.random() < rng.choice([0.6, 0.75, 0.9, 1]) else word() for w in item[begin : begin + rng.choice([12, 16, 18, 24, 80])]]
+        texts.append([word() for _ in range(rng.randrange(12))] + part + [word() for _ in range(rng.randrange(12))])
+
+    def repeats(text, item):
+        for start in range(-len(item) + 1, len(text)):
+            places = [i for i, w in enumerate(item) if 0 <= start + i < len(text) and text[start + i] == w]
+            if 100 * len(places) >= 70 * len(item) or any(b - a < 18 for a, b in zip(places, places[12:])):
+                return True
+        return False
+
+    expected = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items) if repeats(text, item)}
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, bench).join(docs.withColumn("text_key", F.xxhash64("text")), "text_key")
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert len(expected) > 100 and expected <= got
+    # Passages with shifted words count too, so a few more may be found, but only in texts made from the item.
+    assert len(got - expected) <= 0.1 * len(expected)
+
+
+def test_plain_english_seldom_reaches_the_comparison(spark):
+    from pydoc_data.topics import topics
+
+    pages = sorted(" ".join(page.split()) for page in topics.values() if len(page) > 1500)
+    items = [" ".join(page.split()[60:120]) for page in pages[::2]]
+    texts = spark.createDataFrame(list(enumerate(pages[1::2])), "text_key long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_key long, text string")
+    compared = decontamination.likely_passages(texts, bench).select("text_key", "item_key").distinct().count()
+    found = decontamination.benchmark_overlaps(texts.select("text"), bench.withColumnRenamed("item_key", "item_id")).count()
+    assert compared - found < 0.01 * len(items) * texts.count()
+
+
 def test_regular_changes_and_short_items_are_found(spark):
     item = [f"w{k}" for k in range(40)]
     texts = [" ".join("new" if k % 4 == 3 else word for k, word in enumerate(item)), "so what is the answer then", "what is an answer", "tail of a text: w38 w39"]
