@@ -45,7 +45,11 @@ _GROUPS = re.compile(r"(?:\)?[ ./-]?[0-9]++)*+")
 _ASSIGNED = re.compile(r"[=:]")
 _SECRET_NAME = re.compile(r"(?:passwords?|passwd|passphrase|pwd|secret|token|credentials?|(?:api|access|private|secret).?key)[\"']?\s*$", re.I)
 _SECRET_VALUE = re.compile(r"[ \t]*[\"']?([^\s\"'<>]*[^\s\"'<>.,;:!?)\]}])")
-_SPELT = re.compile(r"(?<![a-z0-9])[a-z0-9]{1,40} ?[\[(]?at[\])]? ?[a-z0-9]{1,40} ?[\[(]?dot[\])]? ?[a-z]{2,10}\b", re.I)
+_AT, _DOT, _NAME = r"(?: at | ?[\[(]at[\])] ?)", r"(?: dot | ?[\[(]dot[\])] ?|\.)", r"[a-z0-9_%+-]++"
+#: A name with all its parts and, if there is one, the host after it; a name without a host is passed over as a whole.
+_SPELT = re.compile(rf"{_NAME}(?:{_DOT}{_NAME})*+({_AT}{_NAME}(?:{_DOT}{_NAME})++)?+", re.I)
+_SPELT_SIGN = re.compile(r" dot |[\[(](?:dot|at)[\])]", re.I)
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _TOKEN_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/="
 
 #: Words before a span that speak for or against it, a feature for each group.
@@ -68,6 +72,12 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _account_checks(value: str) -> bool:
+    """Whether the check digits of an international account number (IBAN) are right."""
+    plain = value.replace(" ", "")
+    return bool(_IBAN.fullmatch(value)) and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def base_spans(text: str) -> list[Span]:
     """Spans of the strict patterns (start, end, kind), in order; leftmost and non-overlapping within a kind."""
     found: list[Span] = []
@@ -111,14 +121,18 @@ def candidates(text: str) -> Iterator[Span]:
             start += token.find("=") + 1 if 0 <= token.find("=") < len(token) - 8 else 0
             if token_end - start >= 10 and named.get(start, 0) < token_end:
                 yield start, token_end, "secret"
-        if m.start() >= group_end:
+        if m.start() >= group_end and (account := _IBAN.match(text, max(0, m.start() - 2))) and account.end() > m.start():
+            group_end = account.end()
+            yield *account.span(), "number"
+        elif m.start() >= group_end:
             group_end = _GROUPS.match(text, m.start()).end()
             start = m.start() - (text[m.start() - 1 : m.start()] == "(" and ")" in text[m.start() : group_end])
             if group_end - start >= 7:
                 yield start, group_end, "number"
-    if "dot" in text or "DOT" in text:
+    if _SPELT_SIGN.search(text):
         for m in _SPELT.finditer(text):
-            yield m.start(), m.end(), "spelt"
+            if m[1] and _SPELT_SIGN.search(m[0]):
+                yield m.start(), m.end(), "spelt"
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -141,6 +155,7 @@ def features(text: str, span: Span) -> list[float]:
         value.count("[") + value.count("("),
         float(before.rstrip()[-1:] in ("=", ":", '"', "'")),
         float(before[-1:] in ("=", '"', "'")),
+        float(_account_checks(value)),
         *(float(bool(cue.search(before))) for cue in _CUES),
     ]
 
@@ -151,6 +166,14 @@ def examples(seed: int = 7, n: int = 4800) -> list[tuple[str, Span, int]]:
     pick = lambda letters, k: "".join(rng.choice(letters) for _ in range(k))
     digits, hexes, upper = "0123456789", "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     number = lambda shape: "".join(pick(digits, int(c)) if c.isdigit() else c for c in shape)
+
+    def account() -> str:
+        rest = pick(upper[:26], rng.choice([0, 4])) + pick(digits, rng.choice([12, 14, 18]))
+        country = pick(upper[:26], 2)
+        check = 98 - int("".join(str(int(c, 36)) for c in rest + country + "00")) % 97
+        plain = f"{country}{check:02}{rest}"
+        return rng.choice([plain, " ".join(plain[k : k + 4] for k in range(0, len(plain), 4))])
+
     makers = {
         ("secret", 1): lambda: rng.choice(
             [f'token = "{pick(hexes, 40)}"', f"password={pick(hexes, 18)}", "AKIA" + pick(upper, 16), f"api_key: {pick(hexes + upper, rng.randint(16, 48))}", f"secret {pick(hexes + 'XYZ', 24)}"]
@@ -166,10 +189,15 @@ def examples(seed: int = 7, n: int = 4800) -> list[tuple[str, Span, int]]:
                 rng.choice(["ssn ", "social security number ", "passport ", "account ", "tax id "]) + number(rng.choice(["3-2-4", "9", "3 3 3", "4 4 4", "2-7", "9 9 9 9 9", "4 4 4 4 4 4 4 4 4"])),
                 rng.choice(["call ", "phone ", "tel ", "phone: ", "mobile ", "fax "]) + rng.choice(["", "0"]) + number(rng.choice(["3-3-4", "3 3 4", "3.3.4", "2 4 4", "3 7", "3/7", "9"])),
                 rng.choice(["call ", "phone ", "", "or "]) + number(rng.choice(["(3) 3-4", "(3)3-4", "(3) 3 4", "(4) 6"])),
+                rng.choice(["iban ", "pay to ", "account ", ""]) + account(),
+                # Without a telling word before it, a number may be anything.
+                rng.choice(["", "or ", "and "]) + number(rng.choice(["3-3-4", "3-2-4", "9"])),
             ]
         ),
-        ("number", 0): lambda: rng.choice(["on ", "order ", "isbn ", "version ", "total ", "from "]) + number(rng.choice(["4-2-2", "2.2.4", "9", "3-1-4-4", "8", "4 4 4", "2/2/4", "1 1 2 2 1 1 2 2 1 1 2 2 1 1 2 2 1 1 2", "4 4 4 4 4 4 4 4 4"])),
-        ("spelt", 1): lambda: rng.choice(["write to ", "contact ", "mail "]) + rng.choice(["{} at {} dot {}", "{} [at] {} [dot] {}", "{}(at){}(dot){}"]).format(pick("abcdefgh", 6), pick("mnopqrst", 7), rng.choice(["com", "org", "net"])),
+        ("number", 0): lambda: rng.choice(["on ", "order ", "isbn ", "version ", "total ", "from ", "", "or ", "and "]) + number(rng.choice(["4-2-2", "2.2.4", "9", "3-1-4-4", "3-3-4", "8", "4 4 4", "2/2/4", "1 1 2 2 1 1 2 2 1 1 2 2 1 1 2 2 1 1 2", "4 4 4 4 4 4 4 4 4"])),
+        ("spelt", 1): lambda: rng.choice(["write to ", "contact ", "mail "]) + rng.choice(["{} at {} dot {}", "{} [at] {} [dot] {}", "{}(at){}(dot){}", "{} [at] {}.{}"]).format(
+            pick("abcdefgh", rng.randint(3, 9)) + rng.choice(["", ".", " dot ", "_"]) + pick("abcdefgh", 5), pick("mnopqrst", rng.randint(3, 50)), rng.choice(["com", "org", "net", "co dot uk"])
+        ),
         ("spelt", 0): lambda: "looked " + f"{pick('abcdefgh', 5)} at {rng.choice(['the', 'a', 'every'])} dot {rng.choice(['on', 'in', 'that'])}",
     }
     made = []

@@ -54,9 +54,26 @@ def test_long_secrets_passwords_of_letters_and_national_phone_numbers():
     assert kinds("password: the one") == []
 
 
+def test_whole_spelt_addresses_and_accounts():
+    trees, thresholds = P.model()
+    hidden = lambda text: P.redact(text, P.all_spans(text, trees, thresholds)[1])
+    assert hidden("write to john.smith at example dot com today") == "write to <spelt> today"
+    assert hidden("mail jo dot smith at example dot co dot uk, thanks") == "mail <spelt>, thanks"
+    assert hidden("contact jane [at] example.org now") == "contact <spelt> now"
+    assert hidden(f"contact {'jo' * 30} (at) {'long' * 20} (dot) net now") == "contact <spelt> now"
+    assert hidden("please pay to DE89 3704 0044 0532 0130 00 soon") == "please pay to <number> soon"
+    assert hidden("the iban GB82 WEST 1234 5698 7654 32 is ours") == "the iban <number> is ours"
+    plain = "We looked at the dot on the map. Meet us at noon, at example street 12."
+    assert hidden(plain) == plain
+
+
+def test_some_threshold_is_calibrated():
+    assert max(P.model()[1].values()) > 0
+
+
 def test_long_texts_take_linear_time():
     trees, thresholds = P.model()
-    for piece in ("a", "@", "a@", "1", "+1", "1.", "12 ", "x1_", "token=", "token: "):
+    for piece in ("a", "@", "a@", "1", "+1", "1.", "12 ", "x1_", "token=", "token: ", "a dot ", "a at ", "a at b dot ", "A1 ", "DE12 "):
         P.all_spans(piece * 100_000, trees, thresholds)
 
 
