@@ -30,30 +30,35 @@ def parse_window_files(files: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Data
     """
     names = csv_header(spec)
     lines = F.split(F.regexp_replace("body", r"[\r\n]+$", ""), r"\r?\n")
-    split = files.select("path", "team_id", F.col("received_at").alias("loaded_at"), lines.alias("lines"))
+    # Many files can lie in one part of the table, whose task would parse them all.
+    split = files.repartition("path").select("path", "team_id", F.col("received_at").alias("loaded_at"), lines.alias("lines"))
     split = split.withColumn("header", F.split(F.get("lines", F.lit(0)), ","))
     known = F.coalesce(F.array_sort("header") == F.array(*[F.lit(n) for n in sorted(names)]), F.lit(False))
     places = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position("header", n).cast("int") - 1)
-    rows = split.select(
-        "path", "team_id", "loaded_at", known.alias("known"), places.alias("places"),
-        F.posexplode_outer(F.when(known, F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))).alias("line", "text"),
-    ).where("not known or line is not null")
-    # Split in a step of its own, so that a line is split once and not once per cell.
-    rows = rows.withColumn("cells", F.split("text", ","))
-    rows = rows.withColumn("cells", F.when(F.size("cells") == len(names), F.transform("places", lambda p: F.get("cells", p))))
-
-    def whole(place: int) -> Column:
-        cell = F.get("cells", F.lit(place))
-        return F.when(cell.rlike(r"^[+-]?[0-9]+$"), cell.try_cast("long"))
+    # Once per file: what stands beside a generator is worked out for each of its rows.
+    split = split.select("path", "team_id", "loaded_at", "lines", known.alias("known"), places.alias("places"))
+    lines = F.when(F.col("known"), F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))))
+    rows = split.select("path", "team_id", "loaded_at", "known", "places", F.posexplode_outer(lines).alias("line", "text")).where("not known or line is not null")
 
     n = spec.n_features
-    metrics = F.slice("cells", 1, n)
-    usable = F.forall(metrics, lambda c: c.rlike(NUMBER))
-    out = rows.select(
-        "path", (F.col("line") + 2).alias("line"), "known", "team_id", "loaded_at",
-        whole(n).alias(spec.entity), whole(n + 1).alias(spec.label), whole(n + 2).alias(spec.anchor),
-        F.when(usable, F.transform(metrics, lambda c: c.try_cast("double"))).alias("metrics"),
-    )
+
+    def whole(cell: Column) -> Column:
+        return F.when(cell.rlike(r"^[+-]?[0-9]+$"), cell.try_cast("long"))
+
+    def in_order(cells: Column) -> Column:
+        return F.when(F.size(cells) == len(names), F.transform("places", lambda p: F.get(cells, p)))
+
+    def values(cells: Column) -> Column:
+        metrics = F.slice(cells, 1, n)
+        return F.struct(
+            *[whole(F.get(cells, F.lit(n + k))).alias(name) for k, name in enumerate((spec.entity, spec.label, spec.anchor))],
+            F.when(F.forall(metrics, lambda c: c.rlike(NUMBER)), F.transform(metrics, lambda c: c.try_cast("double"))).alias("metrics"),
+        )
+
+    # Each step works on the one element of an array, and the result is unpacked by a generator: filters on its
+    # columns then stay behind it.  Otherwise they would split the whole line again for every cell.
+    parsed = F.transform(F.transform(F.array(F.split("text", ",")), in_order), values)
+    out = rows.select("path", (F.col("line") + 2).alias("line"), "known", "team_id", "loaded_at", F.inline_outer(parsed))
     complete = F.col(spec.entity).isNotNull() & F.col(spec.label).isNotNull() & F.col(spec.anchor).isNotNull() & F.col("metrics").isNotNull()
     reason = F.when(~F.col("known"), F.lit(REASON_HEADER)).when(~complete, F.lit(REASON_LINE))
     return out.withColumn("reason", reason).drop("known")

@@ -14,7 +14,7 @@ from panelrisk.operators import csv_uploads as C
 from panelrisk.operators import uploads as U
 from panelrisk.plans import logs, uploads
 from panelrisk.sources.files import count_prediction_files, csv_header
-from panelrisk.sources.tables import TRAINING_WINDOWS
+from panelrisk.sources.tables import TRAINING_WINDOWS, read_table
 from panelrisk.streaming import uploads as SU
 
 
@@ -111,6 +111,12 @@ def test_csv_import_by_column_name_and_quarantine(spark, scratch_dir):
     assert sorted(map(str, map(tuple, bad))) == sorted(map(str, [("a", 3, C.REASON_LINE), ("b", None, C.REASON_HEADER), ("c", None, C.REASON_HEADER)]))
 
 
+def test_csv_lines_are_split_once_whatever_is_filtered(spark, sf001):
+    rows = C.parse_window_files(read_table(spark, sf001, "window_csv_files"))
+    plan = rows.where("reason is null and metrics is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(text") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_prediction_pairs_cover_every_readable_file(spark, folder):
     assert logs.prediction_file_pairs(spark, os.path.join(data_root(), folder)).where(F.col("position") < 0).isEmpty()
