@@ -1,6 +1,7 @@
 """Surrogate networks on made-up windows, and the whole model jobs with small ensembles."""
 
 import json
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -114,3 +115,18 @@ def test_a_search_leaves_the_final_surrogate_alone(spark, sf001, small_models, m
     changed = jobs.final_config(spark, sf001)._replace(optimiser='{"optimiser": "adam"}')
     monkeypatch.setattr(jobs, "final_config", lambda spark, base: changed)
     assert jobs.final_training(spark, sf001).first().model_path != path
+
+
+def test_scoring_with_many_networks_takes_little_driver_memory(spark, windows):
+    """Made-up networks of 12 MB in all; one Python number for each weight would take 100 MB."""
+    stored = spark.range(30).select(
+        F.col("id").cast("string").alias("config"), F.lit("0").alias("held"), F.lit("[]").alias("layers"),
+        *(F.array_repeat(F.lit(1.0), 10).alias(name) for name in ("centre", "scale")),
+        F.array_repeat(F.lit(0.5).cast("float"), 100_000).alias("weights"), F.array_repeat(F.lit(0.5).cast("float"), 2).alias("moving"),
+    )
+    tracemalloc.start()
+    try:
+        S.held_losses(windows, "fold", stored)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
