@@ -67,3 +67,20 @@ def test_boosted_trees_learn_an_interaction():
     model = boosting.fit(x[:2000], y[:2000], 2, 80, 0.2)
     assert np.mean((boosting.predict(model, x[2000:]) > 0.5) == (y[2000:] > 0.5)) > 0.97
     assert set(np.argsort(-model.gains)[:2]) == {1, 4}
+
+
+def test_trees_give_every_row_the_leaf_that_its_walk_ends_in():
+    from panelrisk.operators import boosting
+
+    rng = np.random.default_rng(4)
+    x = rng.random((500, 6))
+    for depth in (1, 2, 4):
+        m = boosting.fit(x, (x[:, 1] * x[:, 4] > 0.3).astype(float), depth, 20, 0.3, bins=8)
+        expected = np.zeros(len(x))
+        for columns, cuts, leaves in zip(m.columns, m.cuts, m.leaves):
+            for k, row in enumerate(x):
+                node = 0
+                for _ in range(depth):
+                    node = 2 * node + 1 + (row[columns[node]] > cuts[node])
+                expected[k] += leaves[node - len(cuts)]
+        assert np.array_equal(boosting.predict(m, x, squared=True), expected)
