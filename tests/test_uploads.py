@@ -43,6 +43,16 @@ def test_clean_table_and_quarantine_reasons(spark, scratch_dir):
     assert sorted(map(tuple, reasons)) == [(3, U.REASON_TIE), (4, U.REASON_METRIC), (5, U.REASON_LABEL)]
 
 
+def test_uploads_cross_the_network_once_and_many_copies_are_combined_first(spark, sf001, monkeypatch):
+    raw = read_table(spark, sf001, "training_windows")
+    once = U.resolve_windows(raw)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(U, "MOST_UPLOADS", 10)
+    combined = U.resolve_windows(raw)
+    assert combined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert once.count() == combined.count() > 0 and once.exceptAll(combined).isEmpty()
+
+
 def test_merging_a_batch_again_changes_nothing(spark, scratch_dir):
     root = f"{scratch_dir}/t2"
     U.write_snapshot(U.ingest_uploads(rows(spark, FIRST)), root)
