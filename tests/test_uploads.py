@@ -53,6 +53,12 @@ def test_uploads_cross_the_network_once_and_many_copies_are_combined_first(spark
     assert once.count() == combined.count() > 0 and once.exceptAll(combined).isEmpty()
 
 
+def test_rows_of_several_batches_are_combined_without_sorting_them_before_the_shuffle(spark, sf001):
+    parts = U.newest_raw_uploads(read_table(spark, sf001, "training_windows"), False).localCheckpoint()
+    plan = U.combine_newest(parts)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("Exchange") :]
+
+
 def test_merging_a_batch_again_changes_nothing(spark, scratch_dir):
     root = f"{scratch_dir}/t2"
     U.write_snapshot(U.ingest_uploads(rows(spark, FIRST)), root)
