@@ -10,11 +10,12 @@ with its transpose.  The product is formed only where it can matter, in four ste
 3. In each shingle's column every class is first matched with the column's smallest class.  Sizes
    and a short summary of each set prove most dissimilar pairs dissimilar; the rest are verified on
    whole sets.  Links found are merged into components.
-4. Columns that still hold several components are multiplied in blocks of bounded size, those with
-   equal members once.  Pairs within one component are skipped, and pairs that summaries prove dissimilar
-   are discarded on the spot, so a passage shared by many documents brings no rows.  Overlap counts
-   are accumulated per pair, pairs below the bound that their sizes imply are discarded, and the rest are
-   verified on whole sets.
+4. Columns that still hold several components are multiplied in blocks of bounded size.  A block takes
+   the columns with the same smallest class together, so that similar documents, which share most of
+   their columns, make one pair and not one for each column.  Pairs within one component are skipped, and
+   pairs that summaries prove dissimilar are discarded on the spot, so a passage shared by many documents
+   brings no rows.  Overlap counts are accumulated per pair, pairs below the bound that their sizes imply
+   are discarded, and the rest are verified on whole sets.
 
 No pair that reaches the threshold is lost: every filter is a proven bound.
 """
@@ -38,8 +39,10 @@ from panelrisk.session import cut_lineage
 RARITY = 1024
 #: Documents, and shingles, that a task gathers before it reports how often shingles occur.
 COUNTED_DOCUMENTS, COUNTED_SHINGLES = 4096, 4_000_000
-#: Classes of one column multiplied in one block.
-BLOCK = 1024
+#: Classes of one column, and columns of so many classes, multiplied in one block.
+BLOCK, BLOCK_COLUMNS = 1024, 64
+#: Products that a task adds up at once.
+PRODUCTS = 1 << 22
 #: Counters in the summary of a small set, each modulo 16 and two to a byte.  A large set has one for every eight
 #: shingles or more, so that sets with little in common differ clearly whatever their size.
 COUNTERS = 128
@@ -196,28 +199,53 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], names=["shingle", "set_key", "centre"])
 
 
+def _overlaps(block: np.ndarray, row: np.ndarray, column: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one block that share columns, each once, with the number of columns.
+
+    ``block`` is sorted; the entries (``row``, ``column``) stand in the order of their rows and count ``times``.
+    """
+    order = np.lexsort((row, column, block[row]))
+    ends = np.r_[np.flatnonzero((np.diff(column[order]) != 0) | (np.diff(block[row[order]]) != 0)) + 1, len(order)]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    later = ends[np.searchsorted(ends, place, "right")] - place - 1  # rows further down that hold the entry's column
+    after = np.searchsorted(block, block, "right") - np.arange(len(block)) - 1
+    entries = np.searchsorted(row, np.arange(len(block) + 1))
+    work = np.cumsum(after + np.diff(np.r_[0, np.cumsum(later)][entries]))
+    first = 0
+    while first < len(block):
+        last = max(first + 1, int(np.searchsorted(work, (work[first - 1] if first else 0) + PRODUCTS, "right")))
+        here = slice(entries[first], entries[last])
+        n = later[here]
+        partner = row[order[np.repeat(place[here] + 1 - np.cumsum(n) + n, n) + np.arange(n.sum())]]
+        owner = np.repeat(row[here], n)
+        base = np.r_[0, np.cumsum(after[first:last])]
+        shared = np.bincount(base[owner - first] + partner - owner - 1, np.repeat(times[here], n), base[-1])
+        found = np.flatnonzero(shared)
+        a = np.searchsorted(base, found, "right") - 1
+        yield a + first, found - base[a] + a + first + 1, shared[found].astype(np.int64)
+        first = last
+
+
 def _blocks_multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different components, from rows sorted by block, that sizes and summaries can't rule out."""
     held = None
     names = ["a", "b", "n_a", "n_b", "columns"]
 
-    def pairs(t: pa.Table) -> pa.RecordBatch:
-        block, part, whole, key, component, n, columns = (t.column(k).to_numpy() for k in ("block", "part", "within", "set_key", "component", "n_shingles", "columns"))
+    def pairs(t: pa.Table) -> Iterator[pa.RecordBatch]:
+        block, part, whole, key, component, n = (t.column(k).to_numpy() for k in ("block", "part", "within", "set_key", "component", "n_shingles"))
         summaries = Summaries(t.column("counters").to_pylist())
-        ends = np.searchsorted(block, block, "right")
-        out = [np.zeros((5, 0), np.int64)]
-        step, a = 1, np.arange(len(block))
-        while len(a := a[ends[a] > a + step]):
-            b = a + step
-            ok = (component[a] != component[b]) & (whole[a] | (part[a] != part[b]))
-            ok &= 5 * np.minimum(n[a], n[b]) >= 4 * np.maximum(n[a], n[b])
-            x, y = a[ok], b[ok]
+        lists = t.column("columns").combine_chunks()
+        row = np.repeat(np.arange(len(t)), lists.value_lengths().to_numpy())
+        column, times = (part.to_numpy() for part in lists.flatten().flatten())
+        for x, y, shared in _overlaps(block, row, column, times):
+            ok = (component[x] != component[y]) & (whole[x] | (part[x] != part[y]))
+            ok &= 5 * np.minimum(n[x], n[y]) >= 4 * np.maximum(n[x], n[y])
+            x, y, shared = x[ok], y[ok], shared[ok]
             ok = 9 * summaries.least_difference(x, y) <= n[x] + n[y]
-            x, y = x[ok], y[ok]
+            x, y, shared = x[ok], y[ok], shared[ok]
             x, y = np.where(key[x] < key[y], x, y), np.where(key[x] < key[y], y, x)
-            out.append(np.stack([key[x], key[y], n[x], n[y], columns[x]]))
-            step += 1
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key[x], key[y], n[x], n[y], shared)], names=names)
 
     for batch in batches:
         t = pa.Table.from_batches([batch])
@@ -227,10 +255,10 @@ def _blocks_multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         block = held.column("block").to_numpy()
         done = int(np.searchsorted(block, block[-1]))
         if done:
-            yield pairs(held.slice(0, done))
+            yield from pairs(held.slice(0, done))
             held = held.slice(done)
     if held is not None and len(held):
-        yield pairs(held)
+        yield from pairs(held)
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,28 +307,24 @@ def _has_room() -> Column:
 
 def _between_components(columns: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
     """Candidate pairs of classes that share a column but no component yet, found block by block."""
-    entries = renamed(columns.select("shingle", "set_key", F.col("set_key").alias("component")), "component", components)
+    entries = renamed(columns.select("shingle", "set_key", "centre", F.col("set_key").alias("component")), "component", components)
     # Shingles of one passage mostly have the same holders: such columns are multiplied once and counted as often as they occur.
     holders = F.struct(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("set_key", F.lit(k))).alias(f"digest_{k}") for k in range(2))).alias("holders")
-    mixed = entries.groupBy("shingle").agg(holders, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    mixed = mixed.groupBy("holders").agg(F.min("shingle").alias("shingle"), F.count("*").alias("columns"))
-    mixed = mixed.select("shingle", "columns", F.ceil(F.col("holders.n") / BLOCK).cast("int").alias("parts"))
+    mixed = entries.groupBy("shingle", "centre").agg(holders, F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = mixed.groupBy("holders", "centre").agg(F.min("shingle").alias("shingle"), F.count("*").alias("times"))
+    mixed = cut_lineage(mixed.select("shingle", "centre", "times", "holders.n", F.ceil(F.col("holders.n") / BLOCK).cast("int").alias("parts")))
+    # A class that comes first in many columns gets several blocks, so that none outgrows a task.
+    slices = mixed.groupBy("centre", "parts").agg(F.ceil(F.sum("n") / F.col("parts") / (BLOCK * BLOCK_COLUMNS)).alias("slices"))
+    mixed = mixed.join(slices, ["centre", "parts"]).select("shingle", "times", "parts", F.pmod(F.xxhash64("shingle"), "slices").alias("slice"))
     part = F.pmod(F.hash("set_key"), "parts")
     blocks = (
         entries.join(mixed, "shingle")
-        .join(classes.select("set_key", "n_shingles", "counters"), "set_key")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
-            "part",
-            (F.col("part") == F.col("other")).alias("within"),
-            "set_key",
-            "component",
-            "n_shingles",
-            "counters",
-            "columns",
-        )
+        .withColumn("block", F.xxhash64("centre", "parts", "slice", F.least("part", "other"), F.greatest("part", "other")))
+        .groupBy("block", "part", (F.col("part") == F.col("other")).alias("within"), "set_key", "component")
+        .agg(F.collect_list(F.struct("shingle", "times")).alias("columns"))
+        .join(classes.select("set_key", "n_shingles", "counters"), "set_key")
     )
     found = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_blocks_multiplied, "a long, b long, n_a long, n_b long, columns long")
     return found.groupBy("a", "b", "n_a", "n_b").agg(F.sum("columns").alias("shared")).where(_has_room()).select("a", "b")

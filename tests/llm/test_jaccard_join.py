@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from panelrisk.llm import jaccard_join
@@ -101,3 +102,12 @@ def test_long_texts_with_shared_passages(spark):
     rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
     found = components(spark, rows)
     assert found == brute_force(rows) and len({r[2] for r in found}) == 18
+
+
+def test_sets_that_share_many_columns_make_one_pair():
+    counters = jaccard_join._summary(np.arange(40, dtype=np.uint64))
+    columns = [{"shingle": s, "times": 2} for s in range(30)]
+    rows = [{"block": k // 5, "part": 0, "within": True, "set_key": k, "component": k, "n_shingles": 40, "counters": counters, "columns": columns[k % 5 :]} for k in range(10)]
+    found = [r for batch in jaccard_join._blocks_multiplied(iter(pa.RecordBatch.from_pylist(rows[i : i + 3]) for i in range(0, 10, 3))) for r in batch.to_pylist()]
+    pairs = {(a, b): 2 * (30 - b % 5) for a in range(10) for b in range(a + 1, 10) if a // 5 == b // 5}
+    assert len(found) == 20 and {(r["a"], r["b"]): r["columns"] for r in found} == pairs
