@@ -167,6 +167,16 @@ def test_bootstrap_quotas(spark):
     assert small.count() == 6
 
 
+def test_bootstraps_of_several_seeds_number_the_windows_once(spark):
+    df = _strata(spark, {1: (3, 5), 2: (1, 7), 3: (4, 4)})
+    cols = ["bag", "athlete_id", "label", "draw", "anchor"]
+    both = SP.balanced_bootstraps(df, [7, 8], per_class=10, bags=(-1, 1))
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("row_number()") == 1
+    for seed in (7, 8):
+        alone = SP.balanced_bootstrap(df, per_class=10, bags=(-1, 1), seed=seed)
+        assert sorted(map(tuple, both.where(F.col("seed") == seed).select(cols).collect())) == sorted(map(tuple, alone.select(cols).collect()))
+
+
 @pytest.mark.parametrize("n,sizes", [(20, (14, 3, 3)), (100, (69, 16, 15)), (1472, (1030, 221, 221))])
 def test_random_split_sizes(spark, n, sizes):
     df = spark.range(n).withColumnRenamed("id", "k")
