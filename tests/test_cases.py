@@ -177,6 +177,14 @@ def test_bootstraps_of_several_seeds_number_the_windows_once(spark):
         assert sorted(map(tuple, both.where(F.col("seed") == seed).select(cols).collect())) == sorted(map(tuple, alone.select(cols).collect()))
 
 
+def test_scores_are_dealt_evenly_before_copies_are_dropped(spark):
+    one_file = spark.range(0, 4000, 1, 1).select((F.greatest("id", F.lit(2000)) / 4000).alias("p"))
+    parts = M.in_even_parts(one_file, 500)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 700
+    assert sorted(parts.collect()) == sorted(one_file.collect())
+
+
 @pytest.mark.parametrize("n,sizes", [(20, (14, 3, 3)), (100, (69, 16, 15)), (1472, (1030, 221, 221))])
 def test_random_split_sizes(spark, n, sizes):
     df = spark.range(n).withColumnRenamed("id", "k")
