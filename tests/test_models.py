@@ -84,3 +84,14 @@ def test_trees_give_every_row_the_leaf_that_its_walk_ends_in():
                     node = 2 * node + 1 + (row[columns[node]] > cuts[node])
                 expected[k] += leaves[node - len(cuts)]
         assert np.array_equal(boosting.predict(m, x, squared=True), expected)
+
+
+def test_trees_that_ask_the_same_questions_are_scored_as_one():
+    from panelrisk.operators import boosting
+
+    rng = np.random.default_rng(6)
+    x = rng.random((2000, 5))
+    model = boosting.fit(x, (x[:, 0] * x[:, 3] > 0.3).astype(float), 2, 100, 0.01)
+    fewer = boosting.merged(model)
+    assert fewer.trees == len(fewer.leaves) < 50
+    assert np.allclose(boosting.predict(fewer, x), boosting.predict(model, x), rtol=0, atol=1e-12)
