@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from panelrisk.operators import networks, surrogate as S
+from panelrisk.operators import networks, splits, surrogate as S
 from panelrisk.operators.models import EnsembleSettings
-from panelrisk.plans import ensemble, surrogate as jobs, training
+from panelrisk.plans import ensemble, surrogate as jobs, training, windows as windows_plan
 
 
 def config(name, layer, rate=0.005, size=32):
@@ -130,3 +130,24 @@ def test_scoring_with_many_networks_takes_little_driver_memory(spark, windows):
         assert tracemalloc.get_traced_memory()[1] < 50 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_splitting_distinct_rows_shuffles_their_keys_only(spark):
+    for n in (0, 1, 2, 3, 8, 1000):
+        rows = spark.range(n).select(F.when(F.col("id") != 2, F.col("id") % 7).alias("a"), F.col("id").alias("b"), F.array(F.rand(1)).alias("features"))
+        found = splits.random_split_of_distinct(rows, ["a", "b"], 5)
+        assert found.columns == ["a", "b", "features", "split"]
+        whole = {(r.a, r.b): r.split for r in splits.random_split(rows, ["a", "b"], 5).collect()}
+        assert {(r.a, r.b): r.split for r in found.collect()} == whole and len(whole) == n
+    stored = rows.localCheckpoint()
+    layout = [r.b for r in stored.collect()]
+    assert [r.b for r in splits.random_split_of_distinct(stored, ["a", "b"], 5).collect()] == layout
+
+
+def test_uploads_are_resolved_once_for_the_stored_windows(spark, sf001, monkeypatch):
+    read = []
+    scale = windows_plan.S.normalise_windows
+    monkeypatch.setattr(windows_plan, "_stored", {})
+    monkeypatch.setattr(windows_plan.S, "normalise_windows", lambda panel: read.extend(panel.inputFiles()) or scale(panel))
+    assert windows_plan.normalised_table(spark, sf001).count() > 0
+    assert read and not any("training_windows" in path for path in read)
