@@ -40,7 +40,7 @@ def start_clean_table_stream(
     """Start (or resume from ``checkpoint``) the ingestion stream into the log at ``log_path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = U.newest_raw_uploads(batch, U.has_many_copies(batch))
+        newest = U.newest_raw_uploads(batch, *U.dealt_how(batch))
         newest.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={batch_id}")
 
     writer = upload_stream(spark, landing, files_per_trigger).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -59,6 +59,24 @@ def test_rows_of_several_batches_are_combined_without_sorting_them_before_the_sh
     assert "Sort" not in plan[plan.index("Exchange") :]
 
 
+def test_more_uploads_are_dealt_to_more_tasks(spark, sf001, monkeypatch):
+    raw = read_table(spark, sf001, "training_windows")
+    monkeypatch.setattr(U, "TASK_UPLOADS", 100)
+    assert U.resolve_windows(raw).rdd.getNumPartitions() == -(-raw.count() // 100)
+
+
+def test_uploads_are_not_shuffled_again_to_set_few_rejected_pairs_aside(spark, sf001, scratch_dir, monkeypatch):
+    plans, write = [], U.write_snapshot
+    monkeypatch.setattr(U, "write_snapshot", lambda df, root: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, root))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        U.write_clean_table(read_table(spark, sf001, "training_windows"), f"{scratch_dir}/few/clean", f"{scratch_dir}/few/quarantine")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans[0] and "Exchange hashpartitioning" not in plans[0]
+
+
 def test_merging_a_batch_again_changes_nothing(spark, scratch_dir):
     root = f"{scratch_dir}/t2"
     U.write_snapshot(U.ingest_uploads(rows(spark, FIRST)), root)
